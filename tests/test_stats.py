@@ -44,7 +44,7 @@ def test_categorical_ols_known_answer(spark):
     [
         ([1, 2, 2, 3], [2, 3, 4, 5], 2.5, 1.488351, 0.136658),
         ([1, 2, 3], [4, 5, 6], 0.0, None, 0.1),
-        (list(range(1, 13)), list(range(101, 113)), 0.0, 4.128046, 3.658455e-05),
+        (list(range(1, 13)), list(range(101, 113)), 0.0, 4.128054, 3.658455e-05),
     ],
 )
 def test_mann_whitney_known_answers(spark, x, y, u1, z, p):
