@@ -54,6 +54,11 @@ def top_commenters(comments: DataFrame, yearly_threshold: int = 100, k: int = 10
     """
     totals = qualifying_totals(comments, yearly_threshold)
     top = totals.orderBy(F.desc("total_comments"), F.asc("author")).limit(k)
+    return rank_rows(top)
+
+
+def rank_rows(top: DataFrame) -> DataFrame:
+    """Number the (at most k) top rows 1..k by total, then author; the window sees only those rows."""
     ranked = top.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.desc("total_comments"), F.asc("author"))).cast("int")
     )

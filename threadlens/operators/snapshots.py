@@ -25,14 +25,15 @@ VERSION_PREFIX = "v"
 _VERSION_RE = re.compile(r"^v(\d{8})$")
 
 
-def latest_by_key(df: DataFrame, key: str = "id", order: str = "retrieved_on") -> DataFrame:
+def latest_by_key(df: DataFrame, key: str | Sequence[str] = "id", order: str = "retrieved_on") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` (columns and order kept).
 
     Rows with a null ``order`` lose to any crawl with a value.
     """
     cols = df.columns
+    keys = [key] if isinstance(key, str) else list(key)
     packed = F.struct(*[F.col(c) for c in cols])
-    best = df.groupBy(key).agg(
+    best = df.groupBy(*keys).agg(
         F.coalesce(F.max_by(packed, F.col(order)), F.any_value(packed)).alias("_row")
     )
     return best.select(*[F.col("_row").getField(c).alias(c) for c in cols])
@@ -71,7 +72,7 @@ def upsert_latest(
     spark: SparkSession,
     batch: DataFrame,
     table: str,
-    key: str = "id",
+    key: str | Sequence[str] = "id",
     order: str = "retrieved_on",
     columns: Sequence[str] | None = None,
 ) -> DataFrame:

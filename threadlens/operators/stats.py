@@ -202,7 +202,7 @@ def categorical_ols(df: DataFrame, response: str, factors: Sequence[str]) -> tup
     adj = 1.0 - (1.0 - r2) * (n - 1) / dof if (r2 is not None and dof > 0) else None
     f_stat = (r2 / df_model) / ((1.0 - r2) / dof) if (r2 is not None and dof > 0 and df_model > 0 and r2 < 1) else None
     f_p = dist.f_upper(f_stat, df_model, dof) if f_stat is not None else None
-    ll = -n / 2.0 * (math.log(2.0 * math.pi) + math.log(sse / n) + 1.0) if sse > 0 else None
+    ll = -n / 2.0 * (math.log(2.0 * math.pi) + math.log(sse / n) + 1.0) if (sse > 0 and dof > 0) else None
     aic = 2 * p - 2 * ll if ll is not None else None
     bic = p * math.log(n) - 2 * ll if ll is not None else None
     fit = [(n, df_model, dof, r2, adj, f_stat, f_p, ll, aic, bic)]
