@@ -9,7 +9,11 @@ write is narrowed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+# Stands in for a quoted empty field while reading CSV, so that it is not taken for null.
+_EMPTY_TEXT_MARKER = "\u0000\u0001empty\u0001\u0000"
 
 
 def _parts(df: DataFrame, n_files: int | None) -> DataFrame:
@@ -93,7 +97,7 @@ def read_csv(
     reader = (
         spark.read.option("header", str(header).lower())
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", _EMPTY_TEXT_MARKER)
         .option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
@@ -102,7 +106,11 @@ def read_csv(
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    df = reader.csv(path)
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns(
+        {c: F.when(F.col(c) == F.lit(_EMPTY_TEXT_MARKER), F.lit("")).otherwise(F.col(c)) for c in text}
+    )
 
 
 def write_text(df: DataFrame, path: str, mode: str = "overwrite", n_files: int | None = None) -> None:
