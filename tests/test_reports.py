@@ -25,3 +25,12 @@ CASES = [
 def test_report_matches_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), sql, folder)
+
+
+def test_salted_pair_join_matches_plain_join(spark, sf01):
+    from threadlens.operators import threads
+    from threadlens.sources.tables import read_table
+
+    comments, posts = read_table(spark, sf01, "comments"), read_table(spark, sf01, "submissions")
+    salted = threads.comment_post_pairs(comments, posts, hot_rows=5)
+    assert_same(salted, jobs.COMMENT_POST_JOIN_SQL, sf01)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.operators.features import MODEL_FEATURES, train_ranges
+from threadlens.operators.joins import broadcast_if_small, materialize
 
 # Rows per block on each side of the blocked pair join.
 BLOCK_ROWS = 4096
@@ -167,6 +168,7 @@ def knn_predict(split_rows: DataFrame, k: int = 62, features: Sequence[str] = MO
     best = votes.withColumn(
         "_r", F.row_number().over(Window.partitionBy(*q_cols).orderBy(F.desc("_v"), F.asc("score")))
     ).where(F.col("_r") == 1).select(*[F.col(q).alias(f) for q, f in zip(q_cols, feats)], F.col("score").alias("prediction"))
+    best = broadcast_if_small(materialize(best))
     return split_rows.join(best, feats, "left").select("id", "split", "score", "prediction")
 
 
@@ -228,6 +230,7 @@ def naive_bayes_predict(split_rows: DataFrame, features: Sequence[str] = MODEL_F
     best = local.withColumn(
         "_r", F.row_number().over(Window.partitionBy(*feats).orderBy(F.desc("jll"), F.asc("prediction")))
     ).where(F.col("_r") == 1).select(*feats, "prediction")
+    best = broadcast_if_small(materialize(best))
     return split_rows.join(best, feats, "left").select("id", "split", "score", "prediction")
 
 

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.operators.joins import broadcast_if_small, materialize
+
 # Distinct grid values (years, say) above this are refused rather than inlined.
 GRID_VALUES_LIMIT = 100_000
 
@@ -127,7 +129,8 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 10, by: Sequenc
         .when(v >= edge(guess + 1), guess + 1)
         .otherwise(guess)
     )
-    binned = rows.join(bounds, keys).select(
+    bounds = materialize(bounds)
+    binned = rows.join(broadcast_if_small(bounds), keys).select(
         *keys, F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)).cast("int").alias("bin")
     )
     counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"))

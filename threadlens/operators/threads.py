@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.time import quarter_of_month
+from threadlens.operators.joins import HOT_KEY_ROWS, salted_join
 from threadlens.operators.summaries import mean_or_null
 
 POST_PREFIX = "t3_"
@@ -26,8 +27,12 @@ def post_id_of(link_id: str | Column = "link_id") -> Column:
     return F.when(c.startswith(POST_PREFIX), F.substring(c, len(POST_PREFIX) + 1, 1 << 30))
 
 
-def comment_post_pairs(comments: DataFrame, submissions: DataFrame) -> DataFrame:
-    """One row per (comment row, post row) pair; comments without a post give nothing."""
+def comment_post_pairs(comments: DataFrame, submissions: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """One row per (comment row, post row) pair; comments without a post give nothing.
+
+    A post with more than ``hot_rows`` comments has its comments spread over
+    several tasks (see ``salted_join``).
+    """
     c = comments.select(
         F.col("id").alias("comment_id"),
         F.col("retrieved_on").alias("comment_retrieved_on"),
@@ -44,7 +49,7 @@ def comment_post_pairs(comments: DataFrame, submissions: DataFrame) -> DataFrame
         F.col("score").alias("post_score"),
         "num_comments",
     )
-    return c.join(p, "post_id").select(
+    return salted_join(c, p, ["post_id"], ["comment_id", "comment_retrieved_on"], hot_rows).select(
         "comment_id",
         "comment_retrieved_on",
         "comment_score",

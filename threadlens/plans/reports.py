@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from threadlens.config import job_dir
 from threadlens.functions.time import epoch_seconds, iso_weekday, utc_hour, utc_timestamp, year_month
 from threadlens.operators import posts as post_ops
+from threadlens.operators.joins import broadcast_if_small, materialize
 from threadlens.operators import summaries, threads
 from threadlens.sources.files import write_csv, write_json
 from threadlens.sources.tables import read_table, study_filter
@@ -183,13 +184,14 @@ def score_timeline_monthly(
 ) -> DataFrame:
     """Timeline points with their community's mean score in the same UTC month.
 
-    The monthly means are one row per community and month; Spark broadcasts
-    them when their measured size is under its broadcast threshold.
+    The monthly means are one row per community and month; they are
+    materialized and broadcast when their row count is within the limit.
     """
     points = score_timeline(spark, folder, exclude).withColumn("year_month", year_month("ts"))
     means = monthly_mean_score(spark, folder).select(
         "subreddit", "year_month", F.col("mean_score").alias("monthly_mean")
     )
+    means = broadcast_if_small(materialize(means))
     return points.join(means, ["subreddit", "year_month"], "left").select(
         "id", "ts", "score", "subreddit", "year_month", "monthly_mean"
     )
