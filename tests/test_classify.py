@@ -114,3 +114,11 @@ def test_accuracy_counts_halves(spark):
     df = spark.createDataFrame([("a", "train", 1, 1), ("b", "train", 1, 2), ("c", "valid", 3, 3)], "id string, split string, score long, prediction long")
     got = {r.split: (r.n, r.acc) for r in classify.accuracy(df).collect()}
     assert got == {"train": (2, 0.5), "valid": (1, 1.0)}
+
+
+def test_random_forest_takes_many_classes(spark):
+    rows = [(f"r{i}", "train" if i % 3 else "valid", i % 5, i % 12 + 1, i % 24, i % 7 + 1, 1000 + i % 150) for i in range(900)]
+    df = spark.createDataFrame(rows, SPLIT_SCHEMA)
+    out = classify.random_forest_predict(df, num_trees=3, seed=1)
+    assert out.count() == 900
+    assert {r.prediction for r in out.collect()} <= {r[6] for r in rows if r[1] == "train"}

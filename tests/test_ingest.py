@@ -176,3 +176,18 @@ def test_compact_appends_and_keeps_repeats(spark, sf001, tmp_path):
     once = ingest.compact_json_folders(spark, sf001, target=target).count()
     twice = ingest.compact_json_folders(spark, sf001, target=target).count()
     assert twice == 2 * once == 2 * read_table(spark, sf001, "comments").count()
+
+
+def test_yearly_dump_keeps_folder_year(spark, tmp_path):
+    from threadlens.operators.extract import read_yearly_dump
+
+    folder = tmp_path / "comments" / "year=2022" / "month=3"
+    folder.mkdir(parents=True)
+    (folder / "a.json").write_text('{"id": "x", "score": 4}\n{"id": "y", "score": "7"}\n')
+    other = tmp_path / "comments" / "year=2021" / "month=12"
+    other.mkdir(parents=True)
+    (other / "b.json").write_text('{"id": "z"}\n')
+    rows = read_yearly_dump(spark, str(tmp_path / "comments"), "comments", years=[2022]).select("id", "score", "year", "month")
+    assert sorted(tuple(r) for r in rows.collect()) == [("x", 4, 2022, 3), ("y", None, 2022, 3)]
+    every = read_yearly_dump(spark, str(tmp_path / "comments"), "comments")
+    assert sorted((r.id, r.year) for r in every.collect()) == [("x", 2022), ("y", 2022), ("z", 2021)]

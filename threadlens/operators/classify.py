@@ -82,28 +82,24 @@ def _knn_candidates(k: int, weights: list[int], features: Sequence[str]):
         tv = train[list(features)].to_numpy(dtype=np.int64)
         counts = train["n_v"].to_numpy(dtype=np.int64)
         w = np.asarray(weights, dtype=np.int64)
-        out = []
-        step = max(1, 2_000_000 // max(1, len(tv)))
         qv_all = queries[q_cols].to_numpy(dtype=np.int64)
+        parts = []
+        step = max(1, 4_000_000 // max(1, len(tv)))
         for start in range(0, len(qv_all), step):
             qv = qv_all[start : start + step]
             d = (((qv[:, None, :] - tv[None, :, :]) ** 2) * w).sum(axis=2)
-            for i in range(len(qv)):
-                order = np.argsort(d[i], kind="stable")
-                cum = np.cumsum(counts[order])
-                reach = np.searchsorted(cum, k)
-                radius = d[i][order[min(reach, len(order) - 1)]]
-                keep = d[i] <= radius
-                idx = np.nonzero(keep)[0]
-                block = pd.DataFrame(
-                    {c: np.full(len(idx), qv[i][j]) for j, c in enumerate(q_cols)}
-                )
-                for j, f in enumerate(features):
-                    block[f] = tv[idx, j]
-                block["dist"] = d[i][idx]
-                block["n_v"] = counts[idx]
-                out.append(block)
-        return pd.concat(out, ignore_index=True) if out else pd.DataFrame()
+            order = np.argsort(d, axis=1, kind="stable")
+            cum = np.cumsum(counts[order], axis=1)
+            reach = np.minimum((cum < k).sum(axis=1), len(tv) - 1)
+            radius = np.take_along_axis(d, order[np.arange(len(qv)), reach][:, None], axis=1)
+            qi, ti = np.nonzero(d <= radius)
+            block = pd.DataFrame({c: qv[qi, j] for j, c in enumerate(q_cols)})
+            for j, f in enumerate(features):
+                block[f] = tv[ti, j]
+            block["dist"] = d[qi, ti]
+            block["n_v"] = counts[ti]
+            parts.append(block)
+        return pd.concat(parts, ignore_index=True)
 
     return fn
 
@@ -257,7 +253,10 @@ def random_forest_predict(
     label_map = F.create_map(*[x for s, i in index.items() for x in (F.lit(s), F.lit(i))])
     back_map = F.create_map(*[x for s, i in index.items() for x in (F.lit(i), F.lit(s))])
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
-    train_vec = assembler.transform(train.withColumn("label", label_map[F.col("score")]))
+    # Declaring the label as nominal with its class count lets the forest take any number of classes.
+    label_meta = {"ml_attr": {"type": "nominal", "num_vals": len(labels), "name": "label"}}
+    labelled = train.withColumn("label", label_map[F.col("score")].alias("label", metadata=label_meta))
+    train_vec = assembler.transform(labelled)
     forest = RandomForestClassifier(
         numTrees=num_trees,
         maxDepth=max_depth,

@@ -127,3 +127,23 @@ r AS (
     WHERE subreddit IS NULL OR subreddit IS DISTINCT FROM registered)
 SELECT DISTINCT id, retrieved_on, reason FROM r
 """
+
+
+def author_seasonality(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The top commenters' seasonality report: activity table, monthly totals,
+    regression coefficients and fit, and the rank test of the original analysis."""
+    activity = activity_jobs.author_month_activity(spark, folder)
+    coefficients, fit = stats.categorical_ols(activity, "n", ["month", "author"])
+    totals = activity_jobs.month_activity_totals(spark, folder)
+    rank_test = stats.mann_whitney_u(stats.two_samples(totals.select("month"), totals.select("n")))
+    return {"activity": activity, "totals": totals, "coefficients": coefficients, "fit": fit, "rank_test": rank_test}
+
+
+def community_score_report(spark: SparkSession, folder: str, alpha: float = 0.05) -> dict[str, DataFrame]:
+    """The community score report: pairwise Tukey HSD, monthly mean scores and yearly quartiles."""
+    return {
+        "tukey_hsd": community_tukey_hsd(spark, folder, alpha),
+        "monthly_mean_score": reports.monthly_mean_score(spark, folder),
+        "yearly_score_quartiles": reports.yearly_score_quartiles(spark, folder),
+        "score_timeline_monthly": reports.score_timeline_monthly(spark, folder),
+    }
