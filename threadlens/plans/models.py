@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from threadlens.config import job_dir
 from threadlens.operators import classify, features
+from threadlens.operators.joins import materialize
 from threadlens.sources.files import read_csv, write_csv
 from threadlens.sources.tables import read_table
 
@@ -102,25 +103,30 @@ def train_valid_split(
     return rows.select("id", "subreddit", "code", "month", "hour", "day", "score", "split")
 
 
+def _stored_split(spark: SparkSession, folder: str, seed: int) -> DataFrame:
+    """The split computed once and checkpointed, so each model step reads it instead of re-deriving it."""
+    return materialize(train_valid_split(spark, folder, seed=seed))
+
+
 def min_max_scaled_features(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """The four features scaled to the training half's range."""
-    scaled = features.min_max_scale(train_valid_split(spark, folder, seed=seed))
+    scaled = features.min_max_scale(_stored_split(spark, folder, seed))
     return scaled.select("id", "split", "code_s", "month_s", "hour_s", "day_s", "score")
 
 
 def knn_score_classes(spark: SparkSession, folder: str, k: int = 62, seed: int = 42) -> DataFrame:
     """Score class of each post by majority vote of its k nearest training posts."""
-    return classify.knn_predict(train_valid_split(spark, folder, seed=seed), k)
+    return classify.knn_predict(_stored_split(spark, folder, seed), k)
 
 
 def naive_bayes_scores(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Score class of each post from Gaussian naive Bayes on the unscaled features."""
-    return classify.naive_bayes_predict(train_valid_split(spark, folder, seed=seed))
+    return classify.naive_bayes_predict(_stored_split(spark, folder, seed))
 
 
 def random_forest_scores(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Score class of each post from a random forest on the unscaled features."""
-    return classify.random_forest_predict(train_valid_split(spark, folder, seed=seed), seed=seed)
+    return classify.random_forest_predict(_stored_split(spark, folder, seed), seed=seed)
 
 
 def compare_classifiers(
