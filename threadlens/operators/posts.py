@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.time import epoch_seconds, iso_weekday, utc_hour
+from threadlens.operators.joins import broadcast_if_small
 from threadlens.operators.summaries import mean_or_null
 
 
@@ -78,7 +79,7 @@ def community_year_overview(submissions: DataFrame, comments: DataFrame, communi
             F.count(F.when(F.col("controversiality") == 1, 1)).alias("controversial_comments"),
         )
     )
-    names = communities.select("subreddit_id", "subreddit")
+    names = broadcast_if_small(communities.select("subreddit_id", "subreddit"))
     both = posts.join(comms, ["subreddit_id", "year"], "full")
     return both.join(names, "subreddit_id", "left").select(
         "subreddit_id",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.time import epoch_seconds, utc_timestamp
+from threadlens.operators.joins import broadcast_if_small
 
 
 def invalid_comment_reasons(comments: DataFrame, communities: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def invalid_comment_reasons(comments: DataFrame, communities: DataFrame) -> Data
     de-duplication aggregates map-side, so many copies of one record never
     meet in one task.
     """
-    names = communities.select("subreddit_id", F.col("subreddit").alias("_registered"))
+    names = broadcast_if_small(communities.select("subreddit_id", F.col("subreddit").alias("_registered")))
     e = epoch_seconds("created_utc")
     rows = comments.select("id", "retrieved_on", "year", "month", "author", "score", "subreddit", "subreddit_id", e.alias("_e"))
     rows = rows.join(names, "subreddit_id", "left")
