@@ -191,3 +191,18 @@ def test_yearly_dump_keeps_folder_year(spark, tmp_path):
     assert sorted(tuple(r) for r in rows.collect()) == [("x", 4, 2022, 3), ("y", None, 2022, 3)]
     every = read_yearly_dump(spark, str(tmp_path / "comments"), "comments")
     assert sorted((r.id, r.year) for r in every.collect()) == [("x", 2022), ("y", 2022), ("z", 2021)]
+
+
+def test_consolidate_extracts_stacks_folders(spark, sf001, tmp_path):
+    from threadlens.operators.extract import consolidate_extracts
+    from threadlens.sources.files import write_json
+
+    comments = read_table(spark, sf001, "comments").select(*COMMENT_SCHEMA.fieldNames())
+    a, b = str(tmp_path / "y2019"), str(tmp_path / "y2020")
+    write_json(comments.where("year = 2019"), a, compression="gzip")
+    write_json(comments.where("year = 2020 OR year IS NULL"), b)
+    out = str(tmp_path / "all")
+    consolidate_extracts(spark, [a, b], out)
+    back = spark.read.schema(COMMENT_SCHEMA).json(out)
+    want = comments.where("year IN (2019, 2020) OR year IS NULL")
+    assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0

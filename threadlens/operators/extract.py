@@ -65,3 +65,19 @@ def compact_json_folder(
 ) -> None:
     """Append all records of a JSON-lines folder (comment schema) to ``target`` as new parts."""
     compact_records(read_json(spark, source, schema=COMMENT_SCHEMA), target, mode, n_files)
+
+
+def consolidate_extracts(
+    spark: SparkSession,
+    paths: list[str],
+    out: str,
+    kind: str = "comments",
+    mode: str = "append",
+    n_files: int | None = None,
+) -> None:
+    """Stack several yearly extract folders (JSON lines, fixed schema of ``kind``) into ``out``.
+
+    Repeats are kept; the folders are read in one multi-path scan.
+    """
+    schema = COMMENT_SCHEMA if kind == "comments" else POST_SCHEMA
+    compact_records(read_json(spark, paths, schema=schema), out, mode=mode, n_files=n_files)
