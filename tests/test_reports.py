@@ -17,6 +17,8 @@ CASES = [
     ("community_year_overview", jobs.community_year_overview, jobs.COMMUNITY_YEAR_OVERVIEW_SQL),
     ("score_timeline", jobs.score_timeline, jobs.SCORE_TIMELINE_SQL),
     ("score_timeline_monthly", jobs.score_timeline_monthly, jobs.SCORE_TIMELINE_MONTHLY_SQL),
+    ("monthly_controversy_rate", jobs.monthly_controversy_rate, jobs.MONTHLY_CONTROVERSY_RATE_SQL),
+    ("comment_delay_buckets", jobs.comment_delay_buckets, jobs.COMMENT_DELAY_BUCKETS_SQL),
 ]
 
 

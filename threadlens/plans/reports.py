@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from threadlens.config import job_dir
 from threadlens.functions.time import epoch_seconds, iso_weekday, utc_hour, utc_timestamp, year_month
 from threadlens.operators import posts as post_ops
-from threadlens.operators.joins import broadcast_if_small, materialize
+from threadlens.operators.joins import broadcast_if_small, materialize, salted_join
 from threadlens.operators import summaries, threads
 from threadlens.sources.files import write_csv, write_json
 from threadlens.sources.tables import read_table, study_filter
@@ -197,6 +197,52 @@ def score_timeline_monthly(
     )
 
 
+def monthly_controversy_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of controversial comments per study community and filing month.
+
+    ``rated`` counts comments whose controversiality is 0 or 1; ``rate`` is
+    the controversial share of those (null when none is rated).
+    """
+    comments = study_filter(read_table(spark, folder, "comments"), read_table(spark, folder, "communities"))
+    rows = comments.where(F.col("year").isNotNull() & F.col("month").isNotNull())
+    return rows.groupBy("subreddit", "year", "month").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count(F.when(F.col("controversiality").isin(0, 1), 1)).alias("rated"),
+        F.count(F.when(F.col("controversiality") == 1, 1)).alias("controversial"),
+    ).withColumn("rate", summaries.mean_or_null(F.col("controversial"), F.col("rated")))
+
+
+# Upper edges, in hours, of the reply-delay classes; the last class is open-ended.
+DELAY_EDGES_HOURS = (1, 6, 24, 168)
+DELAY_LABELS = ("under_0h", "0_1h", "1_6h", "6_24h", "1_7d", "over_7d")
+
+
+def comment_delay_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """How long after its post each study-community comment was written, in delay classes.
+
+    The post's creation time comes from its latest crawl (one row per post),
+    so a post crawled often still pairs once with each comment; comments of
+    very large threads are spread over several tasks by the salted join.
+    Negative delays (comment clocks ahead of the post) form their own class.
+    """
+    comments = study_filter(read_table(spark, folder, "comments"), read_table(spark, folder, "communities"))
+    c = comments.select(
+        "subreddit", threads.post_id_of("link_id").alias("post_id"),
+        epoch_seconds("created_utc").alias("c_e"), F.col("id").alias("comment_id"), "retrieved_on",
+    ).where(F.col("post_id").isNotNull() & F.col("c_e").isNotNull())
+    posts = read_table(spark, folder, "submissions").select(
+        F.col("id").alias("post_id"), "retrieved_on", epoch_seconds("created_utc").alias("p_e")
+    )
+    latest = posts.groupBy("post_id").agg(F.max_by("p_e", "retrieved_on").alias("p_e")).where(F.col("p_e").isNotNull())
+    pairs = salted_join(c, latest, ["post_id"], ["comment_id", "retrieved_on"])
+    delay = (F.col("c_e") - F.col("p_e")) / 3600.0
+    bucket = F.when(delay < 0, F.lit(DELAY_LABELS[0]))
+    for edge, label in zip(DELAY_EDGES_HOURS, DELAY_LABELS[1:]):
+        bucket = bucket.when(delay < edge, F.lit(label))
+    bucket = bucket.otherwise(F.lit(DELAY_LABELS[-1]))
+    return pairs.groupBy("subreddit", bucket.alias("delay")).agg(F.count(F.lit(1)).alias("n"))
+
+
 # DuckDB statements stating what the jobs above return, over views named after the tables.
 _EPOCH = "CASE WHEN regexp_full_match(created_utc, '-?[0-9]+') THEN TRY_CAST(created_utc AS BIGINT) END"
 _STUDY = "subreddit IN (SELECT subreddit FROM communities WHERE in_study)"
@@ -311,3 +357,25 @@ m AS ({MONTHLY_MEAN_SCORE_SQL})
 SELECT t.id, t.ts, t.score, t.subreddit, t.year_month, m.mean_score AS monthly_mean
 FROM t LEFT JOIN m USING (subreddit, year_month)
 """
+
+MONTHLY_CONTROVERSY_RATE_SQL = f"""
+SELECT subreddit, year, month, count(*) AS comments,
+       count(*) FILTER (WHERE controversiality IN (0, 1)) AS rated,
+       count(*) FILTER (WHERE controversiality = 1) AS controversial,
+       (count(*) FILTER (WHERE controversiality = 1))::DOUBLE
+         / nullif(count(*) FILTER (WHERE controversiality IN (0, 1)), 0) AS rate
+FROM comments WHERE {_STUDY} AND year IS NOT NULL AND month IS NOT NULL GROUP BY ALL
+"""
+
+COMMENT_DELAY_BUCKETS_SQL = f"""
+WITH c AS (SELECT subreddit, substr(link_id, 4) AS post_id, {_EPOCH} AS c_e FROM comments
+           WHERE {_STUDY} AND starts_with(link_id, 't3_')),
+p AS (SELECT id AS post_id, e AS p_e FROM (SELECT id, retrieved_on, {_EPOCH} AS e FROM submissions)
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) = 1),
+d AS (SELECT subreddit, (c_e - p_e) / 3600.0 AS h FROM c JOIN p USING (post_id)
+      WHERE c_e IS NOT NULL AND p_e IS NOT NULL)
+SELECT subreddit, CASE WHEN h < 0 THEN 'under_0h' WHEN h < 1 THEN '0_1h' WHEN h < 6 THEN '1_6h'
+                       WHEN h < 24 THEN '6_24h' WHEN h < 168 THEN '1_7d' ELSE 'over_7d' END AS delay,
+       count(*) AS n
+FROM d GROUP BY ALL
+"""
