@@ -106,43 +106,43 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 10, by: Sequenc
     Bin b covers ``[lo + (b-1)w, lo + bw)`` and the last bin also holds the
     maximum; when min equals max the range is widened by 0.5 each way.
     Empty bins appear with ``n`` 0; a group without values has no rows.
+    Without groups the bounds are one aggregate row, inlined as literals;
+    with groups they are one row per group, joined by key after a size check.
     """
-    keys = list(by) or ["_all"]
+    keys = list(by)
     rows = df.where(F.col(value).isNotNull())
-    if not by:
-        rows = rows.withColumn("_all", F.lit(0))
     v = F.col(value).cast("double")
-    bounds = rows.groupBy(*keys).agg(F.min(v).alias("_lo0"), F.max(v).alias("_hi0"))
+    bounds = rows.groupBy(*keys).agg(F.min(v).alias("_lo0"), F.max(v).alias("_hi0")).where(F.col("_lo0").isNotNull())
     same = F.col("_lo0") == F.col("_hi0")
     bounds = bounds.select(
         *keys,
         F.when(same, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
         F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(bins))
+    if keys:
+        bounds = materialize(bounds)
+        with_bounds = rows.join(broadcast_if_small(bounds), keys)
+        lo, w = F.col("_lo"), F.col("_w")
+    else:
+        row = bounds.first()
+        if row is None:
+            return df.sparkSession.createDataFrame([], "bin int, lower double, upper double, n bigint")
+        with_bounds = rows
+        lo, w = F.lit(row["_lo"]), F.lit(row["_w"])
+        bounds = df.sparkSession.range(1).select(lo.alias("_lo"), w.alias("_w"))
 
     def edge(b: Column) -> Column:
-        return F.col("_lo") + (b - 1) * F.col("_w")
+        return lo + (b - 1) * w
 
-    guess = F.floor((v - F.col("_lo")) / F.col("_w")).cast("long") + 1
-    fixed = (
-        F.when(v < edge(guess), guess - 1)
-        .when(v >= edge(guess + 1), guess + 1)
-        .otherwise(guess)
-    )
-    bounds = materialize(bounds)
-    binned = rows.join(broadcast_if_small(bounds), keys).select(
-        *keys, F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)).cast("int").alias("bin")
-    )
+    guess = F.floor((v - lo) / w).cast("long") + 1
+    fixed = F.when(v < edge(guess), guess - 1).when(v >= edge(guess + 1), guess + 1).otherwise(guess)
+    binned = with_bounds.select(*keys, F.least(F.greatest(fixed, F.lit(1)), F.lit(bins)).cast("int").alias("bin"))
     counts = binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"))
     all_bins = bounds.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
-    out = (
-        all_bins.join(counts, [*keys, "bin"], "left")
-        .select(
-            *keys,
-            "bin",
-            (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("lower"),
-            (F.col("_lo") + F.col("bin") * F.col("_w")).alias("upper"),
-            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
-        )
+    return all_bins.join(counts, [*keys, "bin"], "left").select(
+        *keys,
+        "bin",
+        (F.col("_lo") + (F.col("bin") - 1) * F.col("_w")).alias("lower"),
+        (F.col("_lo") + F.col("bin") * F.col("_w")).alias("upper"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
     )
-    return out.drop("_all") if not by else out
