@@ -120,3 +120,11 @@ def test_split_job_halves(spark, sf01):
     for c in ("code_s", "month_s", "hour_s", "day_s"):
         lo, hi = scaled.agg(F.min(c), F.max(c)).first()
         assert lo == 0.0 and hi in (0.0, 1.0)
+
+
+def test_csv_read_matches_columns_by_header_name(spark, tmp_path):
+    path = tmp_path / "reordered"
+    path.mkdir()
+    (path / "part-0.csv").write_text('day,hour,month,subreddit,score,num_comments,author,id\n3,4,5,"x y",-2,,"",p1\n')
+    got = models.read_features(spark, str(path)).collect()
+    assert [tuple(r) for r in got] == [("p1", "", None, -2, "x y", 5, 4, 3)]

@@ -86,13 +86,14 @@ def read_csv(
     schema: StructType | str | None = None,
     header: bool = True,
 ) -> DataFrame:
-    """Read CSV by header names; an unquoted empty field is null and ``""`` is empty text.
-
-    ``multiLine`` keeps quoted line breaks inside a field; each part file is
-    then read by one task, and writers produce many parts.
-
-    With a schema, columns are matched to the header by name
-    (``enforceSchema`` off), so a reordered file still reads correctly.
+    """Read CSV; an unquoted empty field is null and ``""`` is empty text.
+
+    With a header and a schema, every field is read as text and each schema
+    column is taken from the header column of the same name and cast to its
+    type, so a file with reordered columns still reads correctly and a
+    missing column fails the read.  Without a header the schema applies by
+    position.  ``multiLine`` keeps quoted line breaks inside a field; each
+    part file is then read by one task, and writers produce many parts.
     """
     reader = (
         spark.read.option("header", str(header).lower())
@@ -102,15 +103,30 @@ def read_csv(
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
     )
+
+    def restore_empty(c):
+        return F.when(c == F.lit(_EMPTY_TEXT_MARKER), F.lit("")).otherwise(c)
+
+    if schema is not None and header:
+        fields = (schema if isinstance(schema, StructType) else _ddl_struct(spark, schema)).fields
+        raw = reader.csv(path)
+        cols = []
+        for f in fields:
+            c = F.col(f"`{f.name}`")
+            c = restore_empty(c) if isinstance(f.dataType, StringType) else c.try_cast(f.dataType)
+            cols.append(c.alias(f.name))
+        return raw.select(*cols)
     if schema is not None:
-        reader = reader.schema(schema).option("enforceSchema", "false")
+        reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "true")
     df = reader.csv(path)
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    return df.withColumns(
-        {c: F.when(F.col(c) == F.lit(_EMPTY_TEXT_MARKER), F.lit("")).otherwise(F.col(c)) for c in text}
-    )
+    return df.withColumns({c: restore_empty(F.col(c)) for c in text})
+
+
+def _ddl_struct(spark: SparkSession, ddl: str) -> StructType:
+    return spark.createDataFrame([], ddl).schema
 
 
 def write_text(df: DataFrame, path: str, mode: str = "overwrite", n_files: int | None = None) -> None:
