@@ -122,3 +122,11 @@ def test_random_forest_takes_many_classes(spark):
     out = classify.random_forest_predict(df, num_trees=3, seed=1)
     assert out.count() == 900
     assert {r.prediction for r in out.collect()} <= {r[6] for r in rows if r[1] == "train"}
+
+
+def test_knn_lattice_search_matches_brute_force(spark):
+    rows = _random_rows(400, 21)
+    df = spark.createDataFrame(rows, SPLIT_SCHEMA)
+    for k in (3, 62):
+        got = {(r.id, r.split): r.prediction for r in classify.knn_predict(df, k, blocked_fallback=False).collect()}
+        assert got == _brute_knn(rows, k)

@@ -6,7 +6,10 @@ Bayes score each distinct query vector once and join the predictions back to
 the rows.  Their pairwise work runs as a blocked join: query vectors and
 training vectors (or classes) are cut into blocks and every block pair is
 one Arrow-batched ``cogroup().applyInPandas`` task, so no task holds more
-than one block of each side.  The forest is MLlib's.
+than one block of each side.  k-NN first searches expanding lattice boxes
+around each query vector with equi-joins and uses the blocked comparison
+only for queries whose box would outgrow the training set.  The forest is
+MLlib's.
 """
 
 from __future__ import annotations
@@ -120,13 +123,87 @@ def _top_rows_per_vector(train: DataFrame, features: Sequence[str], k: int, salt
     ).where(F.col("_r") <= k).select(*features, "id", "score", "_r")
 
 
-def knn_predict(split_rows: DataFrame, k: int = 62, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+# Lattice offsets examined per query vector in one round of the grid search.
+MAX_BOX_OFFSETS = 100_000
+
+
+def _grid_candidates(
+    qv: DataFrame, tv: DataFrame, weights: list[int], spans: list[int], k: int, feats: list[str], schema: str,
+    blocked_fallback: bool = True,
+) -> DataFrame:
+    """Candidate training vectors for every query vector, by expanding lattice boxes.
+
+    Features are integers, so the vectors within squared distance D of a
+    query lie in a box of half-width ``isqrt(D / w_i)`` per feature.  Each
+    round sends the unresolved query vectors to every lattice point of their
+    box (an ``explode`` of offsets, then an equi-join on the vector), keeps
+    the training vectors inside the ball, and resolves the queries that
+    already see k training rows there: their k nearest rows all lie in the
+    ball.  The radius doubles each round.  When a box would hold more
+    lattice points than there are training vectors, the remaining queries
+    are compared with every training vector in blocks instead.
+    """
+    q_cols = [f"q_{f}" for f in feats]
+    tv = materialize(tv)
+    n_train = tv.count()
+    pending = materialize(qv)
+    parts = []
+    radius2 = min(weights)
+    while pending.limit(1).count():
+        half = [min(span, math.isqrt(radius2 // w)) for span, w in zip(spans, weights)]
+        sizes = [2 * h + 1 for h in half]
+        volume = math.prod(sizes)
+        if blocked_fallback and (volume > max(n_train, 1) or volume > MAX_BOX_OFFSETS):
+            parts.append(_blocked_pairs(pending, tv, _knn_candidates(k, weights, feats), schema))
+            break
+        covers_all = all(h >= span for h, span in zip(half, spans))
+        offset = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(volume - 1).cast("long")))
+        boxed = pending.withColumn("_o", offset)
+        stride = 1
+        for f, q, size, h in zip(feats, q_cols, sizes, half):
+            step = F.pmod(F.floor(F.col("_o") / F.lit(stride)), F.lit(size)) - F.lit(h)
+            boxed = boxed.withColumn(f, (F.col(q) + step).cast("int"))
+            stride *= size
+        dist = sum(F.lit(w) * (F.col(q) - F.col(f)).cast("long") ** 2 for f, q, w in zip(feats, q_cols, weights))
+        near = (
+            boxed.drop("_o")
+            .join(tv, feats)
+            .withColumn("dist", dist.cast("long"))
+            .where(F.col("dist") <= F.lit(radius2))
+            .select(*q_cols, *feats, "dist", "n_v")
+        )
+        near = materialize(near)
+        seen = near.groupBy(*q_cols).agg(F.sum("n_v").alias("_within"))
+        done = pending if covers_all else seen.where(F.col("_within") >= k).select(*q_cols)
+        done = materialize(done)
+        parts.append(near.join(done, q_cols, "left_semi"))
+        if covers_all:
+            break
+        pending = materialize(pending.join(done, q_cols, "left_anti"))
+        radius2 *= 4
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _spans(rows: DataFrame, feats: list[str]) -> list[int]:
+    """Largest possible difference per feature between any two rows."""
+    aggs = [F.max(f) - F.min(f) for f in feats]
+    row = rows.agg(*aggs).first()
+    return [int(v or 0) for v in row]
+
+
+def knn_predict(
+    split_rows: DataFrame, k: int = 62, features: Sequence[str] = MODEL_FEATURES, blocked_fallback: bool = True
+) -> DataFrame:
     """Predict each row's score by majority vote of its k nearest training rows.
 
     Distance is Euclidean over the features scaled to the training range.
     Equal distances at the k-th place go to the smaller id, then the smaller
     score; a tied vote goes to the smallest score; a training row may be its
     own neighbour.  Returns ``id, split, score, prediction`` for every row.
+    ``blocked_fallback`` off keeps every query in the lattice search.
     """
     feats = list(features)
     ranges = train_ranges(split_rows, feats)
@@ -136,8 +213,8 @@ def knn_predict(split_rows: DataFrame, k: int = 62, features: Sequence[str] = MO
     q_cols = [f"q_{f}" for f in feats]
     qv = split_rows.select(*[F.col(f).alias(q) for f, q in zip(feats, q_cols)]).distinct()
     schema = ", ".join([f"{c} int" for c in q_cols] + [f"{f} int" for f in feats] + ["dist long", "n_v long"])
-    local = _blocked_pairs(qv, tv, _knn_candidates(k, weights, feats), schema)
-    # Merge per-block candidates: the global k-th distance per query vector.
+    local = _grid_candidates(qv, tv, weights, _spans(split_rows, feats), k, feats, schema, blocked_fallback)
+    # Merge candidates: the k-th distance per query vector and the rows at it.
     by_q = Window.partitionBy(*q_cols)
     ordered = by_q.orderBy("dist").rangeBetween(Window.unboundedPreceding, 0)
     cand = local.withColumn("_cum", F.sum("n_v").over(ordered)).withColumn(
