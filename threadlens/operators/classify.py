@@ -145,10 +145,19 @@ def _grid_candidates(
     """
     q_cols = [f"q_{f}" for f in feats]
     tv = materialize(tv)
-    n_train = tv.count()
+    sizes_row = tv.agg(F.count(F.lit(1)).alias("v"), F.sum("n_v").alias("r")).first()
+    n_train, n_rows = sizes_row["v"], sizes_row["r"] or 0
     pending = materialize(qv)
     parts = []
+    # Start where a box is expected to hold k rows if rows were spread evenly over the lattice.
+    cells = math.prod(span + 1 for span in spans)
+    expected = k * cells / max(n_rows, 1)
     radius2 = min(weights)
+    while radius2 < 4 * max(weights) * max(spans + [1]) ** 2:
+        box = math.prod(2 * min(span, math.isqrt(radius2 // w)) + 1 for span, w in zip(spans, weights))
+        if box >= expected:
+            break
+        radius2 *= 4
     while pending.limit(1).count():
         half = [min(span, math.isqrt(radius2 // w)) for span, w in zip(spans, weights)]
         sizes = [2 * h + 1 for h in half]
