@@ -33,6 +33,7 @@ def tuned_builder(master: str = "local[*]", shuffle_partitions: int = 8) -> Spar
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
 
 

@@ -21,7 +21,7 @@ MODEL_FEATURES = ["code", "month", "hour", "day"]
 # Community codes are a short table (one row per community); refuse to broadcast beyond this.
 CODES_BROADCAST_LIMIT = 1_000_000
 # Hash buckets used to locate the cut of the split without a global sort.
-SPLIT_BUCKET_BITS = 10
+SPLIT_BUCKET_BITS = 16
 
 
 def training_features(submissions: DataFrame) -> DataFrame:
