@@ -40,10 +40,11 @@ def top_commenters(
     materialised once by the write and read back, so the returned frame does
     not rescan the comments.
     """
-    out = out or os.path.join(job_dir(spark, "top_commenters"), "top_list")
+    run = job_dir(spark, "top_commenters")
+    out = out or os.path.join(run, "top_list")
     ranked = activity.top_commenters(read_table(spark, folder, "comments"), yearly_threshold, k)
-    ranked_path = out + "-ranked"
-    ranked.write.mode("overwrite").parquet(ranked_path)
+    ranked_path = os.path.join(run, "ranked")
+    ranked.write.mode("errorifexists").parquet(ranked_path)
     ranked = spark.read.parquet(ranked_path)
     write_top_list(ranked, out)
     return ranked
