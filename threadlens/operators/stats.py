@@ -180,9 +180,11 @@ def categorical_ols(df: DataFrame, response: str, factors: Sequence[str]) -> tup
     terms = ["Intercept"] + names
     std_errs = [None] * p
     if dof > 0:
-        summary = model.summary
-        errs = [float(e) for e in summary.coefficientStandardErrors]
-        std_errs = [errs[-1]] + (errs[:-1] if dummies else [])
+        try:
+            errs = [float(e) for e in model.summary.coefficientStandardErrors]
+            std_errs = [errs[-1]] + (errs[:-1] if dummies else [])
+        except Exception:  # a singular design has no standard errors; its tests stay null
+            std_errs = [None] * p
     crit = dist.t_quantile(0.975, dof) if dof > 0 else None
     coef_rows = []
     for term, b, se in zip(terms, coefs, std_errs):
