@@ -71,9 +71,10 @@ def test_knn_dense_vector_and_fewer_rows_than_k(spark):
 def test_naive_bayes_known_answer(spark):
     rows = [("a", "train", 0, 1, 1, 1, 5), ("b", "train", 2, 1, 1, 1, 5), ("c", "train", 10, 1, 1, 1, 9), ("d", "train", 14, 1, 1, 1, 9)]
     df = spark.createDataFrame(rows, SPLIT_SCHEMA)
-    model = {r.score: r for r in classify.gaussian_nb_fit(df.where("split = 'train'"), ["code"]).collect()}
-    assert math.isclose(model[5].var_code, 1.00000003275, rel_tol=1e-12)
-    assert math.isclose(model[9].var_code, 4.00000003275, rel_tol=1e-12)
+    model, labels = classify.gaussian_nb_fit(df.where("split = 'train'"), ["code"])
+    assert labels == [5, 9]
+    assert math.isclose(model.sigma[0, 0], 1.00000003275, rel_tol=1e-12)
+    assert math.isclose(model.sigma[1, 0], 4.00000003275, rel_tol=1e-12)
     got = {r.id: r.prediction for r in classify.naive_bayes_predict(df, ["code"]).collect()}
     assert got == {"a": 5, "b": 5, "c": 9, "d": 9}
 

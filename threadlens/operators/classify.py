@@ -2,14 +2,12 @@
 
 Features are four small integers (community code, month, hour, weekday), so
 rows collapse to a bounded set of distinct feature vectors.  k-NN and naive
-Bayes score each distinct query vector once and join the predictions back to
-the rows.  Their pairwise work runs as a blocked join: query vectors and
-training vectors (or classes) are cut into blocks and every block pair is
-one Arrow-batched ``cogroup().applyInPandas`` task, so no task holds more
-than one block of each side.  k-NN first searches expanding lattice boxes
-around each query vector with equi-joins and uses the blocked comparison
-only for queries whose box would outgrow the training set.  The forest is
-MLlib's.
+Bayes score each distinct vector once and join the predictions back to the
+rows.  k-NN searches expanding lattice boxes around each query vector with
+equi-joins; only queries whose box would outgrow the training set are
+compared with the training vectors in blocks, each block pair one
+Arrow-batched ``cogroup().applyInPandas`` task.  Naive Bayes and the forest
+are MLlib's estimators.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -254,64 +252,51 @@ def knn_predict(
     return split_rows.join(best, feats, "left").select("id", "split", "score", "prediction")
 
 
-# ----------------------------------------------------------------------------- naive Bayes
+# ----------------------------------------------------------------------------- shared label handling
 
-def gaussian_nb_fit(train: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """Per class (score): prior, and per feature the mean and smoothed population variance.
+def _label_index(train: DataFrame) -> tuple[list[int], F.Column, F.Column, dict]:
+    """Classes are the distinct training scores in ascending order (a short list).
 
-    The smoothing adds 1e-9 times the largest population variance of any
-    feature over all training rows.
+    Returns the scores, an expression mapping score to class index, one
+    mapping index back to score, and the label metadata that declares the
+    class count, so MLlib accepts any number of classes.
     """
-    feats = list(features)
-    n = F.count(F.lit(1))
-    overall = train.agg(*[F.var_pop(f).alias(f) for f in feats]).first()
-    eps = 1e-9 * max([overall[f] or 0.0 for f in feats] or [0.0])
-    stats = train.groupBy("score").agg(
-        n.alias("_n"), *[F.avg(f).alias(f"mu_{f}") for f in feats], *[F.var_pop(f).alias(f"var_{f}") for f in feats]
-    )
-    total = train.count()
-    return stats.select(
-        "score",
-        F.log(F.col("_n") / F.lit(float(total))).alias("log_prior"),
-        *[F.col(f"mu_{f}") for f in feats],
-        *[(F.col(f"var_{f}") + F.lit(eps)).alias(f"var_{f}") for f in feats],
-    )
+    labels = sorted(r["score"] for r in train.select("score").distinct().collect())
+    to_index = F.create_map(*[x for i, sc in enumerate(labels) for x in (F.lit(sc), F.lit(float(i)))])
+    to_score = F.create_map(*[x for i, sc in enumerate(labels) for x in (F.lit(float(i)), F.lit(sc))])
+    meta = {"ml_attr": {"type": "nominal", "num_vals": len(labels), "name": "label"}}
+    return labels, to_index, to_score, meta
 
 
-def _nb_best(features: Sequence[str]):
-    def fn(queries: pd.DataFrame, classes: pd.DataFrame) -> pd.DataFrame:
-        x = queries[list(features)].to_numpy(dtype=np.float64)
-        mu = classes[[f"mu_{f}" for f in features]].to_numpy(dtype=np.float64)
-        var = classes[[f"var_{f}" for f in features]].to_numpy(dtype=np.float64)
-        order = np.argsort(classes["score"].to_numpy(), kind="stable")
-        mu, var = mu[order], var[order]
-        prior = classes["log_prior"].to_numpy(dtype=np.float64)[order]
-        scores = classes["score"].to_numpy(dtype=np.int64)[order]
-        const = -0.5 * np.log(2.0 * np.pi * var).sum(axis=1)
-        jll = prior + const - 0.5 * (((x[:, None, :] - mu[None, :, :]) ** 2) / var[None, :, :]).sum(axis=2)
-        best = np.argmax(jll, axis=1)
-        out = queries[list(features)].copy()
-        out["prediction"] = scores[best]
-        out["jll"] = jll[np.arange(len(x)), best]
-        return out
+# ----------------------------------------------------------------------------- naive Bayes
 
-    return fn
+def gaussian_nb_fit(train: DataFrame, features: Sequence[str] = MODEL_FEATURES):
+    """Fit MLlib's Gaussian naive Bayes on the training rows; returns the model and class scores.
+
+    Priors are the class shares of the training rows; per class and feature
+    the mean and population variance, plus 1e-9 times the largest feature
+    variance over all training rows.
+    """
+    feats = list(features)
+    labels, to_index, _, meta = _label_index(train)
+    labelled = train.withColumn("label", to_index[F.col("score")].alias("label", metadata=meta))
+    data = VectorAssembler(inputCols=feats, outputCol="features").transform(labelled)
+    return NaiveBayes(modelType="gaussian", smoothing=0.0).fit(data), labels
 
 
 def naive_bayes_predict(split_rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Predict each row's score class with Gaussian naive Bayes fitted on the 'train' rows.
 
     The class with the largest prior times product of normal densities wins;
-    ties go to the smallest score.  Returns ``id, split, score, prediction``.
+    ties go to the smallest score.  Each distinct feature vector is scored
+    once by the fitted model and the predictions are joined back to the rows.
+    Returns ``id, split, score, prediction``.
     """
     feats = list(features)
-    classes = gaussian_nb_fit(split_rows.where(F.col("split") == "train"), feats)
-    qv = split_rows.select(*feats).distinct()
-    schema = ", ".join([f"{f} int" for f in feats] + ["prediction long", "jll double"])
-    local = _blocked_pairs(qv, classes, _nb_best(feats), schema)
-    best = local.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*feats).orderBy(F.desc("jll"), F.asc("prediction")))
-    ).where(F.col("_r") == 1).select(*feats, "prediction")
+    model, labels = gaussian_nb_fit(split_rows.where(F.col("split") == "train"), feats)
+    to_score = F.create_map(*[x for i, sc in enumerate(labels) for x in (F.lit(float(i)), F.lit(sc))])
+    vectors = VectorAssembler(inputCols=feats, outputCol="features").transform(split_rows.select(*feats).distinct())
+    best = model.transform(vectors).select(*feats, to_score[F.col("prediction")].cast("long").alias("prediction"))
     best = broadcast_if_small(materialize(best))
     return split_rows.join(best, feats, "left").select("id", "split", "score", "prediction")
 
@@ -334,13 +319,8 @@ def random_forest_predict(
     """
     feats = list(features)
     train = split_rows.where(F.col("split") == "train")
-    labels = sorted(r["score"] for r in train.select("score").distinct().collect())
-    index = {s: float(i) for i, s in enumerate(labels)}
-    label_map = F.create_map(*[x for s, i in index.items() for x in (F.lit(s), F.lit(i))])
-    back_map = F.create_map(*[x for s, i in index.items() for x in (F.lit(i), F.lit(s))])
+    _, label_map, back_map, label_meta = _label_index(train)
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
-    # Declaring the label as nominal with its class count lets the forest take any number of classes.
-    label_meta = {"ml_attr": {"type": "nominal", "num_vals": len(labels), "name": "label"}}
     labelled = train.withColumn("label", label_map[F.col("score")].alias("label", metadata=label_meta))
     train_vec = assembler.transform(labelled)
     forest = RandomForestClassifier(
