@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.operators.features import MODEL_FEATURES, train_ranges
@@ -254,7 +254,7 @@ def knn_predict(
 
 # ----------------------------------------------------------------------------- shared label handling
 
-def _label_index(train: DataFrame) -> tuple[list[int], F.Column, F.Column, dict]:
+def _label_index(train: DataFrame) -> tuple[list[int], Column, Column, dict]:
     """Classes are the distinct training scores in ascending order (a short list).
 
     Returns the scores, an expression mapping score to class index, one
