@@ -271,8 +271,9 @@ def mann_whitney_u(samples: DataFrame, value: str = "value", sample: str = "samp
         return spark.createDataFrame([(n1, n2, u1, None, p, "exact")], RANK_TEST_SCHEMA)
     big_n = n1 + n2
     var = n1 * n2 / 12.0 * (big_n + 1 - tot["ties"] / (big_n * (big_n - 1)))
+    # With every value tied there is no evidence either way: z is undefined and p is 1.
     z = (big - n1 * n2 / 2.0 - 0.5) / math.sqrt(var) if var > 0 else None
-    p = min(1.0, dist.normal_two_sided(z)) if z is not None else None
+    p = min(1.0, dist.normal_two_sided(z)) if z is not None else 1.0
     return spark.createDataFrame([(n1, n2, u1, z, p, "asymptotic")], RANK_TEST_SCHEMA)
 
 
