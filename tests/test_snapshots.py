@@ -4,7 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, rows_of
-from threadlens.operators.snapshots import complete_versions, latest_by_key, read_snapshot, upsert_latest
+from threadlens.operators.snapshots import (
+    complete_bases,
+    complete_changes,
+    latest_by_key,
+    read_snapshot,
+    upsert_latest,
+)
 from threadlens.plans import snapshots as jobs
 from threadlens.sources.tables import read_table
 
@@ -26,9 +32,10 @@ def test_upsert_in_any_batch_order(spark, odd, tmp_path):
         random.Random(attempt).shuffle(order)
         table = str(tmp_path / f"t{attempt}")
         for b in order + order[:1]:
-            upsert_latest(spark, comments.where(F.col("_b") == b).drop("_b"), table)
+            upsert_latest(spark, comments.where(F.col("_b") == b).drop("_b"), table, compact_after=2)
         assert rows_of([tuple(r) for r in read_snapshot(spark, table).collect()]) == want
-        assert complete_versions(spark, table) == list(range(1, 6))
+        assert complete_changes(spark, table) == list(range(5))
+        assert complete_bases(spark, table) == [2]
 
 
 def test_older_crawl_never_replaces(spark, tmp_path):
@@ -40,11 +47,13 @@ def test_older_crawl_never_replaces(spark, tmp_path):
     assert got == [("a", 5, 50), ("b", 2, 20)]
 
 
-def test_unfinished_version_is_ignored(spark, tmp_path):
+def test_unfinished_change_set_is_ignored_and_replays_are_harmless(spark, tmp_path):
     schema = "id string, retrieved_on long"
     table = str(tmp_path / "t")
-    upsert_latest(spark, spark.createDataFrame([("a", 1)], schema), table)
-    (tmp_path / "t" / "v00000002").mkdir()
-    assert complete_versions(spark, table) == [1]
-    upsert_latest(spark, spark.createDataFrame([("a", 2)], schema), table)
-    assert [tuple(r) for r in read_snapshot(spark, table).collect()] == [("a", 2)]
+    upsert_latest(spark, spark.createDataFrame([("a", 1)], schema), table, batch_id=0)
+    (tmp_path / "t" / "changes" / "batch=000000000001").mkdir(parents=True)
+    assert complete_changes(spark, table) == [0]
+    upsert_latest(spark, spark.createDataFrame([("a", 2), ("b", 1)], schema), table, batch_id=1)
+    upsert_latest(spark, spark.createDataFrame([("a", 2), ("b", 1)], schema), table, batch_id=1)
+    assert sorted(tuple(r) for r in read_snapshot(spark, table).collect()) == [("a", 2), ("b", 1)]
+    assert complete_changes(spark, table) == [0, 1]

@@ -12,7 +12,10 @@ FIELDS = COMMENT_SCHEMA.fieldNames()
 
 
 def _comments(n=900, seed=4):
-    """Made-up comment rows: a busy bot, deleted authors, null keys, repeats and later crawls."""
+    """Made-up comment rows: a busy bot, deleted authors, null keys, repeats and later crawls.
+
+    Rows sharing id and retrieved_on are exact copies, as in the real tables.
+    """
     rnd = random.Random(seed)
     subs = ["alpha", "Beta", "beta", None]
     rows = []
@@ -24,7 +27,7 @@ def _comments(n=900, seed=4):
         rec.update(
             id=f"c{rnd.randint(0, 600)}", author=author, year=year, month=month,
             subreddit=rnd.choice(subs), score=rnd.choice([None, -1, 0, 3, 7]),
-            controversiality=rnd.choice([0, 1, None]), retrieved_on=rnd.randint(1, 5),
+            controversiality=rnd.choice([0, 1, None]), retrieved_on=1000 + i,
             link_id=f"t3_p{rnd.randint(0, 30)}", subreddit_id="t5_x", name="t1_x", parent_id="t3_x",
         )
         rows.append(tuple(rec[f] for f in FIELDS))
@@ -64,7 +67,8 @@ def test_stream_monthly_counts(spark, tmp_path):
     t = str(tmp_path / "t")
     table = _land_and_run(spark, tmp_path, lambda s, b, cp: jobs.monthly_comment_counts_stream(s, t, cp))
     want = table.dropna(subset=["subreddit", "year", "month"]).groupBy("subreddit", "year", "month").agg(F.count(F.lit(1)).alias("n"))
-    _same(read_snapshot(spark, t).select("subreddit", "year", "month", "n"), want)
+    keys = ["subreddit", "year", "month"]
+    _same(read_snapshot(spark, t, key=keys, order="n").select(*keys, "n"), want)
 
 
 def test_stream_latest(spark, tmp_path):

@@ -5,11 +5,18 @@ aggregate with map-side partial aggregation, so an id crawled very often
 collapses within each task instead of being sorted in one task, and the
 result does not depend on row or batch order.
 
-A stored snapshot table is a folder of complete versions ``v00000001``,
-``v00000002``, ...; a version counts once its ``_SUCCESS`` marker exists.
-An upsert merges the newest complete version with a batch and writes the
-next version, so a run stopped part-way leaves the table as it was and a
-rerun of the same batch gives the same rows.
+A stored snapshot table is a folder holding compacted bases and change
+sets, each complete once its ``_SUCCESS`` marker exists::
+
+    <table>/changes/batch=000000000007/   rows of upsert 7, reduced per key
+    <table>/base=000000000007/            every change up to 7, reduced per key
+
+An upsert writes only its own rows as the next change set, so its cost
+follows the batch, not the table.  Reading takes the newest complete base
+and the change sets after it and reduces them per key; since "greatest
+order wins" gives the same answer in any order and for repeated input, a
+replayed change set or a run stopped part-way leaves the table correct.
+Compaction folds the change sets into a new base so reads stay short.
 """
 
 from __future__ import annotations
@@ -21,8 +28,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VERSION_PREFIX = "v"
-_VERSION_RE = re.compile(r"^v(\d{8})$")
+_BASE_RE = re.compile(r"^base=(\d{12})$")
+_CHANGE_RE = re.compile(r"^batch=(\d{12})$")
+# Change sets read on top of a base before an upsert folds them into a new base.
+COMPACT_AFTER = 32
 
 
 def latest_by_key(df: DataFrame, key: str | Sequence[str] = "id", order: str = "retrieved_on") -> DataFrame:
@@ -42,30 +51,66 @@ def latest_by_key(df: DataFrame, key: str | Sequence[str] = "id", order: str = "
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+    return jvm, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def complete_versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers of ``table`` that finished writing, in ascending order."""
-    fs, root = _hadoop_fs(spark, table)
+def _complete(spark: SparkSession, folder: str, pattern: re.Pattern) -> list[int]:
+    jvm, fs, root = _hadoop_fs(spark, folder)
     if not fs.exists(root):
         return []
     found = []
     for status in fs.listStatus(root):
-        m = _VERSION_RE.match(status.getPath().getName())
-        if m and fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+        m = pattern.match(status.getPath().getName())
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             found.append(int(m.group(1)))
     return sorted(found)
 
 
-def version_path(table: str, version: int) -> str:
-    return os.path.join(table, f"{VERSION_PREFIX}{version:08d}")
+def complete_bases(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the finished bases of ``table``: each is the last change set it holds."""
+    return _complete(spark, table, _BASE_RE)
 
 
-def read_snapshot(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest complete version of a snapshot table, or None when it has none."""
-    versions = complete_versions(spark, table)
-    return spark.read.parquet(version_path(table, versions[-1])) if versions else None
+def complete_changes(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the finished change sets of ``table``, ascending."""
+    return _complete(spark, os.path.join(table, "changes"), _CHANGE_RE)
+
+
+def _base_path(table: str, n: int) -> str:
+    return os.path.join(table, f"base={n:012d}")
+
+
+def _change_path(table: str, n: int) -> str:
+    return os.path.join(table, "changes", f"batch={n:012d}")
+
+
+def read_snapshot(
+    spark: SparkSession, table: str, key: str | Sequence[str] = "id", order: str = "retrieved_on"
+) -> DataFrame | None:
+    """The table's current rows: newest base plus later change sets, reduced per key.
+
+    Returns None for a table without any finished base or change set.
+    """
+    bases = complete_bases(spark, table)
+    start = bases[-1] if bases else -1
+    paths = ([_base_path(table, start)] if bases else []) + [
+        _change_path(table, n) for n in complete_changes(spark, table) if n > start
+    ]
+    if not paths:
+        return None
+    if len(paths) == 1 and bases:
+        return spark.read.parquet(paths[0])
+    return latest_by_key(spark.read.parquet(*paths), key, order)
+
+
+def compact(spark: SparkSession, table: str, key: str | Sequence[str] = "id", order: str = "retrieved_on") -> None:
+    """Fold the change sets after the newest base into a new base."""
+    changes = complete_changes(spark, table)
+    bases = complete_bases(spark, table)
+    if not changes or (bases and bases[-1] >= changes[-1]):
+        return
+    current = read_snapshot(spark, table, key, order)
+    current.write.mode("overwrite").parquet(_base_path(table, changes[-1]))
 
 
 def upsert_latest(
@@ -75,17 +120,25 @@ def upsert_latest(
     key: str | Sequence[str] = "id",
     order: str = "retrieved_on",
     columns: Sequence[str] | None = None,
+    batch_id: int | None = None,
+    compact_after: int = COMPACT_AFTER,
 ) -> DataFrame:
     """Upsert ``batch`` into the snapshot ``table``: per key, the greatest ``order`` wins.
 
     A newer crawl replaces the stored row; an older or equal one never does.
-    Returns the new version as stored.
+    The batch is reduced per key and written as change set ``batch_id``
+    (the next number when not given); writing the same ``batch_id`` again
+    replaces that change set, so a replayed stream batch is harmless.
+    After ``compact_after`` change sets the table is compacted.  Returns the
+    table's current rows.
     """
     rows = batch.select(*columns) if columns else batch
-    current = read_snapshot(spark, table)
-    merged = rows if current is None else current.select(*rows.columns).unionByName(rows)
-    latest = latest_by_key(merged, key, order)
-    versions = complete_versions(spark, table)
-    target = version_path(table, (versions[-1] + 1) if versions else 1)
-    latest.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    if batch_id is None:
+        known = complete_changes(spark, table) + complete_bases(spark, table)
+        batch_id = (max(known) + 1) if known else 0
+    latest_by_key(rows, key, order).write.mode("overwrite").parquet(_change_path(table, batch_id))
+    bases = complete_bases(spark, table)
+    pending = [n for n in complete_changes(spark, table) if not bases or n > bases[-1]]
+    if len(pending) > compact_after:
+        compact(spark, table, key, order)
+    return read_snapshot(spark, table, key, order)

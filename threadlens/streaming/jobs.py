@@ -44,7 +44,7 @@ def extract_communities_stream(
 
 def _upsert_sink(spark: SparkSession, table: str, keys: Sequence[str], order: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, batch, table, key=list(keys), order=order)
+        upsert_latest(spark, batch, table, key=list(keys), order=order, batch_id=batch_id)
 
     return sink
 
@@ -79,7 +79,7 @@ def latest_snapshots_stream(
     rows = stream.select(*columns) if columns else stream
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, batch, table, key="id", order="retrieved_on")
+        upsert_latest(spark, batch, table, key="id", order="retrieved_on", batch_id=batch_id)
 
     return _start(rows.writeStream.foreachBatch(sink), checkpoint, available_now)
 
@@ -107,20 +107,23 @@ def top_commenters_stream(
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        stored = upsert_latest(spark, batch, counts_table, key=["author", "year"], order="n")
+        stored = upsert_latest(spark, batch, counts_table, key=["author", "year"], order="n", batch_id=batch_id)
         kept = stored.where(F.col("n") > F.lit(yearly_threshold)).groupBy("author").agg(
             F.sum("n").alias("total_comments")
         )
         top = kept.orderBy(F.desc("total_comments"), F.asc("author")).limit(k)
         ranked = activity.rank_rows(top)
-        upsert_latest(spark, ranked.withColumn("_batch", F.lit(batch_id)), ranking_table, key="rank", order="_batch")
+        upsert_latest(
+            spark, ranked.withColumn("_batch", F.lit(batch_id)), ranking_table, key="rank", order="_batch",
+            batch_id=batch_id,
+        )
 
     return _start(yearly.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
 
 def read_ranking(spark: SparkSession, table: str) -> DataFrame | None:
     """The current top-k ranking kept by ``top_commenters_stream``."""
-    stored = read_snapshot(spark, os.path.join(table, "ranking"))
+    stored = read_snapshot(spark, os.path.join(table, "ranking"), key="rank", order="_batch")
     return None if stored is None else stored.drop("_batch")
 
 
@@ -142,14 +145,16 @@ def quarterly_controversy_stream(
     posts = threads.post_sums(submissions)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        stored = upsert_latest(spark, batch, cells_table, key=["post_id", *threads.GROUP_KEYS], order="c_rows")
+        stored = upsert_latest(
+            spark, batch, cells_table, key=["post_id", *threads.GROUP_KEYS], order="c_rows", batch_id=batch_id
+        )
         summary = threads.summarise_cells(stored.join(posts, "post_id")).withColumn("_batch", F.lit(batch_id))
-        upsert_latest(spark, summary, summary_table, key=threads.GROUP_KEYS, order="_batch")
+        upsert_latest(spark, summary, summary_table, key=threads.GROUP_KEYS, order="_batch", batch_id=batch_id)
 
     return _start(cells.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
 
 def read_summary(spark: SparkSession, table: str) -> DataFrame | None:
     """The current quarterly controversy summary kept by ``quarterly_controversy_stream``."""
-    stored = read_snapshot(spark, os.path.join(table, "summary"))
+    stored = read_snapshot(spark, os.path.join(table, "summary"), key=threads.GROUP_KEYS, order="_batch")
     return None if stored is None else stored.drop("_batch")
