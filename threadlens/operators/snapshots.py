@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,11 +85,17 @@ def _change_path(table: str, n: int) -> str:
 
 
 def read_snapshot(
-    spark: SparkSession, table: str, key: str | Sequence[str] = "id", order: str = "retrieved_on"
+    spark: SparkSession,
+    table: str,
+    key: str | Sequence[str] = "id",
+    order: str = "retrieved_on",
+    restrict: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame | None:
     """The table's current rows: newest base plus later change sets, reduced per key.
 
-    Returns None for a table without any finished base or change set.
+    ``restrict`` narrows the stored rows before the reduction (for example a
+    semi-join on a few keys); it must select whole keys.  Returns None for a
+    table without any finished base or change set.
     """
     bases = complete_bases(spark, table)
     start = bases[-1] if bases else -1
@@ -98,9 +104,12 @@ def read_snapshot(
     ]
     if not paths:
         return None
+    stored = spark.read.parquet(*paths)
+    if restrict is not None:
+        stored = restrict(stored)
     if len(paths) == 1 and bases:
-        return spark.read.parquet(paths[0])
-    return latest_by_key(spark.read.parquet(*paths), key, order)
+        return stored
+    return latest_by_key(stored, key, order)
 
 
 def compact(spark: SparkSession, table: str, key: str | Sequence[str] = "id", order: str = "retrieved_on") -> None:
@@ -122,7 +131,8 @@ def upsert_latest(
     columns: Sequence[str] | None = None,
     batch_id: int | None = None,
     compact_after: int = COMPACT_AFTER,
-) -> DataFrame:
+    return_rows: bool = True,
+) -> DataFrame | None:
     """Upsert ``batch`` into the snapshot ``table``: per key, the greatest ``order`` wins.
 
     A newer crawl replaces the stored row; an older or equal one never does.
@@ -130,7 +140,7 @@ def upsert_latest(
     (the next number when not given); writing the same ``batch_id`` again
     replaces that change set, so a replayed stream batch is harmless.
     After ``compact_after`` change sets the table is compacted.  Returns the
-    table's current rows.
+    table's current rows, or None with ``return_rows`` off.
     """
     rows = batch.select(*columns) if columns else batch
     if batch_id is None:
@@ -141,4 +151,4 @@ def upsert_latest(
     pending = [n for n in complete_changes(spark, table) if not bases or n > bases[-1]]
     if len(pending) > compact_after:
         compact(spark, table, key, order)
-    return read_snapshot(spark, table, key, order)
+    return read_snapshot(spark, table, key, order) if return_rows else None

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadlens.operators import activity, threads
+from threadlens.operators.joins import broadcast_if_small
 from threadlens.operators.snapshots import read_snapshot, upsert_latest
 from threadlens.schemas import COMMENT_SCHEMA, DELETED_AUTHOR
 from threadlens.sources.tables import keep_allowed
@@ -90,33 +91,44 @@ def top_commenters_stream(
 ) -> StreamingQuery:
     """Keep per-(author, year) comment counts and the top-k ranking current.
 
-    Yearly counts are stream state; changed counts are upserted into
-    ``<table>/counts`` and the ranking is recomputed from the stored counts
-    into ``<table>/ranking`` after each batch.  An author crossing the
-    yearly threshold late, and late-filed rows, are counted.
+    Yearly counts are stream state; each batch's changed counts are upserted
+    into ``<table>/counts``.  Totals only grow, so an author outside the
+    previous top k whose counts did not change cannot enter it: the new
+    ranking is the top k of the previous ranking and the fresh totals of the
+    authors changed in this batch, whose yearly counts are looked up by a
+    semi-join.  The ranking is kept in ``<table>/ranking``.  An author
+    crossing the yearly threshold late, and late-filed rows, are counted.
     """
     spark = stream.sparkSession
     counts_table = os.path.join(table, "counts")
     ranking_table = os.path.join(table, "ranking")
+    keys = ["author", "year"]
     yearly = (
         stream.where(
             F.col("year").isNotNull() & F.col("author").isNotNull() & (F.col("author") != F.lit(DELETED_AUTHOR))
         )
-        .groupBy("author", "year")
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        stored = upsert_latest(spark, batch, counts_table, key=["author", "year"], order="n", batch_id=batch_id)
-        kept = stored.where(F.col("n") > F.lit(yearly_threshold)).groupBy("author").agg(
-            F.sum("n").alias("total_comments")
+        batch = batch.persist()
+        upsert_latest(spark, batch, counts_table, key=keys, order="n", batch_id=batch_id, return_rows=False)
+        changed = broadcast_if_small(batch.select("author").distinct())
+        counts = read_snapshot(
+            spark, counts_table, key=keys, order="n", restrict=lambda df: df.join(changed, "author", "left_semi")
         )
-        top = kept.orderBy(F.desc("total_comments"), F.asc("author")).limit(k)
-        ranked = activity.rank_rows(top)
-        upsert_latest(
-            spark, ranked.withColumn("_batch", F.lit(batch_id)), ranking_table, key="rank", order="_batch",
-            batch_id=batch_id,
+        fresh = counts.where(F.col("n") > F.lit(yearly_threshold)).groupBy("author").agg(
+            F.sum("n").alias("total_comments")
         )
+        previous = read_ranking(spark, table)
+        if previous is not None:
+            kept = previous.select("author", "total_comments").join(fresh.select("author"), "author", "left_anti")
+            fresh = fresh.unionByName(kept)
+        top = fresh.orderBy(F.desc("total_comments"), F.asc("author")).limit(k)
+        ranked = activity.rank_rows(top).withColumn("_batch", F.lit(batch_id))
+        upsert_latest(spark, ranked, ranking_table, key="rank", order="_batch", batch_id=batch_id, return_rows=False)
+        batch.unpersist()
 
     return _start(yearly.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
