@@ -90,17 +90,21 @@ def read_snapshot(
     key: str | Sequence[str] = "id",
     order: str = "retrieved_on",
     restrict: Callable[[DataFrame], DataFrame] | None = None,
+    before: int | None = None,
 ) -> DataFrame | None:
     """The table's current rows: newest base plus later change sets, reduced per key.
 
     ``restrict`` narrows the stored rows before the reduction (for example a
-    semi-join on a few keys); it must select whole keys.  Returns None for a
-    table without any finished base or change set.
+    semi-join on a few keys); it must select whole keys.  ``before`` reads
+    the table as it stood before change set ``before`` (bases are kept, so
+    earlier states stay readable).  Returns None for a table without any
+    finished base or change set.
     """
-    bases = complete_bases(spark, table)
+    limit = before if before is not None else float("inf")
+    bases = [n for n in complete_bases(spark, table) if n < limit]
     start = bases[-1] if bases else -1
     paths = ([_base_path(table, start)] if bases else []) + [
-        _change_path(table, n) for n in complete_changes(spark, table) if n > start
+        _change_path(table, n) for n in complete_changes(spark, table) if start < n < limit
     ]
     if not paths:
         return None

@@ -105,24 +105,43 @@ def post_sums(submissions: DataFrame) -> DataFrame:
     )
 
 
-def summarise_cells(joined: DataFrame) -> DataFrame:
-    """Group joined (cell, post) rows into the quarterly means over comment-post pairs.
+SUM_COLUMNS = ["s_comment", "n_comment", "s_post", "n_post", "s_num_comments", "n_num_comments"]
+
+
+def cell_sums(joined: DataFrame) -> DataFrame:
+    """Per controversy group, the sums behind the three means over comment-post pairs.
 
     Every comment row pairs with every row of its post, so a comment cell
-    weighs post sums by its rows and post rows weigh comment sums.
+    weighs post sums by its rows and post rows weigh comment sums.  The
+    sums are additive, so they can be updated by differences.
     """
     w = F.col("p_rows")
+    rows = F.col("c_rows")
     return joined.groupBy(*GROUP_KEYS).agg(
-        mean_or_null(F.sum(F.col("c_sum") * w), F.sum(F.col("c_cnt") * w)).alias("tot_comment_score"),
-        mean_or_null(F.sum(F.col("c_rows") * F.col("p_sum")), F.sum(F.col("c_rows") * F.col("p_cnt"))).alias(
-            "avg_submission_score"
-        ),
-        mean_or_null(
-            F.sum(F.col("c_rows") * F.col("p_nc_sum")), F.sum(F.col("c_rows") * F.col("p_nc_cnt"))
-        ).alias("avg_num_comments"),
+        F.sum(F.coalesce(F.col("c_sum"), F.lit(0)) * w).alias("s_comment"),
+        F.sum(F.col("c_cnt") * w).alias("n_comment"),
+        F.sum(rows * F.coalesce(F.col("p_sum"), F.lit(0))).alias("s_post"),
+        F.sum(rows * F.col("p_cnt")).alias("n_post"),
+        F.sum(rows * F.coalesce(F.col("p_nc_sum"), F.lit(0))).alias("s_num_comments"),
+        F.sum(rows * F.col("p_nc_cnt")).alias("n_num_comments"),
     )
 
 
+def means_from_sums(sums: DataFrame) -> DataFrame:
+    """The quarterly means from ``cell_sums`` rows; a mean over no values is null."""
+    return sums.select(
+        *GROUP_KEYS,
+        mean_or_null(F.col("s_comment"), F.col("n_comment")).alias("tot_comment_score"),
+        mean_or_null(F.col("s_post"), F.col("n_post")).alias("avg_submission_score"),
+        mean_or_null(F.col("s_num_comments"), F.col("n_num_comments")).alias("avg_num_comments"),
+    )
+
+
+def summarise_cells(joined: DataFrame) -> DataFrame:
+    """Group joined (cell, post) rows into the quarterly means over comment-post pairs."""
+    return means_from_sums(cell_sums(joined))
+
+
 def quarterly_controversy(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     """Mean comment score, post score and post comment count per controversy class,
     year, quarter and community, over comment-post pairs.

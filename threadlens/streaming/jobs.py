@@ -146,27 +146,62 @@ def quarterly_controversy_stream(
     """Keep the quarterly controversy summary current as comments arrive, against stored posts.
 
     Comments are reduced in stream state to one row per (post, controversy
-    group); changed cells are upserted into ``<table>/cells`` and the
-    summary is recomputed from the stored cells and the post sums into
-    ``<table>/summary``.  Replays and restarts do not double count.
+    group).  Each batch brings the changed cells with their new totals; the
+    cells' earlier totals are looked up (a semi-join on the changed posts),
+    their differences are weighted by the post sums and added to the
+    per-group sums of the state before this batch.  Only touched groups are
+    rewritten, and reading "as of before this batch" makes a replay give the
+    same sums.  ``<table>/cells`` keeps the cells, ``<table>/sums`` the sums.
     """
     spark = stream.sparkSession
     cells_table = os.path.join(table, "cells")
-    summary_table = os.path.join(table, "summary")
+    sums_table = os.path.join(table, "sums")
+    cell_keys = ["post_id", *threads.GROUP_KEYS]
     cells = threads.controversy_cells(keep_allowed(stream, allow, "subreddit"))
     posts = threads.post_sums(submissions)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        stored = upsert_latest(
-            spark, batch, cells_table, key=["post_id", *threads.GROUP_KEYS], order="c_rows", batch_id=batch_id
+        batch = batch.persist()
+        changed = broadcast_if_small(batch.select("post_id").distinct())
+        earlier = read_snapshot(
+            spark, cells_table, key=cell_keys, order="c_rows",
+            restrict=lambda df: df.join(changed, "post_id", "left_semi"), before=batch_id,
+        )
+        new = batch.select(*cell_keys, "c_rows", "c_sum", "c_cnt")
+        if earlier is not None:
+            old = earlier.select(
+                *cell_keys, F.col("c_rows").alias("o_rows"), F.col("c_sum").alias("o_sum"),
+                F.col("c_cnt").alias("o_cnt"),
+            )
+            new = new.join(old, cell_keys, "left")
+        else:
+            new = new.select("*", *[F.lit(None).cast("long").alias(c) for c in ("o_rows", "o_sum", "o_cnt")])
+        zero = F.lit(0)
+        delta = new.select(
+            *cell_keys,
+            (F.col("c_rows") - F.coalesce("o_rows", zero)).alias("c_rows"),
+            (F.coalesce("c_sum", zero) - F.coalesce("o_sum", zero)).alias("c_sum"),
+            (F.col("c_cnt") - F.coalesce("o_cnt", zero)).alias("c_cnt"),
+        )
+        increments = threads.cell_sums(delta.join(posts, "post_id"))
+        previous = read_snapshot(spark, sums_table, key=threads.GROUP_KEYS, order="_batch", before=batch_id)
+        if previous is not None:
+            touched = broadcast_if_small(increments.select(*threads.GROUP_KEYS))
+            prior = previous.join(touched, threads.GROUP_KEYS, "left_semi").drop("_batch")
+            increments = increments.unionByName(prior).groupBy(*threads.GROUP_KEYS).agg(
+                *[F.sum(c).alias(c) for c in threads.SUM_COLUMNS]
+            )
+        upsert_latest(
+            spark, increments.withColumn("_batch", F.lit(batch_id)), sums_table, key=threads.GROUP_KEYS,
+            order="_batch", batch_id=batch_id, return_rows=False,
         )
-        summary = threads.summarise_cells(stored.join(posts, "post_id")).withColumn("_batch", F.lit(batch_id))
-        upsert_latest(spark, summary, summary_table, key=threads.GROUP_KEYS, order="_batch", batch_id=batch_id)
+        upsert_latest(spark, batch, cells_table, key=cell_keys, order="c_rows", batch_id=batch_id, return_rows=False)
+        batch.unpersist()
 
     return _start(cells.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
 
 def read_summary(spark: SparkSession, table: str) -> DataFrame | None:
     """The current quarterly controversy summary kept by ``quarterly_controversy_stream``."""
-    stored = read_snapshot(spark, os.path.join(table, "summary"), key=threads.GROUP_KEYS, order="_batch")
-    return None if stored is None else stored.drop("_batch")
+    sums = read_snapshot(spark, os.path.join(table, "sums"), key=threads.GROUP_KEYS, order="_batch")
+    return None if sums is None else threads.means_from_sums(sums.drop("_batch"))
