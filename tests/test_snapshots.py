@@ -57,3 +57,18 @@ def test_unfinished_change_set_is_ignored_and_replays_are_harmless(spark, tmp_pa
     upsert_latest(spark, spark.createDataFrame([("a", 2), ("b", 1)], schema), table, batch_id=1)
     assert sorted(tuple(r) for r in read_snapshot(spark, table).collect()) == [("a", 2), ("b", 1)]
     assert complete_changes(spark, table) == [0, 1]
+
+
+def test_reading_as_of_before_a_change_set(spark, tmp_path):
+    schema = "id string, retrieved_on long"
+    table = str(tmp_path / "t")
+    for b, rows in enumerate([[("a", 1)], [("a", 3), ("b", 1)], [("b", 4)], [("c", 1)]]):
+        upsert_latest(spark, spark.createDataFrame(rows, schema), table, batch_id=b, compact_after=1)
+    assert complete_bases(spark, table)
+
+    def state(before):
+        return sorted(tuple(r) for r in read_snapshot(spark, table, before=before).collect())
+    assert state(1) == [("a", 1)]
+    assert state(2) == [("a", 3), ("b", 1)]
+    assert state(3) == [("a", 3), ("b", 4)]
+    assert state(None) == [("a", 3), ("b", 4), ("c", 1)]
