@@ -239,7 +239,8 @@ def knn_predict(
     edge = cand.where(F.col("dist") == F.col("_radius")).withColumn("_need", F.lit(k) - F.col("_before"))
     hist = train.groupBy(*feats, "score").agg(F.count(F.lit(1)).alias("_votes"))
     full_votes = full.join(hist, feats).select(*q_cols, "score", "_votes")
-    tops = _top_rows_per_vector(train, feats, k)
+    edge_vectors = broadcast_if_small(materialize(edge.select(*feats).distinct()))
+    tops = _top_rows_per_vector(train.join(edge_vectors, feats, "left_semi"), feats, k)
     edge_rows = edge.join(tops, feats).withColumn(
         "_pick", F.row_number().over(Window.partitionBy(*q_cols).orderBy("id", "score"))
     ).where(F.col("_pick") <= F.col("_need"))
