@@ -39,7 +39,7 @@ def controversy_trend(spark: SparkSession, folder: str, cutoff: float = TREND_CU
     """Straight-line trend of quarterly mean post score, for controversial and other comments.
 
     x is the year's digits followed by the quarter digit (20194, then 20201),
-    which keeps the original uneven x spacing; y is the quarterly mean post
+    so steps across a year end are wider than within a year; y is the quarterly mean post
     score, kept when below ``cutoff``.  Communities are pooled.
     """
     summary = reports.quarterly_controversy(spark, folder)
@@ -86,8 +86,8 @@ def author_month_ols_fit(spark: SparkSession, folder: str) -> DataFrame:
 def seasonality_rank_test(spark: SparkSession, folder: str) -> DataFrame:
     """Mann-Whitney U between the month numbers and the top commenters' monthly totals.
 
-    This compares months with counts, as the original analysis did, so it is
-    not a test of seasonality; it is kept for continuity of that report.
+    This compares month numbers with counts, so it does not test
+    seasonality; the seasonality report defines its rank test this way.
     """
     totals = activity_jobs.month_activity_totals(spark, folder)
     return stats.mann_whitney_u(stats.two_samples(totals.select("month"), totals.select("n")))
@@ -131,7 +131,7 @@ SELECT DISTINCT id, retrieved_on, reason FROM r
 
 def author_seasonality(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The top commenters' seasonality report: activity table, monthly totals,
-    regression coefficients and fit, and the rank test of the original analysis."""
+    regression coefficients and fit, and its rank test of months against counts."""
     activity = activity_jobs.author_month_activity(spark, folder)
     coefficients, fit = stats.categorical_ols(activity, "n", ["month", "author"])
     totals = activity_jobs.month_activity_totals(spark, folder)
