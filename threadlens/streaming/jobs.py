@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadlens.operators import activity, threads
-from threadlens.operators.joins import broadcast_if_small
+from threadlens.operators.joins import broadcast_if_small, materialize
 from threadlens.operators.snapshots import read_snapshot, upsert_latest
 from threadlens.schemas import COMMENT_SCHEMA, DELETED_AUTHOR
 from threadlens.sources.tables import keep_allowed
@@ -158,7 +158,8 @@ def quarterly_controversy_stream(
     sums_table = os.path.join(table, "sums")
     cell_keys = ["post_id", *threads.GROUP_KEYS]
     cells = threads.controversy_cells(keep_allowed(stream, allow, "subreddit"))
-    posts = threads.post_sums(submissions)
+    # Posts are stored, not streamed: reduce them to one row per post once, before the stream starts.
+    posts = materialize(threads.post_sums(submissions))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -183,7 +184,7 @@ def quarterly_controversy_stream(
             (F.coalesce("c_sum", zero) - F.coalesce("o_sum", zero)).alias("c_sum"),
             (F.col("c_cnt") - F.coalesce("o_cnt", zero)).alias("c_cnt"),
         )
-        increments = threads.cell_sums(delta.join(posts, "post_id"))
+        increments = threads.cell_sums(delta.join(posts.join(changed, "post_id", "left_semi"), "post_id"))
         previous = read_snapshot(spark, sums_table, key=threads.GROUP_KEYS, order="_batch", before=batch_id)
         if previous is not None:
             touched = broadcast_if_small(increments.select(*threads.GROUP_KEYS))
