@@ -291,8 +291,9 @@ WITH v AS (SELECT score::DOUBLE AS x FROM comments WHERE score IS NOT NULL),
 b0 AS (SELECT min(x) AS lo0, max(x) AS hi0 FROM v),
 b AS (SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
              CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM b0 WHERE lo0 IS NOT NULL),
-bins AS (SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * (hi - lo) / 10 AS lower,
-                lo + i * (hi - lo) / 10 AS upper FROM b, range(1, 11) t(i))
+bw AS (SELECT lo, (hi - lo) / 10 AS w FROM b),
+bins AS (SELECT CAST(i AS INTEGER) AS bin, lo + (i - 1) * w AS lower,
+                lo + i * w AS upper FROM bw, range(1, 11) t(i))
 SELECT bin, lower, upper,
        (SELECT count(*) FROM v WHERE x >= lower AND (x < upper OR (bin = 10 AND x <= upper))) AS n
 FROM bins
