@@ -206,3 +206,10 @@ def test_consolidate_extracts_stacks_folders(spark, sf001, tmp_path):
     back = spark.read.schema(COMMENT_SCHEMA).json(out)
     want = comments.where("year IN (2019, 2020) OR year IS NULL")
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+@pytest.mark.parametrize("which", DATASETS)
+def test_line_checks_match_sql(spark, request, which, tmp_path):
+    folder = request.getfixturevalue(which)
+    assert_same(ingest.quarantine_bad_lines(spark, folder, out=str(tmp_path / "q")), ingest.QUARANTINE_BAD_LINES_SQL, folder)
+    assert_same(ingest.year_from_folder(spark, folder), ingest.YEAR_FROM_FOLDER_SQL, folder)
