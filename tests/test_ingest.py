@@ -213,3 +213,4 @@ def test_line_checks_match_sql(spark, request, which, tmp_path):
     folder = request.getfixturevalue(which)
     assert_same(ingest.quarantine_bad_lines(spark, folder, out=str(tmp_path / "q")), ingest.QUARANTINE_BAD_LINES_SQL, folder)
     assert_same(ingest.year_from_folder(spark, folder), ingest.YEAR_FROM_FOLDER_SQL, folder)
+    assert_same(ingest.parse_dump_records(spark, folder), ingest.PARSE_DUMP_RECORDS_SQL, folder)
