@@ -184,7 +184,8 @@ def quarterly_controversy_stream(
             (F.coalesce("c_sum", zero) - F.coalesce("o_sum", zero)).alias("c_sum"),
             (F.col("c_cnt") - F.coalesce("o_cnt", zero)).alias("c_cnt"),
         )
-        increments = threads.cell_sums(delta.join(posts.join(changed, "post_id", "left_semi"), "post_id"))
+        increments = threads.cell_sums(delta.join(posts.join(changed, "post_id", "left_semi"), "post_id")).persist()
+        fresh = increments
         previous = read_snapshot(spark, sums_table, key=threads.GROUP_KEYS, order="_batch", before=batch_id)
         if previous is not None:
             touched = broadcast_if_small(increments.select(*threads.GROUP_KEYS))
@@ -197,6 +198,7 @@ def quarterly_controversy_stream(
             order="_batch", batch_id=batch_id, return_rows=False,
         )
         upsert_latest(spark, batch, cells_table, key=cell_keys, order="c_rows", batch_id=batch_id, return_rows=False)
+        fresh.unpersist()
         batch.unpersist()
 
     return _start(cells.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
