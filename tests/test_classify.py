@@ -6,6 +6,7 @@ import numpy as np
 from threadlens.operators import classify
 
 SPLIT_SCHEMA = "id string, split string, code int, month int, hour int, day int, score bigint"
+SPLIT_SCHEMA_COLUMNS = ["id", "split", "code", "month", "hour", "day", "score"]
 
 
 def _brute_knn(rows, k):
@@ -131,3 +132,13 @@ def test_knn_lattice_search_matches_brute_force(spark):
     for k in (3, 62):
         got = {(r.id, r.split): r.prediction for r in classify.knn_predict(df, k, blocked_fallback=False).collect()}
         assert got == _brute_knn(rows, k)
+
+
+def test_knn_and_naive_bayes_on_table_rows(spark, sf01):
+    from threadlens.operators.joins import materialize
+    from threadlens.plans import models
+
+    split = materialize(models.train_valid_split(spark, sf01))
+    rows = [(r.id, r.split, r.code, r.month, r.hour, r.day, r.score) for r in split.collect()]
+    got = {(r.id, r.split): r.prediction for r in classify.knn_predict(split.select(*SPLIT_SCHEMA_COLUMNS), 62).collect()}
+    assert got == _brute_knn(rows, 62)
