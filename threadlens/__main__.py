@@ -21,7 +21,7 @@ def find_job(name: str):
     for module in PLAN_MODULES:
         plans = importlib.import_module(f"threadlens.plans.{module}")
         job = getattr(plans, name, None)
-        if callable(job) and not name.startswith("_"):
+        if callable(job) and not name.startswith("_") and getattr(job, "__module__", None) == plans.__name__:
             return job
     raise SystemExit(f"no job named {name!r}")
 
