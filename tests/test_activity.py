@@ -25,6 +25,11 @@ def test_activity_queries_match_sql(spark, sf01):
     )
 
 
+def test_author_first_seen_matches_sql(spark, sf01, odd):
+    for folder in (sf01, odd):
+        assert_same(jobs.author_first_seen(spark, folder), jobs.AUTHOR_FIRST_SEEN_SQL, folder)
+
+
 def test_odd_rows(spark, odd):
     assert_same(jobs.top_commenters(spark, odd), jobs.TOP_COMMENTERS_SQL, odd)
     assert_same(jobs.yearly_author_counts(spark, odd), jobs.YEARLY_AUTHOR_COUNTS_SQL, odd)

@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadlens.config import job_dir
+from threadlens.functions.time import epoch_seconds
 from threadlens.operators import activity
+from threadlens.schemas import DELETED_AUTHOR
 from threadlens.sources.files import read_csv, write_csv
 from threadlens.sources.tables import read_table, study_filter
 
@@ -82,6 +85,35 @@ def top_commenters_by_community(
     return activity.top_commenters_by_community(comments, yearly_threshold, k)
 
 
+def author_first_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """When and where each author first appears: the earliest filing month, the community
+    of the earliest comment by creation time, and the author's comment count.
+
+    ``[deleted]`` and null authors are left out.  The earliest comment is the
+    one with the smallest creation epoch, ties going to the community first
+    in code-point order; comments without a valid creation time or community
+    are not candidates.  One grouping by author, merged map-side, so a very
+    busy account is reduced inside each task.
+    """
+    comments = read_table(spark, folder, "comments").where(
+        F.col("author").isNotNull() & (F.col("author") != F.lit(DELETED_AUTHOR))
+    )
+    e = epoch_seconds("created_utc")
+    filed = F.when(F.col("year").isNotNull() & F.col("month").isNotNull(), F.col("year") * 100 + F.col("month"))
+    first_comment = F.when(e.isNotNull() & F.col("subreddit").isNotNull(), F.struct(e.alias("e"), F.col("subreddit")))
+    grouped = comments.groupBy("author").agg(
+        F.min(filed).alias("_filed"),
+        F.min(first_comment).alias("_first"),
+        F.count(F.lit(1)).alias("comments"),
+    )
+    return grouped.select(
+        "author",
+        (F.col("_filed") / 100).cast("int").alias("first_year"),
+        (F.col("_filed") % 100).cast("int").alias("first_month"),
+        F.col("_first").getField("subreddit").alias("first_subreddit"),
+        "comments",
+    )
+
 # DuckDB statements stating what the jobs above return, over views named after the tables.
 YEARLY_AUTHOR_COUNTS_SQL = """
 SELECT year, author, count(*) AS n
@@ -133,3 +165,17 @@ ranked AS (
          author, total_comments FROM totals)
 SELECT * FROM ranked WHERE rank <= 10
 """
+
+AUTHOR_FIRST_SEEN_SQL = """
+WITH c AS (
+  SELECT author, year, month, subreddit,
+         CASE WHEN regexp_full_match(created_utc, '-?[0-9]+') THEN TRY_CAST(created_utc AS BIGINT) END AS e
+  FROM comments WHERE author IS NOT NULL AND author <> '[deleted]')
+SELECT author,
+       CAST(min(year * 100 + month) // 100 AS INTEGER) AS first_year,
+       CAST(min(year * 100 + month) % 100 AS INTEGER) AS first_month,
+       first(subreddit ORDER BY e, subreddit COLLATE "C") FILTER (WHERE e IS NOT NULL AND subreddit IS NOT NULL)
+         AS first_subreddit,
+       count(*) AS comments
+FROM c GROUP BY author
+"""
