@@ -7,7 +7,7 @@ from threadlens.plans import activity, analysis, ingest, models, reports, snapsh
 
 JOBS = [
     activity.yearly_author_counts, activity.top_commenters, activity.author_month_activity,
-    activity.top_author_comments, activity.top_commenters_by_community,
+    activity.top_author_comments, activity.top_commenters_by_community, activity.author_first_seen,
     reports.comment_post_join, reports.quarterly_controversy, reports.monthly_mean_score,
     reports.yearly_score_quartiles, reports.approx_yearly_quartiles, reports.score_histogram,
     reports.created_time_parts, reports.self_post_score, reports.standout_authors,
