@@ -19,6 +19,7 @@ CASES = [
     ("score_timeline_monthly", jobs.score_timeline_monthly, jobs.SCORE_TIMELINE_MONTHLY_SQL),
     ("monthly_controversy_rate", jobs.monthly_controversy_rate, jobs.MONTHLY_CONTROVERSY_RATE_SQL),
     ("comment_delay_buckets", jobs.comment_delay_buckets, jobs.COMMENT_DELAY_BUCKETS_SQL),
+    ("thread_reply_depth", jobs.thread_reply_depth, jobs.THREAD_REPLY_DEPTH_SQL),
 ]
 
 
@@ -36,3 +37,16 @@ def test_salted_pair_join_matches_plain_join(spark, sf01):
     comments, posts = read_table(spark, sf01, "comments"), read_table(spark, sf01, "submissions")
     salted = threads.comment_post_pairs(comments, posts, hot_rows=5)
     assert_same(salted, jobs.COMMENT_POST_JOIN_SQL, sf01)
+
+
+def test_reply_depths_on_made_up_threads(spark):
+    from threadlens.operators import threads
+
+    # Made-up comments: a chain of three, a reply to a missing comment, a two-comment loop, a later crawl.
+    rows = [
+        ("a", 1, "t3_p", "x"), ("b", 1, "t1_a", "x"), ("c", 1, "t1_b", "x"), ("c", 2, "t1_b", "y"),
+        ("d", 1, "t1_gone", "x"), ("e", 1, "t1_f", "x"), ("f", 1, "t1_e", "x"),
+    ]
+    df = spark.createDataFrame(rows, "id string, retrieved_on long, parent_id string, subreddit string")
+    got = {r.id: (r.subreddit, r.depth) for r in threads.reply_depths(df).collect()}
+    assert got == {"a": ("x", 1), "b": ("x", 2), "c": ("y", 3), "d": ("x", None), "e": ("x", None), "f": ("x", None)}

@@ -243,6 +243,16 @@ def comment_delay_buckets(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.groupBy("subreddit", bucket.alias("delay")).agg(F.count(F.lit(1)).alias("n"))
 
 
+def thread_reply_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Comments per community and depth in their thread (1 = a direct reply to the post).
+
+    Each comment counts once, from its latest crawl; comments whose parent
+    chain does not reach a post have a null depth.
+    """
+    depths = threads.reply_depths(read_table(spark, folder, "comments"))
+    return depths.groupBy("subreddit", "depth").agg(F.count(F.lit(1)).alias("comments"))
+
+
 # DuckDB statements stating what the jobs above return, over views named after the tables.
 _EPOCH = "CASE WHEN regexp_full_match(created_utc, '-?[0-9]+') THEN TRY_CAST(created_utc AS BIGINT) END"
 _STUDY = "subreddit IN (SELECT subreddit FROM communities WHERE in_study)"
@@ -380,3 +390,15 @@ SELECT subreddit, CASE WHEN h < 0 THEN 'under_0h' WHEN h < 1 THEN '0_1h' WHEN h
        count(*) AS n
 FROM d GROUP BY ALL
 """
+
+THREAD_REPLY_DEPTH_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT id, parent_id, subreddit FROM comments
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) = 1),
+d(id, depth) AS (
+  SELECT id, 1 FROM nodes WHERE starts_with(parent_id, 't3_')
+  UNION ALL
+  SELECT n.id, d.depth + 1 FROM nodes n JOIN d ON starts_with(n.parent_id, 't1_') AND substr(n.parent_id, 4) = d.id)
+SELECT subreddit, CAST(depth AS INTEGER) AS depth, count(*) AS comments
+FROM nodes LEFT JOIN d USING (id) GROUP BY ALL
+"""
