@@ -28,6 +28,7 @@ def test_activity_queries_match_sql(spark, sf01):
 def test_author_first_seen_matches_sql(spark, sf01, odd):
     for folder in (sf01, odd):
         assert_same(jobs.author_first_seen(spark, folder), jobs.AUTHOR_FIRST_SEEN_SQL, folder)
+        assert_same(jobs.community_newcomer_share(spark, folder), jobs.COMMUNITY_NEWCOMER_SHARE_SQL, folder)
 
 
 def test_odd_rows(spark, odd):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from threadlens.config import job_dir
 from threadlens.functions.time import epoch_seconds
 from threadlens.operators import activity
+from threadlens.operators.joins import salted_join
 from threadlens.schemas import DELETED_AUTHOR
 from threadlens.sources.files import read_csv, write_csv
 from threadlens.sources.tables import read_table, study_filter
@@ -114,6 +115,29 @@ def author_first_seen(spark: SparkSession, folder: str) -> DataFrame:
         "comments",
     )
 
+def community_newcomer_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per study community and filing month: comments, and the share written by authors
+    in their first filing month anywhere on the site.
+
+    Authors come from ``author_first_seen``; the per-author table is joined to
+    the comments with the salted join, so a very busy account's comments are
+    spread over several tasks.
+    """
+    first = author_first_seen(spark, folder).select(
+        "author", (F.col("first_year") * 100 + F.col("first_month")).alias("_first")
+    )
+    comments = study_filter(read_table(spark, folder, "comments"), read_table(spark, folder, "communities")).where(
+        F.col("author").isNotNull() & (F.col("author") != F.lit(DELETED_AUTHOR))
+        & F.col("year").isNotNull() & F.col("month").isNotNull()
+    ).select("id", "retrieved_on", "author", "subreddit", "year", "month")
+    joined = salted_join(comments, first, ["author"], ["id", "retrieved_on"])
+    newcomer = (F.col("year") * 100 + F.col("month")) == F.col("_first")
+    counts = joined.groupBy("subreddit", "year", "month").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count(F.when(newcomer, 1)).alias("newcomer_comments"),
+    )
+    return counts.withColumn("newcomer_share", F.col("newcomer_comments") / F.col("comments"))
+
 # DuckDB statements stating what the jobs above return, over views named after the tables.
 YEARLY_AUTHOR_COUNTS_SQL = """
 SELECT year, author, count(*) AS n
@@ -179,3 +203,15 @@ SELECT author,
        count(*) AS comments
 FROM c GROUP BY author
 """
+
+COMMUNITY_NEWCOMER_SHARE_SQL = f"""
+WITH f AS ({AUTHOR_FIRST_SEEN_SQL}),
+c AS (SELECT author, subreddit, year, month FROM comments
+      WHERE subreddit IN (SELECT subreddit FROM communities WHERE in_study)
+        AND author IS NOT NULL AND author <> '[deleted]' AND year IS NOT NULL AND month IS NOT NULL)
+SELECT subreddit, year, month, count(*) AS comments,
+       count(*) FILTER (WHERE year * 100 + month = first_year * 100 + first_month) AS newcomer_comments,
+       (count(*) FILTER (WHERE year * 100 + month = first_year * 100 + first_month))::DOUBLE / count(*)
+         AS newcomer_share
+FROM c JOIN f USING (author) GROUP BY ALL
+"""
