@@ -75,9 +75,16 @@ class WordCodes(dict):
 
 
 def sample_per_class(rows: DataFrame, label: str, key: str, per_class: int) -> DataFrame:
-    """At most ``per_class`` rows of each label: those whose key hashes lowest."""
-    order = Window.partitionBy(label).orderBy(F.xxhash64(F.col(key).cast("string")), key)
-    return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_class).drop("_rank")
+    """At most ``per_class`` rows of each label: those whose key hashes lowest.
+
+    A first choice within parts of each label leaves few rows for the second,
+    however many a label has.
+    """
+    place = F.xxhash64(F.col(key).cast("string"))
+    for within in ([label, F.pmod(place, F.lit(256))], [label]):
+        ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*within).orderBy(place, key)))
+        rows = ranked.where(F.col("_rank") <= per_class).drop("_rank")
+    return rows
 
 
 def key_remainder(key: str, modulus: int) -> Column:

@@ -9,11 +9,11 @@ from threadlens.llm.common import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """The component of every node that has a link.
+    """The component of every node that reaches a smaller one.
 
     ``links`` has the columns ``a`` and ``b``; direction, repeats and links of
     a node to itself do not matter.  Returns ``node`` and ``component``, the
-    smallest node that it reaches.
+    smallest node that it reaches; that node itself has no row.
 
     Each round joins every node's larger neighbours, then its smaller ones, to
     the smallest node next to it, until only stars are left.  The number of

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from threadlens.llm.common import key_remainder, sample_per_class, text_function
 
 BINS = 1 << 14
-SAMPLE_PER_GRADE = 1500
+SAMPLE_PER_GRADE = 1000
 
 
 def text_features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -104,7 +104,7 @@ def rate_quality(
     features.  Without ratings the grade is null and nothing is selected.
     """
     apart = F.coalesce(key_remainder("doc_id", folds) == held_out, F.lit(False))
-    model = documents.sparkSession.sparkContext.broadcast(fit_quality_model(documents, ratings.where(~apart), SAMPLE_PER_GRADE))
+    model = documents.sparkSession.sparkContext.broadcast(fit_quality_model(documents, ratings.where(~apart)))
 
     def predict(texts: list[bytes]) -> dict[str, list]:
         grades = np.array(model.value.grades)
