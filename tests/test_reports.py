@@ -20,6 +20,8 @@ CASES = [
     ("monthly_controversy_rate", jobs.monthly_controversy_rate, jobs.MONTHLY_CONTROVERSY_RATE_SQL),
     ("comment_delay_buckets", jobs.comment_delay_buckets, jobs.COMMENT_DELAY_BUCKETS_SQL),
     ("thread_reply_depth", jobs.thread_reply_depth, jobs.THREAD_REPLY_DEPTH_SQL),
+    ("troublemakers", jobs.troublemakers, jobs.TROUBLEMAKERS_SQL),
+    ("discussion_coverage", jobs.discussion_coverage, jobs.DISCUSSION_COVERAGE_SQL),
 ]
 
 

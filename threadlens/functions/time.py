@@ -10,9 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
-# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC, the timestamp range.
-_MIN_EPOCH = -62135596800
-_MAX_EPOCH = 253402300799
+# Epoch seconds that a timestamp of 64-bit microseconds can hold, either side of 1970.
+_MAX_EPOCH = 9_223_372_036_854
 
 
 def _col(c: str | Column) -> Column:
@@ -29,13 +28,13 @@ def epoch_seconds(text: str | Column = "created_utc") -> Column:
 
 
 def utc_timestamp(epoch: str | Column) -> Column:
-    """UTC wall-clock time ``epoch`` seconds after 1970-01-01 00:00:00, as TIMESTAMP_NTZ."""
+    """UTC wall-clock time ``epoch`` seconds after 1970-01-01 00:00:00, as TIMESTAMP_NTZ.
+
+    Epochs written in milliseconds by mistake give a year far in the future, not null.
+    """
     e = _col(epoch)
-    in_range = e.between(F.lit(_MIN_EPOCH), F.lit(_MAX_EPOCH))
-    return F.when(
-        in_range,
-        F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'") + F.make_dt_interval(secs=e.cast("decimal(18,6)")),
-    )
+    start = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return F.when(F.abs(e) <= _MAX_EPOCH, F.timestamp_add("SECOND", e, start))
 
 
 def utc_hour(epoch: str | Column) -> Column:

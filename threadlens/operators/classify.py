@@ -18,8 +18,9 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import NaiveBayes, RandomForestClassifier
+from pyspark.ml.classification import NaiveBayes, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -213,6 +214,8 @@ def knn_predict(
     ``blocked_fallback`` off keeps every query in the lattice search.
     """
     feats = list(features)
+    if split_rows.where(F.col("split") == "train").isEmpty():
+        return _unpredicted(split_rows)
     ranges = train_ranges(split_rows, feats)
     weights = integer_distance_weights(ranges, feats)
     train = split_rows.where(F.col("split") == "train").select("id", "score", *feats)
@@ -294,6 +297,8 @@ def naive_bayes_predict(split_rows: DataFrame, features: Sequence[str] = MODEL_F
     Returns ``id, split, score, prediction``.
     """
     feats = list(features)
+    if split_rows.where(F.col("split") == "train").isEmpty():
+        return _unpredicted(split_rows)
     model, labels = gaussian_nb_fit(split_rows.where(F.col("split") == "train"), feats)
     to_score = F.create_map(*[x for i, sc in enumerate(labels) for x in (F.lit(float(i)), F.lit(sc))])
     vectors = VectorAssembler(inputCols=feats, outputCol="features").transform(split_rows.select(*feats).distinct())
@@ -311,19 +316,27 @@ def random_forest_predict(
     max_depth: int = 30,
     min_rows_per_leaf: int = 26,
     seed: int = 42,
+    max_bins: int | None = None,
+    majority: bool = False,
 ) -> DataFrame:
     """Predict each row's score class with an MLlib random forest fitted on the 'train' rows.
 
-    Gini impurity, bootstrap samples, square-root feature subsets per split.
+    With ``majority`` each tree has one vote and the class with the most votes wins;
+    otherwise the class with the largest mean share in the leaves reached.  Gini impurity, bootstrap
+    samples, square-root feature subsets per split.  ``max_bins`` defaults to the
+    largest number of distinct values of a feature, so that every value can part
+    two branches.  Without training rows predictions are null.
     Each distinct score is a class: scores are indexed in ascending order and
     mapped back.  The community code enters as a plain number.
     """
     feats = list(features)
     train = split_rows.where(F.col("split") == "train")
+    if train.isEmpty():
+        return _unpredicted(split_rows)
     _, label_map, back_map, label_meta = _label_index(train)
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
     labelled = train.withColumn("label", label_map[F.col("score")].alias("label", metadata=label_meta))
-    train_vec = assembler.transform(labelled)
+    distinct_values = train.agg(*[F.count_distinct(f) for f in feats]).first()
     forest = RandomForestClassifier(
         numTrees=num_trees,
         maxDepth=max_depth,
@@ -332,11 +345,35 @@ def random_forest_predict(
         impurity="gini",
         bootstrap=True,
         seed=seed,
-        maxBins=64,
+        maxBins=max_bins or max(2, *distinct_values),
     )
-    model = forest.fit(train_vec)
-    scored = model.transform(assembler.transform(split_rows))
-    return scored.select("id", "split", "score", back_map[F.col("prediction")].cast("long").alias("prediction"))
+    model = forest.fit(assembler.transform(labelled))
+    vectors = model.transform(assembler.transform(split_rows.select(*feats).distinct()))
+    if majority:
+        best = _majority_vote(model, vectors, feats)
+    else:
+        best = vectors.select(*feats, F.col("prediction").alias("vote"))
+    best = best.select(*feats, back_map[F.col("vote")].cast("long").alias("prediction"))
+    return split_rows.join(broadcast_if_small(materialize(best)), feats, "left").select("id", "split", "score", "prediction")
+
+
+def _majority_vote(model: RandomForestClassificationModel, vectors: DataFrame, feats: list[str]) -> DataFrame:
+    """The class (``vote``) that most trees choose for each vector; ties go to the larger mean share, then the lower class."""
+    voted = materialize(vectors.select(*feats, "features", vector_to_array("probability").alias("shares")))
+    tree_votes = []
+    for i, tree in enumerate(model.trees):
+        tree_votes.append(f"tree_{i}")
+        tree.setPredictionCol(tree_votes[-1]).setRawPredictionCol("").setProbabilityCol("")
+        voted = tree.transform(voted)
+    cast = voted.select(*feats, "shares", F.explode(F.array(*tree_votes)).alias("vote"))
+    share = F.max(F.element_at("shares", F.col("vote").cast("int") + 1))
+    votes = cast.groupBy(*feats, "vote").agg(F.count("*").alias("n"), share.alias("share"))
+    return votes.groupBy(*feats).agg(F.max_by("vote", F.struct("n", "share", -F.col("vote"))).alias("vote"))
+
+
+def _unpredicted(split_rows: DataFrame) -> DataFrame:
+    """The rows with null predictions, for a split without training rows."""
+    return split_rows.select("id", "split", "score", F.lit(None).cast("long").alias("prediction"))
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

@@ -39,24 +39,13 @@ def extract_communities(
     write_json(select_communities(comments, allow, years), os.path.join(out, "comments"), "overwrite", "gzip")
 
 
-# Rows per new part when compacting; below this an extract becomes exactly one part.
-ROWS_PER_PART = 5_000_000
+def compact_records(records: DataFrame, target: str, mode: str = "append", n_files: int | None = None) -> None:
+    """Write ``records`` into ``target`` as new JSON-lines parts, in one append.
 
-
-def compact_records(
-    records: DataFrame, target: str, mode: str = "append", n_files: int | None = None,
-    rows_per_part: int = ROWS_PER_PART,
-) -> None:
-    """Write ``records`` into ``target`` as new JSON-lines parts.
-
-    Without ``n_files`` the part count is one per ``rows_per_part`` rows, so
-    an extract of ordinary size becomes one new part while a very large one
-    is still written by many tasks.  With ``mode='append'`` existing parts
-    stay unchanged and repeats are kept, so running it twice holds the source
-    twice; ``'overwrite'`` replaces them.
+    The parts are as many as the tasks that read the records, or ``n_files``.
+    With ``mode='append'`` existing parts stay unchanged and repeats are kept, so
+    running it twice holds the source twice; ``'overwrite'`` replaces them.
     """
-    if n_files is None:
-        n_files = max(1, -(-records.count() // rows_per_part))
     write_json(records, target, mode=mode, n_files=n_files)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,9 +13,6 @@ from threadlens.config import ensure_checkpoint_dir
 BROADCAST_ROWS_LIMIT = 200_000
 # Rows one task should handle for a single join key before that key is split.
 HOT_KEY_ROWS = 2_000_000
-# Hot keys are listed on the driver; refuse more than this many.
-HOT_KEYS_LIMIT = 100_000
-MAX_SALTS = 4096
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -56,17 +52,10 @@ def salted_join(
     """
     keys = list(on)
     counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > F.lit(hot_rows))
-    hot = counts.limit(HOT_KEYS_LIMIT + 1).collect()
-    if not hot:
+    hot = materialize(counts.select(*keys, F.ceil(F.col("_rows") / hot_rows).alias("_n")))
+    if hot.isEmpty():
         return big.join(small, keys)
-    if len(hot) > HOT_KEYS_LIMIT:
-        raise ValueError(f"more than {HOT_KEYS_LIMIT} keys exceed {hot_rows} rows; raise hot_rows")
-    salts = [(tuple(r[k] for k in keys), min(MAX_SALTS, math.ceil(r["_rows"] / hot_rows))) for r in hot]
-    spark = big.sparkSession
-    salt_table = spark.createDataFrame(
-        [(*k, n) for k, n in salts], ", ".join([f"{k} {big.schema[k].dataType.simpleString()}" for k in keys] + ["_n int"])
-    )
-    salt_table = F.broadcast(salt_table)
+    salt_table = broadcast_if_small(hot)
     big_s = big.join(salt_table, keys, "left").withColumn(
         "_salt",
         F.when(F.col("_n").isNull(), F.lit(0)).otherwise(

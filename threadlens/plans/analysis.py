@@ -4,15 +4,18 @@ seasonality regression and rank tests, and record checks."""
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.config import job_dir
 from threadlens.functions.time import year_quarter_key
 from threadlens.operators import quality, stats, summaries
+from threadlens.operators.joins import materialize
 from threadlens.plans import activity as activity_jobs
 from threadlens.plans import reports
+from threadlens.sources.files import write_json
 from threadlens.sources.tables import read_table
 
 TREND_CUTOFF = 250.0
@@ -32,7 +35,10 @@ def _trend_points(summary: DataFrame, cutoff: float) -> DataFrame:
 
 
 def _trend(summary: DataFrame, cutoff: float) -> DataFrame:
-    return stats.linear_trend(_trend_points(summary, cutoff), "x", "y", by=["controversial"])
+    """The trend of each controversy class; a class without kept points has ``n`` 0 and no fit."""
+    fits = stats.linear_trend(_trend_points(summary, cutoff), "x", "y", by=["controversial"])
+    classes = summary.select("controversial").distinct()
+    return classes.join(fits, "controversial", "left").withColumn("n", F.coalesce("n", F.lit(0)))
 
 
 def controversy_trend(spark: SparkSession, folder: str, cutoff: float = TREND_CUTOFF) -> DataFrame:
@@ -129,21 +135,62 @@ SELECT DISTINCT id, retrieved_on, reason FROM r
 """
 
 
-def author_seasonality(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The top commenters' seasonality report: activity table, monthly totals,
-    regression coefficients and fit, and its rank test of months against counts."""
-    activity = activity_jobs.author_month_activity(spark, folder)
-    coefficients, fit = stats.categorical_ols(activity, "n", ["month", "author"])
-    totals = activity_jobs.month_activity_totals(spark, folder)
-    rank_test = stats.mann_whitney_u(stats.two_samples(totals.select("month"), totals.select("n")))
-    return {"activity": activity, "totals": totals, "coefficients": coefficients, "fit": fit, "rank_test": rank_test}
+def _figures(part: str, table: DataFrame, keys: dict[str, Column], measures: list[str]) -> DataFrame:
+    """One row per figure of ``table``: its part, keys, the source column's name and its value."""
+    pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+    rows = table.select(*[column.alias(name) for name, column in keys.items()], F.explode(pairs).alias("figure"))
+    return rows.select(F.lit(part).alias("part"), *keys, "figure.measure", "figure.value")
+
 
+def author_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """The top commenters' seasonality report in one run, one row per figure.
 
-def community_score_report(spark: SparkSession, folder: str, alpha: float = 0.05) -> dict[str, DataFrame]:
-    """The community score report: pairwise Tukey HSD, monthly mean scores and yearly quartiles."""
-    return {
-        "tukey_hsd": community_tukey_hsd(spark, folder, alpha),
-        "monthly_mean_score": reports.monthly_mean_score(spark, folder),
-        "yearly_score_quartiles": reports.yearly_score_quartiles(spark, folder),
-        "score_timeline_monthly": reports.score_timeline_monthly(spark, folder),
+    The top list is ranked once, written as its headerless CSV and read back; the
+    activity table, its monthly totals, the regression on month and author and the
+    rank test all derive from it.
+    """
+    activity = materialize(activity_jobs.author_month_activity(spark, folder))
+    coefficients, fit = stats.categorical_ols(activity, "n", ["month", "author"])
+    totals = activity.groupBy("month").agg(F.sum("n").alias("n"))
+    rank_test = stats.mann_whitney_u(stats.two_samples(totals.select("month"), totals.select("n")))
+    no_month, no_author = F.lit(None).cast("int"), F.lit(None).cast("string")
+    level = F.regexp_replace("term", "^(month|author)=", "")
+    term = {
+        "month": F.when(F.col("term").startswith("month="), level.try_cast("int")),
+        "author": F.when(F.col("term").startswith("author="), level),
     }
+    alone = {"month": no_month, "author": no_author}
+    parts = [
+        _figures("activity", activity, {"month": F.col("month").cast("int"), "author": F.col("author")}, ["n"]),
+        _figures("total", totals, {"month": F.col("month").cast("int"), "author": no_author}, ["n"]),
+        _figures("coefficient", coefficients, term, ["coef", "std_err", "t", "p_value", "ci_low", "ci_high"]),
+        _figures("fit", fit, alone, fit.columns),
+        _figures("rank_test", rank_test, alone, ["n1", "n2", "u1", "z", "p_value"]),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def community_score_report(spark: SparkSession, folder: str, alpha: float = 0.05, out: str | None = None) -> DataFrame:
+    """The community score report in one run, one row per figure.
+
+    Holds the pairwise significance tests, monthly mean scores and yearly score
+    distributions of the study communities.  The points of the score-over-time
+    chart, with all communities and without the outlier, and the yearly
+    distributions as CSV are written beside it.
+    """
+    out = out or job_dir(spark, "community_score_report")
+    write_json(reports.score_timeline(spark, folder, exclude=None), os.path.join(out, "timeline_all"))
+    write_json(reports.score_timeline(spark, folder), os.path.join(out, "timeline"))
+    yearly = reports.yearly_score_quartiles(spark, folder, out=os.path.join(out, "yearly"))
+    none = F.lit(None).cast("string")
+    keys = {"subreddit": F.col("subreddit"), "versus": none, "period": none}
+    tukey = community_tukey_hsd(spark, folder, alpha)
+    monthly = reports.monthly_mean_score(spark, folder)
+    parts = [
+        _figures("tukey", tukey, keys | {"subreddit": F.col("group1"), "versus": F.col("group2")},
+                 ["meandiff", "p_adj", "lower", "upper", "reject"]),
+        _figures("monthly", monthly, keys | {"period": F.col("year_month")}, ["mean_score"]),
+        _figures("yearly", yearly, keys | {"subreddit": F.col("Subreddit"), "period": F.col("Year").cast("string")},
+                 ["Min", "Q1", "Median", "Q3", "Max"]),
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -41,21 +41,19 @@ def features_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def append_training_year(spark: SparkSession, submissions: DataFrame, year: int, out: str) -> None:
     """Write one filing year of post features into ``out/year=<year>/`` as CSV with a header.
 
-    Dynamic partition overwrite replaces only that year's folder, so a rerun
-    or a restart after a stop replaces the year instead of adding to it,
+    Only that year's folder is overwritten, so a rerun or a restart after a stop
+    replaces the year instead of adding to it, even when it has no rows left,
     while other years stay untouched.
     """
-    rows = features.training_features(submissions.where(F.col("year") == year)).withColumn("year", F.lit(year))
+    rows = features.training_features(submissions.where(F.col("year") == year))
     (
         rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
         .option("header", "true")
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .partitionBy("year")
-        .csv(out)
+        .csv(os.path.join(out, f"year={year}"))
     )
 
 
@@ -126,7 +124,7 @@ def naive_bayes_scores(spark: SparkSession, folder: str, seed: int = 42) -> Data
 
 def random_forest_scores(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
     """Score class of each post from a random forest on the unscaled features."""
-    return classify.random_forest_predict(_stored_split(spark, folder, seed), seed=seed)
+    return classify.random_forest_predict(_stored_split(spark, folder, seed), seed=seed, majority=True)
 
 
 def compare_classifiers(
@@ -155,7 +153,7 @@ def compare_classifiers(
     for name, predict in (
         ("knn", lambda r: classify.knn_predict(r, k)),
         ("naive_bayes", classify.naive_bayes_predict),
-        ("random_forest", lambda r: classify.random_forest_predict(r, seed=seed)),
+        ("random_forest", lambda r: classify.random_forest_predict(r, seed=seed, majority=True)),
     ):
         acc = classify.accuracy(predict(split_rows))
         results.append(

@@ -13,7 +13,7 @@ from threadlens.functions.time import epoch_seconds, iso_weekday, utc_hour, utc_
 from threadlens.operators import posts as post_ops
 from threadlens.operators.joins import broadcast_if_small, materialize, salted_join
 from threadlens.operators import summaries, threads
-from threadlens.sources.files import write_csv, write_json
+from threadlens.sources.files import read_json, write_csv, write_json
 from threadlens.sources.tables import read_table, study_filter
 
 OUTLIER_COMMUNITY = "quietclocks"
@@ -223,9 +223,13 @@ def comment_delay_buckets(spark: SparkSession, folder: str) -> DataFrame:
     The post's creation time comes from its latest crawl (one row per post),
     so a post crawled often still pairs once with each comment; comments of
     very large threads are spread over several tasks by the salted join.
-    Negative delays (comment clocks ahead of the post) form their own class.
+    Each comment counts once, from its latest crawl.  Negative delays (comment
+    clocks ahead of the post) form their own class.
     """
-    comments = study_filter(read_table(spark, folder, "comments"), read_table(spark, folder, "communities"))
+    crawls = read_table(spark, folder, "comments").groupBy("id").agg(
+        F.max_by(F.struct("subreddit", "link_id", "created_utc", "retrieved_on"), "retrieved_on").alias("latest")
+    )
+    comments = study_filter(crawls.select("id", "latest.*"), read_table(spark, folder, "communities"))
     c = comments.select(
         "subreddit", threads.post_id_of("link_id").alias("post_id"),
         epoch_seconds("created_utc").alias("c_e"), F.col("id").alias("comment_id"), "retrieved_on",
@@ -253,6 +257,61 @@ def thread_reply_depth(spark: SparkSession, folder: str) -> DataFrame:
     return depths.groupBy("subreddit", "depth").agg(F.count(F.lit(1)).alias("comments"))
 
 
+def troublemakers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Authors of controversial comments in the study communities, also written as JSON lines.
+
+    Each comment counts once, from its latest crawl; the share is over all the
+    author's comments there.  Comments without a known author are left out.
+    """
+    latest = read_table(spark, folder, "comments").groupBy("id").agg(
+        F.max_by(F.struct("subreddit", "author", "controversiality"), "retrieved_on").alias("latest")
+    )
+    kept = study_filter(latest.select("latest.*"), read_table(spark, folder, "communities"))
+    kept = kept.where("author is not null and author <> '[deleted]'")
+    counts = kept.groupBy("author").agg(
+        F.count_if(F.col("controversiality") == 1).alias("controversial_comments"), F.count("*").alias("comments")
+    ).where("controversial_comments > 0")
+    rows = counts.withColumn("controversial_share", F.col("controversial_comments") / F.col("comments"))
+    out = out or os.path.join(job_dir(spark, "troublemakers"), "authors")
+    write_json(rows, out)
+    return read_json(spark, out, schema=rows.schema)
+
+
+def discussion_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete posts and comments are per community and filing year.
+
+    Posts and comments count once per id, from their latest crawl.  Comments are
+    counted per post before they meet the posts, so a large thread is one row.
+    ``held_comments`` belong to the posts of the row, ``orphan_comments`` to no
+    known post.
+    """
+    names = read_table(spark, folder, "communities").select("subreddit_id", "subreddit")
+    posts = read_table(spark, folder, "submissions").groupBy(F.col("id").alias("post_id")).agg(
+        F.max_by(F.struct("subreddit_id", "year", "num_comments"), "retrieved_on").alias("post")
+    )
+    comments = read_table(spark, folder, "comments").groupBy("id").agg(
+        F.max_by(F.struct("subreddit_id", "year", "link_id"), "retrieved_on").alias("latest")
+    ).select("latest.*")
+    threads_ = comments.groupBy(threads.post_id_of("link_id").alias("post_id"), "subreddit_id", "year").agg(
+        F.count("*").alias("comments")
+    )
+    held = threads_.groupBy("post_id").agg(F.sum("comments").alias("held_comments"))
+    zero = F.lit(0).cast("long")
+    by_post = posts.join(held, "post_id", "left").select(
+        "post.subreddit_id", "post.year", F.lit(1).alias("posts"), F.col("post.num_comments").alias("stated_comments"),
+        "held_comments", zero.alias("comments"), zero.alias("orphan_comments"),
+    )
+    by_thread = threads_.join(posts.select("post_id", F.lit(True).alias("known")), "post_id", "left").select(
+        "subreddit_id", "year", zero.alias("posts"), zero.alias("stated_comments"), zero.alias("held_comments"), "comments",
+        F.when(F.col("known").isNull(), F.col("comments")).alias("orphan_comments"),
+    )
+    counted = ["posts", "stated_comments", "held_comments", "comments", "orphan_comments"]
+    totals = by_post.unionByName(by_thread).where("year is not null").groupBy("subreddit_id", "year").agg(
+        *[F.coalesce(F.sum(name), zero).alias(name) for name in counted]
+    )
+    return totals.join(names, "subreddit_id", "left").select("subreddit_id", "year", "subreddit", *counted)
+
+
 # DuckDB statements stating what the jobs above return, over views named after the tables.
 _EPOCH = "CASE WHEN regexp_full_match(created_utc, '-?[0-9]+') THEN TRY_CAST(created_utc AS BIGINT) END"
 _STUDY = "subreddit IN (SELECT subreddit FROM communities WHERE in_study)"
@@ -379,7 +438,8 @@ FROM comments WHERE {_STUDY} AND year IS NOT NULL AND month IS NOT NULL GROUP BY
 """
 
 COMMENT_DELAY_BUCKETS_SQL = f"""
-WITH c AS (SELECT subreddit, substr(link_id, 4) AS post_id, {_EPOCH} AS c_e FROM comments
+WITH latest AS (SELECT * FROM comments QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) = 1),
+c AS (SELECT subreddit, substr(link_id, 4) AS post_id, {_EPOCH} AS c_e FROM latest
            WHERE {_STUDY} AND starts_with(link_id, 't3_')),
 p AS (SELECT id AS post_id, e AS p_e FROM (SELECT id, retrieved_on, {_EPOCH} AS e FROM submissions)
       QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) = 1),
@@ -402,3 +462,27 @@ d(id, depth) AS (
 SELECT subreddit, CAST(depth AS INTEGER) AS depth, count(*) AS comments
 FROM nodes LEFT JOIN d USING (id) GROUP BY ALL
 """
+
+TROUBLEMAKERS_SQL = f"""
+WITH latest AS (SELECT * FROM comments QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) = 1)
+SELECT author, count(*) FILTER (WHERE controversiality = 1) AS controversial_comments, count(*) AS comments,
+       (count(*) FILTER (WHERE controversiality = 1))::DOUBLE / count(*) AS controversial_share
+FROM latest WHERE {_STUDY} AND author IS NOT NULL AND author <> '[deleted]'
+GROUP BY author HAVING controversial_comments > 0
+"""
+
+DISCUSSION_COVERAGE_SQL = """
+WITH c AS (SELECT * FROM comments QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) = 1),
+p AS (SELECT * FROM submissions QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) = 1),
+a AS (SELECT subreddit_id, year, count(*) AS posts, coalesce(sum(num_comments), 0) AS stated_comments,
+             sum((SELECT count(*) FROM c WHERE c.link_id = 't3_' || p.id)) AS held_comments
+      FROM p WHERE year IS NOT NULL GROUP BY ALL),
+b AS (SELECT subreddit_id, year, count(*) AS comments,
+             count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM p WHERE 't3_' || p.id = c.link_id)) AS orphan_comments
+      FROM c WHERE year IS NOT NULL GROUP BY ALL)
+SELECT subreddit_id, year, m.subreddit, coalesce(posts, 0) AS posts,
+       CAST(coalesce(stated_comments, 0) AS BIGINT) AS stated_comments,
+       CAST(coalesce(held_comments, 0) AS BIGINT) AS held_comments,
+       coalesce(comments, 0) AS comments, coalesce(orphan_comments, 0) AS orphan_comments
+FROM a FULL JOIN b USING (subreddit_id, year) LEFT JOIN communities m USING (subreddit_id)
+"""
