@@ -72,8 +72,8 @@ def test_knn_dense_vector_and_fewer_rows_than_k(spark):
 def test_naive_bayes_known_answer(spark):
     rows = [("a", "train", 0, 1, 1, 1, 5), ("b", "train", 2, 1, 1, 1, 5), ("c", "train", 10, 1, 1, 1, 9), ("d", "train", 14, 1, 1, 1, 9)]
     df = spark.createDataFrame(rows, SPLIT_SCHEMA)
-    model, labels = classify.gaussian_nb_fit(df.where("split = 'train'"), ["code"])
-    assert labels == [5, 9]
+    model, classes = classify.gaussian_nb_fit(df.where("split = 'train'"), ["code"])
+    assert {r.label: r.score for r in classes.collect()} == {0: 5, 1: 9}
     assert math.isclose(model.sigma[0, 0], 1.00000003275, rel_tol=1e-12)
     assert math.isclose(model.sigma[1, 0], 4.00000003275, rel_tol=1e-12)
     got = {r.id: r.prediction for r in classify.naive_bayes_predict(df, ["code"]).collect()}
@@ -126,14 +126,22 @@ def test_random_forest_takes_many_classes(spark):
     assert {r.prediction for r in out.collect()} <= {r[6] for r in rows if r[1] == "train"}
 
 
-def test_knn_lattice_search_matches_brute_force(spark):
+def test_knn_search_grows_until_it_matches_brute_force(spark):
     rows = _random_rows(400, 21)
     df = spark.createDataFrame(rows, SPLIT_SCHEMA)
     for k in (3, 62):
-        got = {(r.id, r.split): r.prediction for r in classify.knn_predict(df, k, blocked_fallback=False).collect()}
+        got = {(r.id, r.split): r.prediction for r in classify.knn_predict(df, k).collect()}
         assert got == _brute_knn(rows, k)
 
 
+def test_knn_with_millions_of_communities(spark):
+    rows = [(f"c{i}", "train", code, 1 + i % 12, i % 24, 1 + i % 7, i) for i, code in enumerate(range(0, 3_160_000, 79_000))]
+    rows += [("near", "valid", 1_580_010, 9, 20, 7, 0), ("far", "valid", 3_159_999, 1, 0, 1, 0)]
+    df = spark.createDataFrame(rows, SPLIT_SCHEMA)
+    got = {(r.id, r.split): r.prediction for r in classify.knn_predict(df, 1).collect()}
+    assert got == _brute_knn(rows, 1)
+
+
 def test_knn_and_naive_bayes_on_table_rows(spark, sf01):
     from threadlens.operators.joins import materialize
     from threadlens.plans import models

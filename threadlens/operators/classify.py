@@ -1,67 +1,28 @@
 """Score classifiers: exact k-nearest neighbours, Gaussian naive Bayes and a random forest.
 
 Features are four small integers (community code, month, hour, weekday), so
-rows collapse to a bounded set of distinct feature vectors.  k-NN and naive
-Bayes score each distinct vector once and join the predictions back to the
-rows.  k-NN searches expanding lattice boxes around each query vector with
-equi-joins; only queries whose box would outgrow the training set are
-compared with the training vectors in blocks, each block pair one
-Arrow-batched ``cogroup().applyInPandas`` task.  Naive Bayes and the forest
-are MLlib's estimators.
+rows collapse to distinct feature vectors.  Each distinct vector is scored
+once and the predictions are joined back to the rows.  k-NN finds neighbours
+by equi-joins on cells of the feature space that grow with the search radius.
+Naive Bayes and the forest are MLlib's estimators.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from decimal import Decimal
 from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.classification import NaiveBayes, RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.operators.features import MODEL_FEATURES, train_ranges
 from threadlens.operators.joins import broadcast_if_small, materialize
 
-# Rows per block on each side of the blocked pair join.
-BLOCK_ROWS = 4096
-# Parallelism of the query side when the other side fits in one block.
-QUERY_BLOCKS_MIN = 8
-
-
-def _blocked_pairs(
-    left: DataFrame,
-    right: DataFrame,
-    fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
-    schema: str,
-    block_rows: int = BLOCK_ROWS,
-) -> DataFrame:
-    """Apply ``fn(left_block, right_block)`` to every pair of blocks of the two sides.
-
-    Each side is cut into hash blocks of about ``block_rows`` rows; a left
-    row is sent to every right block and vice versa, and each (left block,
-    right block) pair is one task.
-    """
-    n_left = max(1, left.count())
-    n_right = max(1, right.count())
-    lb = max(QUERY_BLOCKS_MIN, math.ceil(n_left / block_rows))
-    rb = max(1, math.ceil(n_right / block_rows))
-    lkey = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(lb))
-    rkey = F.pmod(F.xxhash64(*[F.col(c) for c in right.columns]), F.lit(rb))
-    left_b = left.withColumn("_lb", lkey).withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(rb - 1))))
-    right_b = right.withColumn("_rb", rkey).withColumn("_lb", F.explode(F.sequence(F.lit(0), F.lit(lb - 1))))
-
-    def run(lpdf: pd.DataFrame, rpdf: pd.DataFrame) -> pd.DataFrame:
-        if lpdf.empty or rpdf.empty:
-            return pd.DataFrame({f.split(" ")[0]: [] for f in schema.split(", ")})
-        return fn(lpdf.drop(columns=["_lb", "_rb"]), rpdf.drop(columns=["_lb", "_rb"]))
-
-    return left_b.groupBy("_lb", "_rb").cogroup(right_b.groupBy("_lb", "_rb")).applyInPandas(run, schema)
-
 
 # ----------------------------------------------------------------------------- k-NN
 
@@ -77,35 +38,6 @@ def integer_distance_weights(ranges: dict[str, tuple[int, int]], features: Seque
     return [lcm // (w * w) for w in widths]
 
 
-def _knn_candidates(k: int, weights: list[int], features: Sequence[str]):
-    q_cols = [f"q_{f}" for f in features]
-
-    def fn(queries: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
-        tv = train[list(features)].to_numpy(dtype=np.int64)
-        counts = train["n_v"].to_numpy(dtype=np.int64)
-        w = np.asarray(weights, dtype=np.int64)
-        qv_all = queries[q_cols].to_numpy(dtype=np.int64)
-        parts = []
-        step = max(1, 4_000_000 // max(1, len(tv)))
-        for start in range(0, len(qv_all), step):
-            qv = qv_all[start : start + step]
-            d = (((qv[:, None, :] - tv[None, :, :]) ** 2) * w).sum(axis=2)
-            order = np.argsort(d, axis=1, kind="stable")
-            cum = np.cumsum(counts[order], axis=1)
-            reach = np.minimum((cum < k).sum(axis=1), len(tv) - 1)
-            radius = np.take_along_axis(d, order[np.arange(len(qv)), reach][:, None], axis=1)
-            qi, ti = np.nonzero(d <= radius)
-            block = pd.DataFrame({c: qv[qi, j] for j, c in enumerate(q_cols)})
-            for j, f in enumerate(features):
-                block[f] = tv[ti, j]
-            block["dist"] = d[qi, ti]
-            block["n_v"] = counts[ti]
-            parts.append(block)
-        return pd.concat(parts, ignore_index=True)
-
-    return fn
-
-
 def _top_rows_per_vector(train: DataFrame, features: Sequence[str], k: int, salts: int = 64) -> DataFrame:
     """The first k training rows of each feature vector by (id, score), in two stages.
 
@@ -122,77 +54,63 @@ def _top_rows_per_vector(train: DataFrame, features: Sequence[str], k: int, salt
     ).where(F.col("_r") <= k).select(*features, "id", "score", "_r")
 
 
-# Lattice offsets examined per query vector in one round of the grid search.
-MAX_BOX_OFFSETS = 100_000
-
-
-def _grid_candidates(
-    qv: DataFrame, tv: DataFrame, weights: list[int], spans: list[int], k: int, feats: list[str], schema: str,
-    blocked_fallback: bool = True,
+def _near_vectors(
+    queries: DataFrame, vectors: DataFrame, weights: list[int], spans: list[int], k: int, feats: list[str]
 ) -> DataFrame:
-    """Candidate training vectors for every query vector, by expanding lattice boxes.
-
-    Features are integers, so the vectors within squared distance D of a
-    query lie in a box of half-width ``isqrt(D / w_i)`` per feature.  Each
-    round sends the unresolved query vectors to every lattice point of their
-    box (an ``explode`` of offsets, then an equi-join on the vector), keeps
-    the training vectors inside the ball, and resolves the queries that
-    already see k training rows there: their k nearest rows all lie in the
-    ball.  The radius doubles each round.  When a box would hold more
-    lattice points than there are training vectors, the remaining queries
-    are compared with every training vector in blocks instead.
+    """The training vectors near every query vector, at least enough to hold its k nearest rows.
+
+    Each round cuts the feature space into cells as wide as the search radius,
+    so all vectors within the radius lie in the query's cell or one next to
+    it, and an equi-join on the cells finds them.  Queries that see k training
+    rows within the radius are done: their k nearest rows are among those.  The
+    radius doubles for the rest until it covers the whole space.
     """
     q_cols = [f"q_{f}" for f in feats]
-    tv = materialize(tv)
-    sizes_row = tv.agg(F.count(F.lit(1)).alias("v"), F.sum("n_v").alias("r")).first()
-    n_train, n_rows = sizes_row["v"], sizes_row["r"] or 0
-    pending = materialize(qv)
-    parts = []
-    # Start where a box is expected to hold k rows if rows were spread evenly over the lattice.
-    cells = math.prod(span + 1 for span in spans)
-    expected = k * cells / max(n_rows, 1)
+    cells = [f"_cell_{f}" for f in feats]
+    farthest = sum(w * span**2 for w, span in zip(weights, spans))
+    whole = "bigint" if farthest < 1 << 61 else "decimal(38,0)"
+
+    def number(value: int):
+        return F.lit(Decimal(value)).cast(whole)
+
+    def reach(radius2: int) -> list[int]:
+        return [math.isqrt(radius2 // w) for w in weights]
+
+    vectors = materialize(vectors)
+    n_rows = vectors.agg(F.sum("n_v")).first()[0]
+    # Start where a box is expected to hold k rows if rows were spread evenly over the space.
+    expected = k * math.prod(span + 1 for span in spans) / n_rows
     radius2 = min(weights)
-    while radius2 < 4 * max(weights) * max(spans + [1]) ** 2:
-        box = math.prod(2 * min(span, math.isqrt(radius2 // w)) + 1 for span, w in zip(spans, weights))
-        if box >= expected:
-            break
+    while radius2 < farthest and math.prod(2 * min(h, s) + 1 for h, s in zip(reach(radius2), spans)) < expected:
         radius2 *= 4
-    while pending.limit(1).count():
-        half = [min(span, math.isqrt(radius2 // w)) for span, w in zip(spans, weights)]
-        sizes = [2 * h + 1 for h in half]
-        volume = math.prod(sizes)
-        if blocked_fallback and (volume > max(n_train, 1) or volume > MAX_BOX_OFFSETS):
-            parts.append(_blocked_pairs(pending, tv, _knn_candidates(k, weights, feats), schema))
-            break
-        covers_all = all(h >= span for h, span in zip(half, spans))
-        offset = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(volume - 1).cast("long")))
-        boxed = pending.withColumn("_o", offset)
-        stride = 1
-        for f, q, size, h in zip(feats, q_cols, sizes, half):
-            step = F.pmod(F.floor(F.col("_o") / F.lit(stride)), F.lit(size)) - F.lit(h)
-            boxed = boxed.withColumn(f, (F.col(q) + step).cast("int"))
-            stride *= size
-        dist = sum(F.lit(w) * (F.col(q) - F.col(f)).cast("long") ** 2 for f, q, w in zip(feats, q_cols, weights))
-        near = (
-            boxed.drop("_o")
-            .join(tv, feats)
-            .withColumn("dist", dist.cast("long"))
-            .where(F.col("dist") <= F.lit(radius2))
+    pending, parts = materialize(queries), []
+    while not pending.isEmpty():
+        around, placed = pending, vectors
+        for f, q, cell, half, span in zip(feats, q_cols, cells, reach(radius2), spans):
+            width = max(half, 1)
+            if half > span:
+                around, placed = around.withColumn(cell, F.lit(0)), placed.withColumn(cell, F.lit(0))
+                continue
+            steps = F.array(*map(F.lit, (-1, 0, 1) if half else (0,)))
+            around = around.withColumn(cell, F.explode(steps)).withColumn(cell, F.floor(F.col(q) / width) + F.col(cell))
+            placed = placed.withColumn(cell, F.floor(F.col(f) / width))
+        gaps = [F.col(q).cast("bigint") - F.col(f) for f, q in zip(feats, q_cols)]
+        dist = reduce(lambda x, y: x + y, [number(w) * (gap * gap).cast(whole) for w, gap in zip(weights, gaps)])
+        near = materialize(
+            around.join(placed, cells)
+            .withColumn("dist", dist.cast(whole))
+            .where(F.col("dist") <= number(min(radius2, farthest)))
             .select(*q_cols, *feats, "dist", "n_v")
         )
-        near = materialize(near)
+        if radius2 >= farthest:
+            parts.append(near)
+            break
         seen = near.groupBy(*q_cols).agg(F.sum("n_v").alias("_within"))
-        done = pending if covers_all else seen.where(F.col("_within") >= k).select(*q_cols)
-        done = materialize(done)
+        done = materialize(seen.where(F.col("_within") >= k).select(*q_cols))
         parts.append(near.join(done, q_cols, "left_semi"))
-        if covers_all:
-            break
         pending = materialize(pending.join(done, q_cols, "left_anti"))
         radius2 *= 4
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _spans(rows: DataFrame, feats: list[str]) -> list[int]:
@@ -202,16 +120,13 @@ def _spans(rows: DataFrame, feats: list[str]) -> list[int]:
     return [int(v or 0) for v in row]
 
 
-def knn_predict(
-    split_rows: DataFrame, k: int = 62, features: Sequence[str] = MODEL_FEATURES, blocked_fallback: bool = True
-) -> DataFrame:
+def knn_predict(split_rows: DataFrame, k: int = 62, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Predict each row's score by majority vote of its k nearest training rows.
 
     Distance is Euclidean over the features scaled to the training range.
     Equal distances at the k-th place go to the smaller id, then the smaller
     score; a tied vote goes to the smallest score; a training row may be its
     own neighbour.  Returns ``id, split, score, prediction`` for every row.
-    ``blocked_fallback`` off keeps every query in the lattice search.
     """
     feats = list(features)
     if split_rows.where(F.col("split") == "train").isEmpty():
@@ -222,8 +137,7 @@ def knn_predict(
     tv = train.groupBy(*feats).agg(F.count(F.lit(1)).alias("n_v"))
     q_cols = [f"q_{f}" for f in feats]
     qv = split_rows.select(*[F.col(f).alias(q) for f, q in zip(feats, q_cols)]).distinct()
-    schema = ", ".join([f"{c} int" for c in q_cols] + [f"{f} int" for f in feats] + ["dist long", "n_v long"])
-    local = _grid_candidates(qv, tv, weights, _spans(split_rows, feats), k, feats, schema, blocked_fallback)
+    local = _near_vectors(qv, tv, weights, _spans(split_rows, feats), k, feats)
     # Merge candidates: the k-th distance per query vector and the rows at it.
     by_q = Window.partitionBy(*q_cols)
     ordered = by_q.orderBy("dist").rangeBetween(Window.unboundedPreceding, 0)
@@ -256,87 +170,89 @@ def knn_predict(
     return split_rows.join(best, feats, "left").select("id", "split", "score", "prediction")
 
 
-# ----------------------------------------------------------------------------- shared label handling
+# ----------------------------------------------------------------------------- class numbers
+
+def _numbered_classes(train: DataFrame, feats: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The distinct training scores with their class numbers (``label``), and the training rows for MLlib.
 
-def _label_index(train: DataFrame) -> tuple[list[int], Column, Column, dict]:
-    """Classes are the distinct training scores in ascending order (a short list).
+    Classes are numbered from 0 in ascending order of score.  The label's
+    metadata declare their number, so MLlib accepts any number of classes.
+    """
+    scores = train.select("score").distinct()
+    label = (F.row_number().over(Window.orderBy("score")) - 1).cast("double")
+    classes = materialize(scores.select("score", label.alias("label")))
+    meta = {"ml_attr": {"type": "nominal", "num_vals": classes.count(), "name": "label"}}
+    rows = train.join(broadcast_if_small(classes), "score").withColumn("label", F.col("label").alias("label", metadata=meta))
+    return classes, VectorAssembler(inputCols=feats, outputCol="features").transform(rows)
+
+
+def apply_model(
+    model: NaiveBayesModel | RandomForestClassificationModel,
+    classes: DataFrame,
+    rows: DataFrame,
+    features: Sequence[str] = MODEL_FEATURES,
+    majority: bool = False,
+) -> DataFrame:
+    """Add the ``prediction`` of a fitted model to rows; each distinct feature vector is scored once.
 
-    Returns the scores, an expression mapping score to class index, one
-    mapping index back to score, and the label metadata that declares the
-    class count, so MLlib accepts any number of classes.
+    ``classes`` maps the model's class numbers (``label``) to scores.  With
+    ``majority`` each tree of a forest has one vote.
     """
-    labels = sorted(r["score"] for r in train.select("score").distinct().collect())
-    to_index = F.create_map(*[x for i, sc in enumerate(labels) for x in (F.lit(sc), F.lit(float(i)))])
-    to_score = F.create_map(*[x for i, sc in enumerate(labels) for x in (F.lit(float(i)), F.lit(sc))])
-    meta = {"ml_attr": {"type": "nominal", "num_vals": len(labels), "name": "label"}}
-    return labels, to_index, to_score, meta
+    feats = list(features)
+    vectors = model.transform(VectorAssembler(inputCols=feats, outputCol="features").transform(rows.select(*feats).distinct()))
+    votes = _majority_vote(model, vectors, feats) if majority else vectors.select(*feats, F.col("prediction").alias("vote"))
+    best = votes.join(broadcast_if_small(classes), votes["vote"] == classes["label"]).select(
+        *feats, F.col("score").cast("long").alias("prediction")
+    )
+    return rows.join(broadcast_if_small(materialize(best)), feats, "left")
 
 
 # ----------------------------------------------------------------------------- naive Bayes
 
-def gaussian_nb_fit(train: DataFrame, features: Sequence[str] = MODEL_FEATURES):
-    """Fit MLlib's Gaussian naive Bayes on the training rows; returns the model and class scores.
+def gaussian_nb_fit(train: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> tuple[NaiveBayesModel, DataFrame]:
+    """Fit MLlib's Gaussian naive Bayes on the training rows; returns the model and its classes.
 
     Priors are the class shares of the training rows; per class and feature
     the mean and population variance, plus 1e-9 times the largest feature
     variance over all training rows.
     """
-    feats = list(features)
-    labels, to_index, _, meta = _label_index(train)
-    labelled = train.withColumn("label", to_index[F.col("score")].alias("label", metadata=meta))
-    data = VectorAssembler(inputCols=feats, outputCol="features").transform(labelled)
-    return NaiveBayes(modelType="gaussian", smoothing=0.0).fit(data), labels
+    classes, data = _numbered_classes(train, list(features))
+    return NaiveBayes(modelType="gaussian", smoothing=0.0).fit(data), classes
 
 
 def naive_bayes_predict(split_rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Predict each row's score class with Gaussian naive Bayes fitted on the 'train' rows.
 
     The class with the largest prior times product of normal densities wins;
-    ties go to the smallest score.  Each distinct feature vector is scored
-    once by the fitted model and the predictions are joined back to the rows.
-    Returns ``id, split, score, prediction``.
+    ties go to the smallest score.  Returns ``id, split, score, prediction``.
     """
-    feats = list(features)
-    if split_rows.where(F.col("split") == "train").isEmpty():
+    train = split_rows.where(F.col("split") == "train")
+    if train.isEmpty():
         return _unpredicted(split_rows)
-    model, labels = gaussian_nb_fit(split_rows.where(F.col("split") == "train"), feats)
-    to_score = F.create_map(*[x for i, sc in enumerate(labels) for x in (F.lit(float(i)), F.lit(sc))])
-    vectors = VectorAssembler(inputCols=feats, outputCol="features").transform(split_rows.select(*feats).distinct())
-    best = model.transform(vectors).select(*feats, to_score[F.col("prediction")].cast("long").alias("prediction"))
-    best = broadcast_if_small(materialize(best))
-    return split_rows.join(best, feats, "left").select("id", "split", "score", "prediction")
+    model, classes = gaussian_nb_fit(train, features)
+    return apply_model(model, classes, split_rows, features).select("id", "split", "score", "prediction")
 
 
 # ----------------------------------------------------------------------------- random forest
 
-def random_forest_predict(
-    split_rows: DataFrame,
+def random_forest_fit(
+    train: DataFrame,
     features: Sequence[str] = MODEL_FEATURES,
     num_trees: int = 61,
     max_depth: int = 30,
     min_rows_per_leaf: int = 26,
     seed: int = 42,
     max_bins: int | None = None,
-    majority: bool = False,
-) -> DataFrame:
-    """Predict each row's score class with an MLlib random forest fitted on the 'train' rows.
-
-    With ``majority`` each tree has one vote and the class with the most votes wins;
-    otherwise the class with the largest mean share in the leaves reached.  Gini impurity, bootstrap
-    samples, square-root feature subsets per split.  ``max_bins`` defaults to the
-    largest number of distinct values of a feature, so that every value can part
-    two branches.  Without training rows predictions are null.
-    Each distinct score is a class: scores are indexed in ascending order and
-    mapped back.  The community code enters as a plain number.
+) -> tuple[RandomForestClassificationModel, DataFrame]:
+    """Fit an MLlib random forest on the training rows; returns the model and its classes.
+
+    Gini impurity, bootstrap samples, square-root feature subsets per split.
+    ``max_bins`` defaults to the largest number of distinct values of a
+    feature, so that every value can part two branches.  The community code
+    enters as a plain number.
     """
-    feats = list(features)
-    train = split_rows.where(F.col("split") == "train")
-    if train.isEmpty():
-        return _unpredicted(split_rows)
-    _, label_map, back_map, label_meta = _label_index(train)
-    assembler = VectorAssembler(inputCols=feats, outputCol="features")
-    labelled = train.withColumn("label", label_map[F.col("score")].alias("label", metadata=label_meta))
-    distinct_values = train.agg(*[F.count_distinct(f) for f in feats]).first()
+    classes, data = _numbered_classes(train, list(features))
+    distinct_values = train.agg(*[F.count_distinct(f) for f in features]).first()
     forest = RandomForestClassifier(
         numTrees=num_trees,
         maxDepth=max_depth,
@@ -347,14 +263,24 @@ def random_forest_predict(
         seed=seed,
         maxBins=max_bins or max(2, *distinct_values),
     )
-    model = forest.fit(assembler.transform(labelled))
-    vectors = model.transform(assembler.transform(split_rows.select(*feats).distinct()))
-    if majority:
-        best = _majority_vote(model, vectors, feats)
-    else:
-        best = vectors.select(*feats, F.col("prediction").alias("vote"))
-    best = best.select(*feats, back_map[F.col("vote")].cast("long").alias("prediction"))
-    return split_rows.join(broadcast_if_small(materialize(best)), feats, "left").select("id", "split", "score", "prediction")
+    return forest.fit(data), classes
+
+
+def random_forest_predict(
+    split_rows: DataFrame, features: Sequence[str] = MODEL_FEATURES, majority: bool = False, **settings
+) -> DataFrame:
+    """Predict each row's score class with a random forest fitted on the 'train' rows.
+
+    With ``majority`` each tree has one vote and the class with the most votes
+    wins; otherwise the class with the largest mean share in the leaves
+    reached.  ``settings`` go to ``random_forest_fit``.  Without training rows
+    predictions are null.
+    """
+    train = split_rows.where(F.col("split") == "train")
+    if train.isEmpty():
+        return _unpredicted(split_rows)
+    model, classes = random_forest_fit(train, features, **settings)
+    return apply_model(model, classes, split_rows, features, majority).select("id", "split", "score", "prediction")
 
 
 def _majority_vote(model: RandomForestClassificationModel, vectors: DataFrame, feats: list[str]) -> DataFrame:
