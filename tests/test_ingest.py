@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, rows_of
-from threadlens.functions.json_lines import classify_json_text
+from threadlens.functions.json_lines import classify_json_text, json_kind
 from threadlens.plans import ingest
 from threadlens.schemas import COMMENT_SCHEMA
 from threadlens.sources import dumps
@@ -178,21 +178,59 @@ def test_compact_appends_and_keeps_repeats(spark, sf001, tmp_path):
     assert twice == 2 * once == 2 * read_table(spark, sf001, "comments").count()
 
 
+def _write_gzip(path, text):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with gzip.open(path, "wt", encoding="utf-8", newline="") as file:
+        file.write(text)
+
+
 def test_yearly_dump_keeps_folder_year(spark, tmp_path):
-    from threadlens.operators.extract import read_yearly_dump
-
-    folder = tmp_path / "comments" / "year=2022" / "month=3"
-    folder.mkdir(parents=True)
-    (folder / "a.json").write_text('{"id": "x", "score": 4}\n{"id": "y", "score": "7"}\n')
-    other = tmp_path / "comments" / "year=2021" / "month=12"
-    other.mkdir(parents=True)
-    (other / "b.json").write_text('{"id": "z"}\n')
-    rows = read_yearly_dump(spark, str(tmp_path / "comments"), "comments", years=[2022]).select("id", "score", "year", "month")
+    root = tmp_path / "comments"
+    # Records and the truncated line are made up for this test.
+    _write_gzip(root / "year=2022" / "month=3" / "a.json.gz", '{"id": "x", "score": 4}\n\n{"id": "y", "score": "7"}\n{"id": "cut", "sc')
+    _write_gzip(root / "year=2021" / "month=12" / "b.json.gz", '{"id": "z", "year": 1999}\nnull\n')
+    (root / "year=2021" / "month=12" / "plain.json").write_text('{"id": "skipped"}\n')
+    rows = dumps.read_yearly_dump(spark, str(root), COMMENT_SCHEMA, years=[2022]).select("id", "score", "year", "month")
     assert sorted(tuple(r) for r in rows.collect()) == [("x", 4, 2022, 3), ("y", None, 2022, 3)]
-    every = read_yearly_dump(spark, str(tmp_path / "comments"), "comments")
+    every = dumps.read_yearly_dump(spark, str(root), COMMENT_SCHEMA)
     assert sorted((r.id, r.year) for r in every.collect()) == [("x", 2022), ("y", 2022), ("z", 2021)]
 
 
+def test_extract_from_yearly_dumps(spark, tmp_path):
+    communities = spark.createDataFrame([("in", True), ("out", False)], "subreddit string, in_study boolean")
+    for year in (2019, 2020):
+        _write_gzip(tmp_path / "comments" / f"year={year}" / "c.json.gz", f'{{"id": "c{year}", "subreddit": "in", "created_utc": 1577836800}}\n{{"id": "no", "subreddit": "In"}}\n')
+    _write_gzip(tmp_path / "submissions" / "year=2020" / "p.json.gz", '{"id": "p", "subreddit": "in", "score": 3}\n{"id": "no", "subreddit": "out"}\n' * 2)
+
+    def extracted(years):
+        rows = ingest.extract_yearly_dumps(spark, str(tmp_path), communities, years, out=str(tmp_path / "out"))
+        return sorted((r.kind, r.id, r.score, r.created_utc, r.year) for r in rows.collect())
+
+    everything = [("comment", "c2019", None, "1577836800", 2019), ("comment", "c2020", None, "1577836800", 2020)]
+    everything += [("submission", "p", 3, None, 2020)] * 2
+    assert extracted(None) == everything
+    assert sorted(extracted([2019]) + extracted([2020])) == everything
+
+
+def test_numbers_in_text_fields_keep_their_digits(spark):
+    # Made-up records with numbers where text is expected.
+    lines = ['{"id": 1.10, "created_utc": 1451639622.0, "author": "2.50", "body": "\\"id\\": 1.1", "edited": 1e3}', '{"id": 12345678901234567890}']
+    rows = spark.createDataFrame([("comments/a.json.gz", i, line) for i, line in enumerate(lines)], "path string, line_no long, line string")
+    first, second = dumps.decode_records(rows).orderBy("line_no").collect()
+    assert (first.id, first.created_utc, first.author, first.edited) == ("1.10", "1451639622.0", "2.50", "1e3")
+    assert second.id == "12345678901234567890"
+
+
+def test_json_kind_agrees_with_python(spark):
+    # Made-up lines, most of them damaged.
+    texts = [
+        '{"a": 1}', ' {"a": 1}\t', '{"a": 1} x', '{},{}', '{"a": 1}]', "null", "[1]", "12", '"text"', "{'a': 1}", "", " ", "NaN", '{"a": NaN}',
+        '{"a": 1, "a": 2}', '{"a": "\x01"}', '{"a": "\\ud800"}', '{"a": 01}', "\ufeff{}", '{"a": 1e999}', '{"a"', "tru", '{} //', None,
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, line string").withColumn("kind", json_kind("line"))
+    assert {r.i: r.kind for r in rows.collect()} == {i: classify_json_text(text) for i, text in enumerate(texts)}
+
+
 def test_consolidate_extracts_stacks_folders(spark, sf001, tmp_path):
     from threadlens.operators.extract import consolidate_extracts
     from threadlens.sources.files import write_json

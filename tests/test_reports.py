@@ -52,3 +52,11 @@ def test_reply_depths_on_made_up_threads(spark):
     df = spark.createDataFrame(rows, "id string, retrieved_on long, parent_id string, subreddit string")
     got = {r.id: (r.subreddit, r.depth) for r in threads.reply_depths(df).collect()}
     assert got == {"a": ("x", 1), "b": ("x", 2), "c": ("y", 3), "d": ("x", None), "e": ("x", None), "f": ("x", None)}
+
+
+def test_reply_depths_of_a_long_chain(spark):
+    from threadlens.operators import threads
+
+    rows = [(str(i), 1, f"t1_{i - 1}" if i else "t3_p", "x") for i in range(1000)]
+    df = spark.createDataFrame(rows, "id string, retrieved_on long, parent_id string, subreddit string")
+    assert {(int(r.id), r.depth) for r in threads.reply_depths(df).collect()} == {(i, i + 1) for i in range(1000)}

@@ -110,6 +110,10 @@ def _panels(lo: float, hi: float, panels: int, nodes: int) -> tuple[np.ndarray,
     return pts, wts
 
 
+# Beyond so many error degrees of freedom the density of s is too narrow to integrate and no longer matters.
+INFINITE_DF = 1e8
+
+
 def _range_cdf_infinite_df(w: np.ndarray, k: int) -> np.ndarray:
     """P(range of k standard normals <= w), for each w."""
     z, zw = _panels(-8.5, 8.5, 16, 16)
@@ -132,6 +136,8 @@ def studentized_range_cdf(q: float, k: int, df: float) -> float:
     """
     if q <= 0.0:
         return 0.0
+    if df > INFINITE_DF:
+        return float(_range_cdf_infinite_df(np.array([q]), k)[0])
     spread = 10.0 / math.sqrt(2.0 * df)
     lo, hi = max(0.0, 1.0 - spread), 1.0 + spread
     s, sw = _panels(lo, hi, 10 if df > 10 else 40, 16)

@@ -123,21 +123,30 @@ def _spans(rows: DataFrame, feats: list[str]) -> list[int]:
 def knn_predict(split_rows: DataFrame, k: int = 62, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """Predict each row's score by majority vote of its k nearest training rows.
 
+    Returns ``id, split, score, prediction`` for every row; see ``knn_apply``.
+    """
+    train = split_rows.where(F.col("split") == "train")
+    if train.isEmpty():
+        return _unpredicted(split_rows)
+    return knn_apply(train, split_rows, k, features).select("id", "split", "score", "prediction")
+
+
+def knn_apply(train: DataFrame, rows: DataFrame, k: int = 62, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """Add the majority vote of the k nearest rows of ``train`` to rows, as ``prediction``.
+
     Distance is Euclidean over the features scaled to the training range.
     Equal distances at the k-th place go to the smaller id, then the smaller
     score; a tied vote goes to the smallest score; a training row may be its
-    own neighbour.  Returns ``id, split, score, prediction`` for every row.
+    own neighbour.
     """
     feats = list(features)
-    if split_rows.where(F.col("split") == "train").isEmpty():
-        return _unpredicted(split_rows)
-    ranges = train_ranges(split_rows, feats)
+    ranges = train_ranges(train.withColumn("split", F.lit("train")), feats)
     weights = integer_distance_weights(ranges, feats)
-    train = split_rows.where(F.col("split") == "train").select("id", "score", *feats)
+    train = train.select("id", "score", *feats)
     tv = train.groupBy(*feats).agg(F.count(F.lit(1)).alias("n_v"))
     q_cols = [f"q_{f}" for f in feats]
-    qv = split_rows.select(*[F.col(f).alias(q) for f, q in zip(feats, q_cols)]).distinct()
-    local = _near_vectors(qv, tv, weights, _spans(split_rows, feats), k, feats)
+    qv = rows.select(*[F.col(f).alias(q) for f, q in zip(feats, q_cols)]).distinct()
+    local = _near_vectors(qv, tv, weights, _spans(train.select(*feats).unionByName(rows.select(*feats)), feats), k, feats)
     # Merge candidates: the k-th distance per query vector and the rows at it.
     by_q = Window.partitionBy(*q_cols)
     ordered = by_q.orderBy("dist").rangeBetween(Window.unboundedPreceding, 0)
@@ -167,7 +176,7 @@ def knn_predict(split_rows: DataFrame, k: int = 62, features: Sequence[str] = MO
         "_r", F.row_number().over(Window.partitionBy(*q_cols).orderBy(F.desc("_v"), F.asc("score")))
     ).where(F.col("_r") == 1).select(*[F.col(q).alias(f) for q, f in zip(q_cols, feats)], F.col("score").alias("prediction"))
     best = broadcast_if_small(materialize(best))
-    return split_rows.join(best, feats, "left").select("id", "split", "score", "prediction")
+    return rows.join(best, feats, "left")
 
 
 # ----------------------------------------------------------------------------- class numbers

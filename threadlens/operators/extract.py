@@ -12,18 +12,6 @@ from threadlens.sources.files import read_json, write_json
 from threadlens.sources.tables import keep_allowed
 
 
-def read_yearly_dump(spark: SparkSession, root: str, kind: str, years: list[int] | None = None) -> DataFrame:
-    """Read ``<root>/year=Y/`` JSON-lines folders with the fixed schema of ``kind``.
-
-    ``basePath`` keeps the filing ``year`` (and ``month`` when the layout has
-    it) from the folder names even when single year folders are read, and
-    the year folders not asked for are never listed.
-    """
-    schema = COMMENT_SCHEMA if kind == "comments" else POST_SCHEMA
-    paths = [os.path.join(root, f"year={y}") for y in years] if years else root
-    return read_json(spark, paths, schema=schema, base_path=root)
-
-
 def select_communities(df: DataFrame, allow: DataFrame, years: list[int] | None = None) -> DataFrame:
     """Rows of the allow-listed communities (exact names), optionally of some filing years."""
     rows = df if years is None else df.where(F.col("year").isin(list(years)))

@@ -1,9 +1,9 @@
 """Latest crawl per record id, and upserts of new crawls into a stored table.
 
-The reduction is ``max_by(struct(row), retrieved_on)`` per id: a hash
-aggregate with map-side partial aggregation, so an id crawled very often
-collapses within each task instead of being sorted in one task, and the
-result does not depend on row or batch order.
+The reduction is ``max_by(struct(row), retrieved_on)`` per id, which Spark
+aggregates within each task before the shuffle, so an id crawled very often
+reaches its task as a few rows only, and the result does not depend on row
+or batch order.
 
 A stored snapshot table is a folder holding compacted bases and change
 sets, each complete once its ``_SUCCESS`` marker exists::
@@ -41,10 +41,8 @@ def latest_by_key(df: DataFrame, key: str | Sequence[str] = "id", order: str = "
     """
     cols = df.columns
     keys = [key] if isinstance(key, str) else list(key)
-    packed = F.struct(*[F.col(c) for c in cols])
-    best = df.groupBy(*keys).agg(
-        F.coalesce(F.max_by(packed, F.col(order)), F.any_value(packed)).alias("_row")
-    )
+    # A struct is never null, so a row without an order is still found where a key has no other.
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(order)).alias("_row"))
     return best.select(*[F.col("_row").getField(c).alias(c) for c in cols])
 
 
@@ -111,7 +109,7 @@ def read_snapshot(
     stored = spark.read.parquet(*paths)
     if restrict is not None:
         stored = restrict(stored)
-    if len(paths) == 1 and bases:
+    if len(paths) == 1:
         return stored
     return latest_by_key(stored, key, order)
 

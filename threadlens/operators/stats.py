@@ -21,6 +21,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
 
 from threadlens.functions import distributions as dist
+from threadlens.operators.joins import materialize
 
 TUKEY_SCHEMA = (
     "group1 string, group2 string, meandiff double, se double, q double, p_adj double, "
@@ -35,8 +36,6 @@ OLS_FIT_SCHEMA = (
 RANK_TEST_SCHEMA = "n1 bigint, n2 bigint, u1 double, z double, p_value double, method string"
 # Value buckets used to rank distinct values without a single-task sort.
 RANK_BUCKETS = 64
-# Groups compared pairwise by Tukey's test; their summary rows are collected.
-TUKEY_GROUPS_LIMIT = 10_000
 
 
 # ----------------------------------------------------------------------------- Tukey HSD
@@ -54,31 +53,30 @@ def tukey_hsd(df: DataFrame, group: str, value: str, alpha: float = 0.05) -> Dat
     stats = rows.groupBy(group).agg(
         F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"), F.var_samp(value).alias("var")
     )
-    groups = stats.limit(TUKEY_GROUPS_LIMIT + 1).collect()
-    if len(groups) > TUKEY_GROUPS_LIMIT:
-        raise ValueError(f"more than {TUKEY_GROUPS_LIMIT} groups to compare")
-    groups.sort(key=lambda r: r[group].encode("utf-8"))
-    spark = df.sparkSession
-    k = len(groups)
-    total = sum(r["n"] for r in groups)
+    groups = materialize(stats)
+    within = F.sum((F.col("n") - 1) * F.coalesce("var", F.lit(0.0)))
+    k, total, squares = groups.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), within).first()
     dof = total - k
-    out = []
-    if k >= 2 and dof > 0:
-        mse = sum((r["n"] - 1) * (r["var"] or 0.0) for r in groups) / dof
-        q_crit = dist.studentized_range_quantile(1.0 - alpha, k, dof)
-        for i in range(k):
-            for j in range(i + 1, k):
-                a, b = groups[i], groups[j]
-                diff = b["mean"] - a["mean"]
-                se = math.sqrt(mse / 2.0 * (1.0 / a["n"] + 1.0 / b["n"]))
-                if se > 0:
-                    q = abs(diff) / se
-                    p = dist.studentized_range_upper(q, k, dof)
-                    reject = q > q_crit
-                else:
-                    q, p, reject = None, None, None
-                out.append((a[group], b[group], diff, se, q, p, diff - q_crit * se, diff + q_crit * se, reject))
-    return spark.createDataFrame(out, TUKEY_SCHEMA)
+    if k < 2 or dof <= 0:
+        return df.sparkSession.createDataFrame([], TUKEY_SCHEMA)
+    mse, q_crit = squares / dof, dist.studentized_range_quantile(1.0 - alpha, k, dof)
+
+    @pandas_udf(DoubleType())
+    def tail(q: pd.Series) -> pd.Series:
+        return q.map(lambda value: dist.studentized_range_upper(value, k, dof), na_action="ignore").astype("float64")
+
+    first = groups.select(F.col(group).alias("group1"), F.col("n").alias("n1"), F.col("mean").alias("mean1"))
+    second = groups.select(F.col(group).alias("group2"), F.col("n").alias("n2"), F.col("mean").alias("mean2"))
+    pairs = first.join(second, F.col("group1") < F.col("group2")).select(
+        "group1", "group2", (F.col("mean2") - F.col("mean1")).alias("meandiff"),
+        F.sqrt(F.lit(mse / 2.0) * (1.0 / F.col("n1") + 1.0 / F.col("n2"))).alias("se"),
+    ).withColumn("q", F.when(F.col("se") > 0, F.abs("meandiff") / F.col("se")))
+    return pairs.select(
+        "group1", "group2", "meandiff", "se", "q", tail("q").alias("p_adj"),
+        (F.col("meandiff") - q_crit * F.col("se")).alias("lower"),
+        (F.col("meandiff") + q_crit * F.col("se")).alias("upper"),
+        (F.col("q") > q_crit).alias("reject"),
+    )
 
 
 # ----------------------------------------------------------------------------- linear trend

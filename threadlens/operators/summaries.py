@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from threadlens.operators.joins import broadcast_if_small, materialize
 
-# Distinct grid values (years, say) above this are refused rather than inlined.
-GRID_VALUES_LIMIT = 100_000
 
 
 def mean_or_null(total: Column, count: Column) -> Column:
@@ -79,25 +77,15 @@ def approx_quantiles(
     return out.select(*cols)
 
 
-def distinct_values(df: DataFrame, column: str, limit: int = GRID_VALUES_LIMIT) -> list:
-    """Sorted distinct non-null values of a low-cardinality column, with a size check."""
-    vals = [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()]
-    if len(vals) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values")
-    return sorted(vals)
-
-
 def dense_grid(df: DataFrame, row_key: str, col_key: str) -> DataFrame:
     """Every observed ``row_key`` paired with every observed ``col_key`` value.
 
-    The second axis is a short list (such as years), inlined and exploded
-    onto the distinct first-axis values.
+    ``col_key`` is the shorter axis, such as years: its distinct values form one
+    array that is exploded onto the distinct values of the other.
     """
-    cols = distinct_values(df, col_key)
-    col_type = df.schema[col_key].dataType.simpleString()
+    values = df.agg(F.sort_array(F.collect_set(col_key)))
     rows = df.select(row_key).where(F.col(row_key).isNotNull()).distinct()
-    arr = F.array(*[F.lit(c).cast(col_type) for c in cols]) if cols else F.array().cast(f"array<{col_type}>")
-    return rows.withColumn(col_key, F.explode(arr))
+    return rows.withColumn("_values", values.scalar()).select(row_key, F.explode("_values").alias(col_key))
 
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int = 10, by: Sequence[str] = ()) -> DataFrame:

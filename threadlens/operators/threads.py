@@ -11,11 +11,13 @@ partitions of the comment side.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.time import quarter_of_month
-from threadlens.operators.joins import HOT_KEY_ROWS, broadcast_if_small, materialize, salted_join
+from threadlens.operators.joins import HOT_KEY_ROWS, materialize, salted_join
 from threadlens.operators.snapshots import latest_by_key
 from threadlens.operators.summaries import mean_or_null
 
@@ -163,29 +165,29 @@ COMMENT_PREFIX = "t1_"
 def reply_depths(comments: DataFrame) -> DataFrame:
     """Depth of each comment in its thread: 1 for a reply to the post, else its parent's depth + 1.
 
-    Each comment is taken from its latest crawl.  Depths are assigned level
-    by level: a semi-join of the comments not yet placed with the previous
-    level's ids (broadcast when that level is small), each level cut from
-    the lineage with a checkpoint.  Comments whose chain of parents never
-    reaches a post (a missing parent, or a loop) keep a null depth.
-    Returns ``id, subreddit, depth``.
+    Each comment is taken from its latest crawl.  Every comment knows an
+    ancestor and how far up it is.  Each round replaces the ancestor by that
+    one's own, so the distance doubles and a thread of depth n takes about
+    log2(n) rounds.  Comments whose chain of parents never reaches a post (a
+    missing parent, or a loop) keep a null depth.  Returns ``id, subreddit, depth``.
     """
     nodes = materialize(latest_by_key(comments.select("id", "retrieved_on", "parent_id", "subreddit")))
-    level = materialize(nodes.where(F.col("parent_id").startswith(POST_PREFIX)).select("id", F.lit(1).alias("depth")))
-    placed = [level]
-    remaining = materialize(
-        nodes.where(F.col("parent_id").startswith(COMMENT_PREFIX)).select(
-            "id", F.substring("parent_id", len(COMMENT_PREFIX) + 1, 1 << 30).alias("parent")
+    parent = F.col("parent_id")
+    above = F.when(parent.startswith(COMMENT_PREFIX), F.substring(parent, len(COMMENT_PREFIX) + 1, 1 << 30))
+    linked = nodes.where(parent.startswith(COMMENT_PREFIX) | parent.startswith(POST_PREFIX))
+    moved = linked.select("id", above.alias("ancestor"), F.lit(1).alias("depth"))
+    placed = [moved.where("ancestor is null")]
+    # A round that places no comment ends the search: deeper ones would have an ancestor placed in it.
+    while not placed[-1].isEmpty():
+        waiting = moved.where("ancestor is not null")
+        known = reduce(DataFrame.unionByName, [*placed, waiting]).select(
+            F.col("id").alias("ancestor"), F.col("ancestor").alias("next"), F.col("depth").alias("more")
         )
-    )
-    depth = 1
-    while level.limit(1).count():
-        parents = broadcast_if_small(level.select(F.col("id").alias("parent")))
-        depth += 1
-        level = materialize(remaining.join(parents, "parent", "left_semi").select("id", F.lit(depth).alias("depth")))
-        placed.append(level)
-        remaining = materialize(remaining.join(level.select("id"), "id", "left_anti"))
-    depths = placed[0]
-    for part in placed[1:]:
-        depths = depths.unionByName(part)
-    return nodes.join(depths, "id", "left").select("id", "subreddit", F.col("depth").cast("int").alias("depth"))
+        moved = materialize(
+            waiting.join(known, "ancestor").select(
+                "id", F.col("next").alias("ancestor"), (F.col("depth") + F.col("more")).alias("depth")
+            )
+        )
+        placed.append(moved.where("ancestor is null"))
+    depths = reduce(DataFrame.unionByName, placed)
+    return nodes.join(depths, "id", "left").select("id", "subreddit", "depth")
