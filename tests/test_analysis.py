@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tests.oracle import duck
+from tests.oracle import duck, rows_of
 from threadlens.operators import stats, summaries
 from threadlens.plans import analysis, reports
 
@@ -121,3 +121,14 @@ def test_ranked_distinct_matches_running_total(spark, buckets):
     for v, w in values:
         assert got[v] == running
         running += w
+
+
+def test_trend_by_run_ends_with_the_trend_over_all_years(spark, odd, tmp_path):
+    runs = analysis.controversy_trend_by_run(spark, odd, out=str(tmp_path / "summary"))
+    rows = [tuple(row) for row in runs.orderBy("through_year", "controversial").collect()]
+    last = max(row[0] for row in rows)
+    everything = rows_of([tuple(row) for row in analysis.controversy_trend(spark, odd).collect()])
+    assert rows_of([row[1:] for row in rows if row[0] == last]) == everything
+    assert len(rows) == 2 * len({row[0] for row in rows})
+    again = analysis.controversy_trend_by_run(spark, odd, out=str(tmp_path / "summary"))
+    assert rows_of([tuple(row) for row in again.collect()]) == rows_of(rows)

@@ -150,3 +150,23 @@ def test_knn_and_naive_bayes_on_table_rows(spark, sf01):
     rows = [(r.id, r.split, r.code, r.month, r.hour, r.day, r.score) for r in split.collect()]
     got = {(r.id, r.split): r.prediction for r in classify.knn_predict(split.select(*SPLIT_SCHEMA_COLUMNS), 62).collect()}
     assert got == _brute_knn(rows, 62)
+
+
+def test_classifiers_are_compared_stored_and_applied_to_the_next_year(spark, odd):
+    from threadlens.plans import models
+    from threadlens.sources.tables import read_table
+
+    split = models.materialize(models.train_valid_split(spark, odd, seed=7))
+    compared = {row["model"]: row for row in models.compare_classifiers(spark, odd, seed=7).collect()}
+    assert set(compared) == set(models.CLASSIFIERS)
+    for name, predict in (("knn", classify.knn_predict), ("naive_bayes", classify.naive_bayes_predict)):
+        shares = {row["split"]: row["acc"] for row in classify.accuracy(predict(split)).collect()}
+        assert (compared[name]["train_accuracy"], compared[name]["valid_accuracy"]) == (shares["train"], shares["valid"])
+
+    rows = models.predict_next_year_scores(spark, odd, seed=7).collect()
+    best = max(models.CLASSIFIERS, key=lambda name: compared[name]["valid_accuracy"])
+    scores = {row["score"] for row in read_table(spark, odd, "submissions").where("year = 2021").select("score").collect()}
+    assert rows and {row["model"] for row in rows} == {best}
+    assert {row["prediction"] for row in rows} <= scores | {None}
+    known = {row["subreddit"] for row in models.community_codes(spark, odd).collect()}
+    assert all((row["prediction"] is None) == (row["subreddit"] not in known) for row in rows)

@@ -1,6 +1,6 @@
 import pytest
 
-from threadlens.__main__ import find_job
+from threadlens.__main__ import find_job, job_settings
 from threadlens.plans import activity, reports
 
 
@@ -9,7 +9,15 @@ def test_find_job_returns_plan_functions():
     assert find_job("yearly_score_quartiles") is reports.yearly_score_quartiles
 
 
-@pytest.mark.parametrize("name", ["read_table", "_split", "no_such_job"])
+@pytest.mark.parametrize("name", ["read_table", "_split", "write_top_list", "no_such_job"])
 def test_find_job_refuses_helpers_and_unknown_names(name):
     with pytest.raises(SystemExit):
         find_job(name)
+
+
+def test_job_settings_are_read_and_checked():
+    given = ["years=[2019, 2020]", "out=/data/out"]
+    assert job_settings(find_job("extract_communities"), given) == {"years": [2019, 2020], "out": "/data/out"}
+    for wrong in ("folder=x", "year", "no_such=1"):
+        with pytest.raises(SystemExit):
+            job_settings(find_job("top_commenters"), [wrong])

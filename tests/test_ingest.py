@@ -198,12 +198,13 @@ def test_yearly_dump_keeps_folder_year(spark, tmp_path):
 
 def test_extract_from_yearly_dumps(spark, tmp_path):
     communities = spark.createDataFrame([("in", True), ("out", False)], "subreddit string, in_study boolean")
+    communities.write.parquet(str(tmp_path / "communities.parquet"))
     for year in (2019, 2020):
         _write_gzip(tmp_path / "comments" / f"year={year}" / "c.json.gz", f'{{"id": "c{year}", "subreddit": "in", "created_utc": 1577836800}}\n{{"id": "no", "subreddit": "In"}}\n')
     _write_gzip(tmp_path / "submissions" / "year=2020" / "p.json.gz", '{"id": "p", "subreddit": "in", "score": 3}\n{"id": "no", "subreddit": "out"}\n' * 2)
 
     def extracted(years):
-        rows = ingest.extract_yearly_dumps(spark, str(tmp_path), communities, years, out=str(tmp_path / "out"))
+        rows = ingest.extract_yearly_dumps(spark, str(tmp_path), str(tmp_path), years, out=str(tmp_path / "out"))
         return sorted((r.kind, r.id, r.score, r.created_utc, r.year) for r in rows.collect())
 
     everything = [("comment", "c2019", None, "1577836800", 2019), ("comment", "c2020", None, "1577836800", 2020)]

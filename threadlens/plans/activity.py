@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from threadlens.config import job_dir
 from threadlens.functions.time import epoch_seconds
-from threadlens.operators import activity
+from threadlens.operators import activity, influence
 from threadlens.operators.joins import salted_join
 from threadlens.schemas import DELETED_AUTHOR
 from threadlens.sources.files import read_csv, write_csv
@@ -138,6 +138,12 @@ def community_newcomer_share(spark: SparkSession, folder: str) -> DataFrame:
     )
     return counts.withColumn("newcomer_share", F.col("newcomer_comments") / F.col("comments"))
 
+
+def influential_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Authors by how much they are answered by authors who are themselves answered."""
+    return influence.influential_authors(read_table(spark, folder, "comments"), read_table(spark, folder, "submissions"))
+
+
 # DuckDB statements stating what the jobs above return, over views named after the tables.
 YEARLY_AUTHOR_COUNTS_SQL = """
 SELECT year, author, count(*) AS n

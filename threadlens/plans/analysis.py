@@ -15,10 +15,15 @@ from threadlens.operators import quality, stats, summaries
 from threadlens.operators.joins import materialize
 from threadlens.plans import activity as activity_jobs
 from threadlens.plans import reports
-from threadlens.sources.files import write_json
+from threadlens.sources.files import read_json, write_json
 from threadlens.sources.tables import read_table
 
 TREND_CUTOFF = 250.0
+SUMMARY_CLASSES = {True: "controversial", False: "non_controversial"}
+SUMMARY_SCHEMA = (
+    "year int, quarter bigint, subreddit string, tot_comment_score double, avg_submission_score double, "
+    "avg_num_comments double"
+)
 
 
 def community_tukey_hsd(spark: SparkSession, folder: str, alpha: float = 0.05) -> DataFrame:
@@ -34,11 +39,15 @@ def _trend_points(summary: DataFrame, cutoff: float) -> DataFrame:
     )
 
 
-def _trend(summary: DataFrame, cutoff: float) -> DataFrame:
-    """The trend of each controversy class; a class without kept points has ``n`` 0 and no fit."""
+def summary_trend(summary: DataFrame, cutoff: float = TREND_CUTOFF) -> DataFrame:
+    """The trend of each controversy class in a quarterly summary, computed now or read from storage.
+
+    A class without kept points has ``n`` 0 and no fit.
+    """
     fits = stats.linear_trend(_trend_points(summary, cutoff), "x", "y", by=["controversial"])
     classes = summary.select("controversial").distinct()
-    return classes.join(fits, "controversial", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    trend = classes.join(fits, "controversial", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    return trend.select("controversial", "n", "slope", "intercept", "r", "stderr", "p_value")
 
 
 def controversy_trend(spark: SparkSession, folder: str, cutoff: float = TREND_CUTOFF) -> DataFrame:
@@ -49,14 +58,53 @@ def controversy_trend(spark: SparkSession, folder: str, cutoff: float = TREND_CU
     score, kept when below ``cutoff``.  Communities are pooled.
     """
     summary = reports.quarterly_controversy(spark, folder)
-    return _trend(summary, cutoff).select("controversial", "n", "slope", "intercept", "r", "stderr", "p_value")
+    return summary_trend(summary, cutoff)
+
+
+def store_summary_year(summary: DataFrame, year: int, out: str) -> None:
+    """Store one year of a quarterly summary as JSON lines, one dataset per class, replacing that year."""
+    for flag, name in SUMMARY_CLASSES.items():
+        rows = summary.where((F.col("controversial") == flag) & (F.col("year") == year)).drop("controversial", "year")
+        write_json(rows, os.path.join(out, name, f"year={year}"), n_files=1)
+
+
+def read_stored_summary(spark: SparkSession, out: str) -> DataFrame:
+    """The quarterly summary stored year by year under ``out``."""
+    parts = [
+        read_json(spark, os.path.join(out, name), schema=SUMMARY_SCHEMA).withColumn("controversial", F.lit(flag))
+        for flag, name in SUMMARY_CLASSES.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def controversy_trend_by_run(
+    spark: SparkSession, folder: str, cutoff: float = TREND_CUTOFF, out: str | None = None
+) -> DataFrame:
+    """The score trend after each yearly run: what each new year of data does to the fitted line.
+
+    Each filing year, in order, adds its rows to the stored quarterly summary
+    and the trend is fitted again from what is stored up to that year.  Two
+    rows per run, one per controversy class.
+    """
+    out = out or os.path.join(job_dir(spark, "controversy_trend_by_run"), "summary")
+    summary = reports.quarterly_controversy(spark, folder)
+    years = [row["year"] for row in summary.select("year").where("year is not null").distinct().orderBy("year").collect()]
+    classes = spark.range(2).select((F.col("id") == 1).alias("controversial"))
+    runs = []
+    for year in years:
+        store_summary_year(summary, year, out)
+        stored = read_stored_summary(spark, out).where(F.col("year") <= year)
+        trend = classes.join(summary_trend(stored, cutoff), "controversial", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+        runs.append(materialize(trend.select(F.lit(year).cast("int").alias("through_year"), *trend.columns)))
+    empty = spark.createDataFrame([], "through_year int, controversial boolean, " + stats.TREND_SCHEMA)
+    return reduce(DataFrame.unionByName, runs, empty)
 
 
 def controversy_fitted_series(spark: SparkSession, folder: str, cutoff: float = TREND_CUTOFF) -> DataFrame:
     """Each kept quarterly point with its observed and fitted post score."""
     summary = reports.quarterly_controversy(spark, folder)
     points = _trend_points(summary, cutoff)
-    fit = _trend(summary, cutoff).select("controversial", "slope", "intercept")
+    fit = summary_trend(summary, cutoff).select("controversial", "slope", "intercept")
     return points.join(F.broadcast(fit), "controversial", "left").select(
         "controversial", "year", "quarter", "subreddit", "x", "y",
         (F.col("slope") * F.col("x") + F.col("intercept")).alias("fitted"),

@@ -4,17 +4,21 @@ scaling and three classifiers compared on one year of posts."""
 from __future__ import annotations
 
 import os
+from functools import reduce
 
+from pyspark.ml.classification import NaiveBayesModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.config import job_dir
+from threadlens.functions.time import epoch_seconds, iso_weekday, utc_hour
 from threadlens.operators import classify, features
-from threadlens.operators.joins import materialize
+from threadlens.operators.joins import broadcast_if_small, materialize
 from threadlens.sources.files import read_csv, write_csv
 from threadlens.sources.tables import read_table
 
 MODEL_YEAR = 2021
+CLASSIFIERS = ("knn", "naive_bayes", "random_forest")
 YEARLY_FEATURE_SCHEMA = features.FEATURE_SCHEMA + ", year int"
 
 
@@ -97,82 +101,134 @@ def train_valid_split(
     spark: SparkSession, folder: str, year: int = MODEL_YEAR, valid_fraction: float = 0.5, seed: int = 42
 ) -> DataFrame:
     """One year's model rows split into training and validation halves, reproducibly for a seed."""
-    rows = _split(year_model_rows(spark, folder, year), valid_fraction, seed)
+    # The split looks at its rows several times, so they are stored first.
+    rows = _split(materialize(year_model_rows(spark, folder, year)), valid_fraction, seed)
     return rows.select("id", "subreddit", "code", "month", "hour", "day", "score", "split")
 
 
-def _stored_split(spark: SparkSession, folder: str, seed: int) -> DataFrame:
-    """The split computed once and checkpointed, so each model step reads it instead of re-deriving it."""
-    return materialize(train_valid_split(spark, folder, seed=seed))
-
-
-def min_max_scaled_features(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+def min_max_scaled_features(
+    spark: SparkSession, folder: str, year: int = MODEL_YEAR, valid_fraction: float = 0.5, seed: int = 42
+) -> DataFrame:
     """The four features scaled to the training half's range."""
-    scaled = features.min_max_scale(_stored_split(spark, folder, seed))
+    scaled = features.min_max_scale(materialize(train_valid_split(spark, folder, year, valid_fraction, seed)))
     return scaled.select("id", "split", "code_s", "month_s", "hour_s", "day_s", "score")
 
 
-def knn_score_classes(spark: SparkSession, folder: str, k: int = 62, seed: int = 42) -> DataFrame:
+def knn_score_classes(
+    spark: SparkSession, folder: str, year: int = MODEL_YEAR, valid_fraction: float = 0.5, seed: int = 42, k: int = 62
+) -> DataFrame:
     """Score class of each post by majority vote of its k nearest training posts."""
-    return classify.knn_predict(_stored_split(spark, folder, seed), k)
+    return classify.knn_predict(materialize(train_valid_split(spark, folder, year, valid_fraction, seed)), k)
 
 
-def naive_bayes_scores(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+def naive_bayes_scores(
+    spark: SparkSession, folder: str, year: int = MODEL_YEAR, valid_fraction: float = 0.5, seed: int = 42
+) -> DataFrame:
     """Score class of each post from Gaussian naive Bayes on the unscaled features."""
-    return classify.naive_bayes_predict(_stored_split(spark, folder, seed))
+    return classify.naive_bayes_predict(materialize(train_valid_split(spark, folder, year, valid_fraction, seed)))
 
 
-def random_forest_scores(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+def random_forest_scores(
+    spark: SparkSession, folder: str, year: int = MODEL_YEAR, valid_fraction: float = 0.5, seed: int = 42
+) -> DataFrame:
     """Score class of each post from a random forest on the unscaled features."""
-    return classify.random_forest_predict(_stored_split(spark, folder, seed), seed=seed, majority=True)
+    split = materialize(train_valid_split(spark, folder, year, valid_fraction, seed))
+    return classify.random_forest_predict(split, seed=seed, majority=True)
 
 
-def compare_classifiers(
-    spark: SparkSession,
-    folder: str,
-    year: int = MODEL_YEAR,
-    valid_fraction: float = 0.5,
-    seed: int = 42,
-    k: int = 62,
-) -> DataFrame:
-    """Train k-NN, naive Bayes and a random forest on one year's features read from CSV,
-    on one shared split, and report training and validation accuracy of each.
+def train_classifiers(
+    spark: SparkSession, folder: str, out: str, year: int = MODEL_YEAR, valid_fraction: float = 0.5, seed: int = 42
+) -> None:
+    """Fit the three classifiers on one year's features and store them under ``out``.
 
-    The community codes are fitted on all rows before the split.  The split
-    is stored once so that all three models see the same halves.
+    The features are read from their CSV.  The community codes are fitted on
+    all rows before the split, which is stored once so that all models see the
+    same halves; k-NN has no other model than the training half itself.
     """
-    base = job_dir(spark, "compare_classifiers")
     posts = read_table(spark, folder, "submissions").where(F.col("year") == year)
-    csv_path = os.path.join(base, "features")
+    csv_path = os.path.join(out, "features")
     write_csv(features.training_features(posts), csv_path, mode="overwrite", header=True)
     rows = features.model_rows(read_features(spark, csv_path))
-    split_path = os.path.join(base, "split")
-    _split(rows, valid_fraction, seed).write.mode("overwrite").parquet(split_path)
-    split_rows = spark.read.parquet(split_path)
-    results = []
-    for name, predict in (
-        ("knn", lambda r: classify.knn_predict(r, k)),
-        ("naive_bayes", classify.naive_bayes_predict),
-        ("random_forest", lambda r: classify.random_forest_predict(r, seed=seed, majority=True)),
+    features.community_codes(rows).write.mode("overwrite").parquet(os.path.join(out, "codes"))
+    coded = features.apply_codes(rows, spark.read.parquet(os.path.join(out, "codes")))
+    features.seeded_split(coded, valid_fraction, seed).write.mode("overwrite").parquet(os.path.join(out, "split"))
+    train = spark.read.parquet(os.path.join(out, "split")).where(F.col("split") == "train")
+    if train.isEmpty():
+        return
+    for name, fit in (
+        ("naive_bayes", classify.gaussian_nb_fit),
+        ("random_forest", lambda data: classify.random_forest_fit(data, seed=seed)),
     ):
-        acc = classify.accuracy(predict(split_rows))
-        results.append(
-            acc.groupBy()
-            .agg(
-                F.sum(F.when(F.col("split") == "train", F.col("n"))).alias("n_train"),
-                F.sum(F.when(F.col("split") == "valid", F.col("n"))).alias("n_valid"),
-                F.max(F.when(F.col("split") == "train", F.col("acc"))).alias("train_accuracy"),
-                F.max(F.when(F.col("split") == "valid", F.col("acc"))).alias("valid_accuracy"),
-            )
-            .select(F.lit(name).alias("model"), "*")
+        model, classes = fit(train)
+        model.write().overwrite().save(os.path.join(out, name, "model"))
+        classes.write.mode("overwrite").parquet(os.path.join(out, name, "classes"))
+
+
+def apply_stored(spark: SparkSession, out: str, name: str, rows: DataFrame, k: int = 62) -> DataFrame:
+    """Add the ``prediction`` of a classifier that ``train_classifiers`` stored to coded feature rows."""
+    train = spark.read.parquet(os.path.join(out, "split")).where(F.col("split") == "train")
+    if train.isEmpty():
+        return rows.withColumn("prediction", F.lit(None).cast("long"))
+    if name == "knn":
+        return classify.knn_apply(train, rows, k)
+    loader = {"naive_bayes": NaiveBayesModel, "random_forest": RandomForestClassificationModel}[name]
+    classes = spark.read.parquet(os.path.join(out, name, "classes"))
+    return classify.apply_model(
+        loader.load(os.path.join(out, name, "model")), classes, rows, majority=name == "random_forest"
+    )
+
+
+def _accuracies(spark: SparkSession, out: str, k: int) -> DataFrame:
+    split_rows = spark.read.parquet(os.path.join(out, "split"))
+
+    def of(half: str, figure: str):
+        return F.max(F.when(F.col("split") == half, F.col(figure)))
+
+    results = [
+        classify.accuracy(apply_stored(spark, out, name, split_rows, k)).agg(
+            F.lit(name).alias("model"),
+            F.coalesce(of("train", "n"), F.lit(0)).cast("long").alias("n_train"),
+            F.coalesce(of("valid", "n"), F.lit(0)).cast("long").alias("n_valid"),
+            of("train", "acc").alias("train_accuracy"),
+            of("valid", "acc").alias("valid_accuracy"),
         )
-    out = results[0].unionByName(results[1]).unionByName(results[2])
-    return out.select(
-        "model",
-        F.coalesce("n_train", F.lit(0)).cast("long").alias("n_train"),
-        F.coalesce("n_valid", F.lit(0)).cast("long").alias("n_valid"),
-        "train_accuracy",
-        "valid_accuracy",
+        for name in CLASSIFIERS
+    ]
+    return reduce(DataFrame.unionByName, results)
+
+
+def compare_classifiers(
+    spark: SparkSession, folder: str, year: int = MODEL_YEAR, valid_fraction: float = 0.5, seed: int = 42, k: int = 62
+) -> DataFrame:
+    """Training and validation accuracy of k-NN, naive Bayes and a random forest on one year's posts."""
+    out = job_dir(spark, "compare_classifiers")
+    train_classifiers(spark, folder, out, year, valid_fraction, seed)
+    return _accuracies(spark, out, k)
+
+
+def predict_next_year_scores(
+    spark: SparkSession, folder: str, year: int = MODEL_YEAR, valid_fraction: float = 0.5, seed: int = 42, k: int = 62
+) -> DataFrame:
+    """Score classes of the posts of the year after ``year``, by the classifier that did best on ``year``.
+
+    The stored model with the highest validation accuracy is read back with its
+    community codes.  Posts of communities without a code have a null
+    prediction, and posts without a community, month or posting time no row.
+    """
+    out = job_dir(spark, "predict_next_year_scores")
+    train_classifiers(spark, folder, out, year, valid_fraction, seed)
+    accuracies = {row["model"]: row["valid_accuracy"] or 0.0 for row in _accuracies(spark, out, k).collect()}
+    best = max(CLASSIFIERS, key=accuracies.get)
+    e = epoch_seconds("created_utc")
+    posts = read_table(spark, folder, "submissions").where(F.col("year") == year + 1).select(
+        "id", "retrieved_on", "subreddit", "month", utc_hour(e).alias("hour"), iso_weekday(e).alias("day"), "score"
+    ).dropna(subset=["subreddit", "month", "hour", "day"])
+    codes = spark.read.parquet(os.path.join(out, "codes"))
+    coded = materialize(posts.join(broadcast_if_small(codes), "subreddit", "left"))
+    vectors = coded.select(*features.MODEL_FEATURES).where("code is not null").distinct()
+    predicted = apply_stored(spark, out, best, vectors, k)
+    return coded.join(predicted, features.MODEL_FEATURES, "left").select(
+        "id", "retrieved_on", "subreddit", "month", "hour", "day", "score", F.lit(best).alias("model"), "prediction"
     )
 
 
