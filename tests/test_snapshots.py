@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same, rows_of
 from threadlens.operators.snapshots import (
+    add_sums,
     complete_bases,
     complete_changes,
     latest_by_key,
     read_snapshot,
+    read_sums,
     upsert_latest,
 )
 from threadlens.plans import snapshots as jobs
@@ -59,16 +61,11 @@ def test_unfinished_change_set_is_ignored_and_replays_are_harmless(spark, tmp_pa
     assert complete_changes(spark, table) == [0, 1]
 
 
-def test_reading_as_of_before_a_change_set(spark, tmp_path):
-    schema = "id string, retrieved_on long"
+def test_sums_add_up_once_per_batch(spark, tmp_path):
     table = str(tmp_path / "t")
-    for b, rows in enumerate([[("a", 1)], [("a", 3), ("b", 1)], [("b", 4)], [("c", 1)]]):
-        upsert_latest(spark, spark.createDataFrame(rows, schema), table, batch_id=b, compact_after=1)
+    assert read_sums(spark, table, ["key"]) is None
+    batches = [[("a", 1)], [("a", 3), ("b", 1)], [("b", 4), ("b", 1)], [(None, 1)]]
+    for b in (0, 1, 1, 2, 2, 3):
+        add_sums(spark, spark.createDataFrame(batches[b], "key string, n long"), table, ["key"], b, compact_after=1)
     assert complete_bases(spark, table)
-
-    def state(before):
-        return sorted(tuple(r) for r in read_snapshot(spark, table, before=before).collect())
-    assert state(1) == [("a", 1)]
-    assert state(2) == [("a", 3), ("b", 1)]
-    assert state(3) == [("a", 3), ("b", 4)]
-    assert state(None) == [("a", 3), ("b", 4), ("c", 1)]
+    assert {row["key"]: row["n"] for row in read_sums(spark, table, ["key"]).collect()} == {"a": 4, "b": 6, None: 1}

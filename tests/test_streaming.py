@@ -67,8 +67,7 @@ def test_stream_monthly_counts(spark, tmp_path):
     t = str(tmp_path / "t")
     table = _land_and_run(spark, tmp_path, lambda s, b, cp: jobs.monthly_comment_counts_stream(s, t, cp))
     want = table.dropna(subset=["subreddit", "year", "month"]).groupBy("subreddit", "year", "month").agg(F.count(F.lit(1)).alias("n"))
-    keys = ["subreddit", "year", "month"]
-    _same(read_snapshot(spark, t, key=keys, order="n").select(*keys, "n"), want)
+    _same(jobs.read_monthly_counts(spark, t).select(*want.columns), want)
 
 
 def test_stream_latest(spark, tmp_path):
@@ -79,8 +78,8 @@ def test_stream_latest(spark, tmp_path):
 
 def test_stream_top_commenters(spark, tmp_path):
     t = str(tmp_path / "t")
-    table = _land_and_run(spark, tmp_path, lambda s, b, cp: jobs.top_commenters_stream(s, t, cp, yearly_threshold=20, k=3))
-    _same(jobs.read_ranking(spark, t).select("rank", "author", "total_comments"), activity.top_commenters(table, 20, 3))
+    table = _land_and_run(spark, tmp_path, lambda s, b, cp: jobs.top_commenters_stream(s, t, cp))
+    _same(jobs.read_ranking(spark, t, yearly_threshold=20, k=3).select("rank", "author", "total_comments"), activity.top_commenters(table, 20, 3))
 
 
 def test_stream_quarterly(spark, tmp_path):

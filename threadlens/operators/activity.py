@@ -52,9 +52,14 @@ def top_commenters(comments: DataFrame, yearly_threshold: int = 100, k: int = 10
     Ties on the total go to the author first in code-point order; ``rank``
     runs 1 to k.  ``[deleted]`` and null authors and null years are dropped.
     """
-    totals = qualifying_totals(comments, yearly_threshold)
-    top = totals.orderBy(F.desc("total_comments"), F.asc("author")).limit(k)
-    return rank_rows(top)
+    return rank_counts(yearly_author_counts(comments), yearly_threshold, k)
+
+
+def rank_counts(counts: DataFrame, yearly_threshold: int = 100, k: int = 10) -> DataFrame:
+    """The ranking of ``top_commenters`` from counts ``n`` per author and year."""
+    kept = counts.where((F.col("author") != F.lit(DELETED_AUTHOR)) & (F.col("n") > F.lit(yearly_threshold)))
+    totals = kept.groupBy("author").agg(F.sum("n").alias("total_comments"))
+    return rank_rows(totals.orderBy(F.desc("total_comments"), F.asc("author")).limit(k))
 
 
 def rank_rows(top: DataFrame) -> DataFrame:

@@ -88,7 +88,8 @@ def controversy_trend_by_run(
     """
     out = out or os.path.join(job_dir(spark, "controversy_trend_by_run"), "summary")
     summary = reports.quarterly_controversy(spark, folder)
-    years = [row["year"] for row in summary.select("year").where("year is not null").distinct().orderBy("year").collect()]
+    filed = summary.select(F.col("year").cast("int").alias("year")).where("year is not null").distinct()
+    years = [row["year"] for row in filed.orderBy("year").collect()]
     classes = spark.range(2).select((F.col("id") == 1).alias("controversial"))
     runs = []
     for year in years:

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadlens.operators import activity, threads
-from threadlens.operators.joins import broadcast_if_small, materialize
-from threadlens.operators.snapshots import read_snapshot, upsert_latest
-from threadlens.schemas import COMMENT_SCHEMA, DELETED_AUTHOR
+from threadlens.operators.joins import materialize
+from threadlens.operators.snapshots import add_sums, read_sums, upsert_latest
+from threadlens.schemas import COMMENT_SCHEMA
 from threadlens.sources.tables import keep_allowed
 
+MONTH_KEYS = ["subreddit", "year", "month"]
+YEARLY_KEYS = ["year", "author"]
+
 
 def comment_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Comments arriving as Parquet files under ``source`` (a folder or glob), as a stream."""
@@ -43,29 +45,36 @@ def extract_communities_stream(
     return _start(writer, checkpoint, available_now)
 
 
-def _upsert_sink(spark: SparkSession, table: str, keys: Sequence[str], order: str):
+def _add_batches(
+    stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], table: str, keys: Sequence[str], checkpoint: str,
+    available_now: bool,
+) -> StreamingQuery:
+    """Add the sums of every batch to ``table``.
+
+    The stream keeps no state: sums are stored per batch and added up on
+    reading, so late rows count and a replayed batch replaces its own sums.
+    """
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, batch, table, key=list(keys), order=order, batch_id=batch_id)
+        add_sums(batch.sparkSession, summarise(batch), table, keys, batch_id)
 
-    return sink
+    return _start(stream.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def monthly_comment_counts_stream(
     stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Running comment counts per (subreddit, year, month), late rows included.
+    """Running comment counts per (subreddit, year, month), late rows included."""
+
+    def counts(batch: DataFrame) -> DataFrame:
+        return batch.dropna(subset=MONTH_KEYS).groupBy(*MONTH_KEYS).agg(F.count("*").alias("n"))
+
+    return _add_batches(stream, counts, table, MONTH_KEYS, checkpoint, available_now)
 
-    Counts live in the stream's state store; each batch's changed counts are
-    upserted into ``table``, where the larger count wins, so a replayed batch
-    changes nothing.
-    """
-    counts = (
-        stream.where(F.col("subreddit").isNotNull() & F.col("year").isNotNull() & F.col("month").isNotNull())
-        .groupBy("subreddit", "year", "month")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    sink = _upsert_sink(stream.sparkSession, table, ["subreddit", "year", "month"], "n")
-    return _start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+
+def read_monthly_counts(spark: SparkSession, table: str) -> DataFrame | None:
+    """The current counts kept by ``monthly_comment_counts_stream``."""
+    return read_sums(spark, table, MONTH_KEYS)
 
 
 def latest_snapshots_stream(
@@ -86,57 +95,19 @@ def latest_snapshots_stream(
 
 
 def top_commenters_stream(
-    stream: DataFrame, table: str, checkpoint: str, yearly_threshold: int = 100, k: int = 10,
-    available_now: bool = True,
+    stream: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep per-(author, year) comment counts and the top-k ranking current.
-
-    Yearly counts are stream state; each batch's changed counts are upserted
-    into ``<table>/counts``.  Totals only grow, so an author outside the
-    previous top k whose counts did not change cannot enter it: the new
-    ranking is the top k of the previous ranking and the fresh totals of the
-    authors changed in this batch, whose yearly counts are looked up by a
-    semi-join.  The ranking is kept in ``<table>/ranking``.  An author
-    crossing the yearly threshold late, and late-filed rows, are counted.
-    """
-    spark = stream.sparkSession
-    counts_table = os.path.join(table, "counts")
-    ranking_table = os.path.join(table, "ranking")
-    keys = ["author", "year"]
-    yearly = (
-        stream.where(
-            F.col("year").isNotNull() & F.col("author").isNotNull() & (F.col("author") != F.lit(DELETED_AUTHOR))
-        )
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    """Keep every author's yearly comment counts current, from which ``read_ranking`` ranks them."""
+    return _add_batches(stream, activity.yearly_author_counts, table, YEARLY_KEYS, checkpoint, available_now)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        upsert_latest(spark, batch, counts_table, key=keys, order="n", batch_id=batch_id, return_rows=False)
-        changed = broadcast_if_small(batch.select("author").distinct())
-        counts = read_snapshot(
-            spark, counts_table, key=keys, order="n", restrict=lambda df: df.join(changed, "author", "left_semi")
-        )
-        fresh = counts.where(F.col("n") > F.lit(yearly_threshold)).groupBy("author").agg(
-            F.sum("n").alias("total_comments")
-        )
-        previous = read_ranking(spark, table)
-        if previous is not None:
-            kept = previous.select("author", "total_comments").join(fresh.select("author"), "author", "left_anti")
-            fresh = fresh.unionByName(kept)
-        top = fresh.orderBy(F.desc("total_comments"), F.asc("author")).limit(k)
-        ranked = activity.rank_rows(top).withColumn("_batch", F.lit(batch_id))
-        upsert_latest(spark, ranked, ranking_table, key="rank", order="_batch", batch_id=batch_id, return_rows=False)
-        batch.unpersist()
-
-    return _start(yearly.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
-
-
-def read_ranking(spark: SparkSession, table: str) -> DataFrame | None:
-    """The current top-k ranking kept by ``top_commenters_stream``."""
-    stored = read_snapshot(spark, os.path.join(table, "ranking"), key="rank", order="_batch")
-    return None if stored is None else stored.drop("_batch")
+
+def read_ranking(spark: SparkSession, table: str, yearly_threshold: int = 100, k: int = 10) -> DataFrame | None:
+    """The current top-k ranking from the counts kept by ``top_commenters_stream``.
+
+    An author who crosses the yearly threshold late counts with the whole year.
+    """
+    counts = read_sums(spark, table, YEARLY_KEYS)
+    return None if counts is None else activity.rank_counts(counts, yearly_threshold, k)
 
 
 def quarterly_controversy_stream(
@@ -145,66 +116,19 @@ def quarterly_controversy_stream(
 ) -> StreamingQuery:
     """Keep the quarterly controversy summary current as comments arrive, against stored posts.
 
-    Comments are reduced in stream state to one row per (post, controversy
-    group).  Each batch brings the changed cells with their new totals; the
-    cells' earlier totals are looked up (a semi-join on the changed posts),
-    their differences are weighted by the post sums and added to the
-    per-group sums of the state before this batch.  Only touched groups are
-    rewritten, and reading "as of before this batch" makes a replay give the
-    same sums.  ``<table>/cells`` keeps the cells, ``<table>/sums`` the sums.
+    Posts do not change while the stream runs, so each batch's sums over
+    comment-post pairs simply add up.
     """
-    spark = stream.sparkSession
-    cells_table = os.path.join(table, "cells")
-    sums_table = os.path.join(table, "sums")
-    cell_keys = ["post_id", *threads.GROUP_KEYS]
-    cells = threads.controversy_cells(keep_allowed(stream, allow, "subreddit"))
-    # Posts are stored, not streamed: reduce them to one row per post once, before the stream starts.
     posts = materialize(threads.post_sums(submissions))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        changed = broadcast_if_small(batch.select("post_id").distinct())
-        earlier = read_snapshot(
-            spark, cells_table, key=cell_keys, order="c_rows",
-            restrict=lambda df: df.join(changed, "post_id", "left_semi"), before=batch_id,
-        )
-        new = batch.select(*cell_keys, "c_rows", "c_sum", "c_cnt")
-        if earlier is not None:
-            old = earlier.select(
-                *cell_keys, F.col("c_rows").alias("o_rows"), F.col("c_sum").alias("o_sum"),
-                F.col("c_cnt").alias("o_cnt"),
-            )
-            new = new.join(old, cell_keys, "left")
-        else:
-            new = new.select("*", *[F.lit(None).cast("long").alias(c) for c in ("o_rows", "o_sum", "o_cnt")])
-        zero = F.lit(0)
-        delta = new.select(
-            *cell_keys,
-            (F.col("c_rows") - F.coalesce("o_rows", zero)).alias("c_rows"),
-            (F.coalesce("c_sum", zero) - F.coalesce("o_sum", zero)).alias("c_sum"),
-            (F.col("c_cnt") - F.coalesce("o_cnt", zero)).alias("c_cnt"),
-        )
-        increments = threads.cell_sums(delta.join(posts.join(changed, "post_id", "left_semi"), "post_id")).persist()
-        fresh = increments
-        previous = read_snapshot(spark, sums_table, key=threads.GROUP_KEYS, order="_batch", before=batch_id)
-        if previous is not None:
-            touched = broadcast_if_small(increments.select(*threads.GROUP_KEYS))
-            prior = previous.join(touched, threads.GROUP_KEYS, "left_semi").drop("_batch")
-            increments = increments.unionByName(prior).groupBy(*threads.GROUP_KEYS).agg(
-                *[F.sum(c).alias(c) for c in threads.SUM_COLUMNS]
-            )
-        upsert_latest(
-            spark, increments.withColumn("_batch", F.lit(batch_id)), sums_table, key=threads.GROUP_KEYS,
-            order="_batch", batch_id=batch_id, return_rows=False,
-        )
-        upsert_latest(spark, batch, cells_table, key=cell_keys, order="c_rows", batch_id=batch_id, return_rows=False)
-        fresh.unpersist()
-        batch.unpersist()
-
-    return _start(cells.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    def sums(batch: DataFrame) -> DataFrame:
+        cells = threads.controversy_cells(keep_allowed(batch, allow, "subreddit"))
+        return threads.cell_sums(cells.join(posts, "post_id"))
+
+    return _add_batches(stream, sums, table, threads.GROUP_KEYS, checkpoint, available_now)
 
 
 def read_summary(spark: SparkSession, table: str) -> DataFrame | None:
     """The current quarterly controversy summary kept by ``quarterly_controversy_stream``."""
-    sums = read_snapshot(spark, os.path.join(table, "sums"), key=threads.GROUP_KEYS, order="_batch")
-    return None if sums is None else threads.means_from_sums(sums.drop("_batch"))
+    sums = read_sums(spark, table, threads.GROUP_KEYS)
+    return None if sums is None else threads.means_from_sums(sums)
