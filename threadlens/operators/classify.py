@@ -78,8 +78,8 @@ def _near_vectors(
 
     vectors = materialize(vectors)
     n_rows = vectors.agg(F.sum("n_v")).first()[0]
-    # Start where a box is expected to hold k rows if rows were spread evenly over the space.
-    expected = k * math.prod(span + 1 for span in spans) / n_rows
+    # Start where a box would hold 8 k rows if rows were spread evenly; the ball inside it has about a third of them.
+    expected = 8 * k * math.prod(span + 1 for span in spans) / n_rows
     radius2 = min(weights)
     while radius2 < farthest and math.prod(2 * min(h, s) + 1 for h, s in zip(reach(radius2), spans)) < expected:
         radius2 *= 4
