@@ -48,7 +48,7 @@ def test_trend_keeps_a_class_without_points(spark):
     summary = spark.createDataFrame(
         rows, "controversial boolean, year string, quarter bigint, subreddit string, avg_submission_score double"
     )
-    found = {row["controversial"]: (row["n"], row["slope"]) for row in analysis._trend(summary, 250.0).collect()}
+    found = {row["controversial"]: (row["n"], row["slope"]) for row in analysis.summary_trend(summary, 250.0).collect()}
     assert found[False] == (0, None) and found[True] == (3, pytest.approx(10.0))
 
 
