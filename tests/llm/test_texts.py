@@ -59,6 +59,21 @@ def test_mix_meets_the_targets(spark):
     assert mixing.mix_sources(table.limit(0)).count() == 0
 
 
+def test_small_sources_meet_their_targets_beside_large_ones(spark):
+    lengths = {"a": [7000] * 30, "b": [5, 0, 6], "c": [1], "d": [400] * 50, None: [30] * 10}
+    rows = [(name, words) for name, sizes in lengths.items() for words in sizes]
+    table = spark.createDataFrame([(i, "w " * words, name, "", 0) for i, (name, words) in enumerate(rows)], SCHEMA)
+    taken, target = collections.Counter(), {}
+    for row in mixing.mix_sources(table, slots=64).collect():
+        name, words = rows[row["doc_id"]]
+        assert row["size"] == words and row["taken"] <= 3 * words and (row["copies"] > 0 or name == "a" or not words)
+        taken[name] += row["taken"]
+        target[name] = row["target"]
+    assert target["b"] == 33 and target["c"] == 3
+    for name, sizes in lengths.items():
+        assert abs(taken[name] - target[name]) <= -(-sum(sizes) // 64) / 2
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     totals = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 100), ("d", 90), (None, 0)], "source string, source_size bigint")
     found = {row["source"]: row["target"] for row in mixing.source_targets(totals).collect()}

@@ -1,15 +1,19 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix has as many words as the corpus and is drawn in blocks of equal length.
-Multiples of the golden ratio, taken modulo one, spread the draws over the
-sources' target shares, so that every stretch of the schedule is close to the
-target mix.  A source's draws take the blocks of its shuffled documents in
-order and start again after the last.
+The mix has as many words as the corpus and is drawn in blocks.  Each source has
+its own block length, so that a small source meets its target as closely as a
+large one, and its target gives its number of draws.  Multiples of the golden
+ratio, rounded so that each place of the schedule is hit once, spread these draws
+so that every stretch of the schedule is close to the target mix.  A source's
+draws take the blocks of its shuffled documents in order and start again after
+the last.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.llm.common import stored
@@ -17,7 +21,7 @@ from threadlens.llm.common import stored
 GOLDEN_RATIO = 0.6180339887498949
 WEIGHTS = (5.0, 2.0, 1.0)
 MAX_PASSES = 3
-SLOTS = 1 << 20
+SLOTS = 1 << 16
 WORD = r"[^\x20\x09-\x0D]+"
 CELLS = 4096
 
@@ -28,8 +32,7 @@ def source_targets(totals: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_
     Sources in order of their code points, null last, take the weights in turn
     and share the words of all sources.  A target stops at ``max_passes`` times
     its source's size; the rest is shared again by weight until none is above.
-    Adds ``source_no``, ``target``, and ``share_from`` and ``share_to``, the
-    source's part of the unit interval.
+    Adds ``source_no`` and ``target``.
     """
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
     everyone = Window.partitionBy()
@@ -47,30 +50,52 @@ def source_targets(totals: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_
         "level", F.max(F.when(F.col("most") > F.col("level") * F.col("weight"), F.col("level"))).over(everyone)
     )
     targeted = levelled.withColumn("target", F.least(F.col("level") * F.col("weight"), F.col("most")))
-    total = F.nullif(F.sum("target").over(everyone), F.lit(0.0))
-    ended = F.sum("target").over(Window.orderBy("source_no"))
-    return targeted.select(
-        "source_no", "source", "source_size", "target",
-        ((ended - F.col("target")) / total).alias("share_from"), (ended / total).alias("share_to"),
+    return targeted.select("source_no", "source", "source_size", "target")
+
+
+def planned_draws(targets: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """Cut each source into at most ``slots`` blocks and plan as many draws as come closest to its target.
+
+    Adds ``block_words``, ``blocks``, and ``draw_from`` and ``draw_to``, the
+    source's part of the numbers from 0 to the draws of all sources.
+    """
+    size, rest = F.col("source_size"), F.col("target") - F.col("passes") * F.col("source_size")
+    cut = targets.withColumn("block_words", F.greatest(F.ceil(size / slots), F.lit(1)))
+    cut = cut.withColumn("blocks", F.ceil(size / F.col("block_words")))
+    cut = cut.withColumn("passes", F.coalesce(F.floor(F.col("target") / F.nullif(size, F.lit(0))), F.lit(0)))
+    draws = F.col("passes") * F.col("blocks") + F.round(rest / F.col("block_words")).cast("bigint")
+    ended = F.sum("draws").over(Window.orderBy("source_no"))
+    return cut.withColumn("draws", draws).select(
+        *targets.columns, "block_words", "blocks", (ended - F.col("draws")).alias("draw_from"), ended.alias("draw_to")
     )
 
 
-def scheduled_blocks(targets: DataFrame, total: int, block_words: int, max_passes: int = MAX_PASSES) -> DataFrame:
+def golden_step(total: int) -> int:
+    """The number nearest below the golden part of ``total`` whose multiples, modulo ``total``, hit every number once."""
+    step = max(1, int(total * GOLDEN_RATIO))
+    while math.gcd(step, total) > 1:
+        step -= 1
+    return step
+
+
+def scheduled_blocks(planned: DataFrame, total: int) -> DataFrame:
     """How often the mix draws each block: ``source_no``, ``block`` and ``draws``.
 
-    The golden-ratio point of every slot falls into one source's share.  A slot's
-    rank within its source, modulo the source's number of blocks, is its block.
+    Each of the ``total`` slots falls into one source's part, and each source gets
+    exactly its planned draws.  A slot's rank within its source, modulo the
+    source's number of blocks, is its block.
     """
-    slots = targets.sparkSession.range(-(-total // block_words)).withColumn("at", F.col("id") * GOLDEN_RATIO % 1.0)
-    cells = F.sequence(F.floor(F.col("share_from") * CELLS), F.floor(F.col("share_to") * CELLS))
-    shares = targets.where("target > 0").withColumn("cell", F.explode(cells))
-    placed = slots.withColumn("cell", F.floor(F.col("at") * CELLS)).join(shares, "cell")
-    ranked = placed.where("at >= share_from and at < share_to").withColumn(
-        "rank", F.row_number().over(Window.partitionBy("source_no").orderBy("id")) - 1
-    )
-    blocks = F.ceil(F.col("source_size") / block_words)
-    drawn = ranked.where(F.col("rank") < blocks * max_passes).withColumn("block", F.col("rank") % blocks)
-    return drawn.groupBy("source_no", "block").agg(F.count("*").alias("draws"))
+    wide = "decimal(19,0)"
+    at = F.col("id").cast(wide) * F.lit(golden_step(total)).cast(wide) % F.lit(max(total, 1)).cast(wide)
+    slots = planned.sparkSession.range(total).withColumn("at", at.cast("bigint"))
+
+    def cell(place: str) -> Column:
+        return F.floor(F.col(place) / float(max(total, 1)) * CELLS)
+
+    parts = planned.where("draw_to > draw_from").withColumn("cell", F.explode(F.sequence(cell("draw_from"), cell("draw_to"))))
+    placed = slots.withColumn("cell", cell("at")).join(parts, "cell").where("at >= draw_from and at < draw_to")
+    rank = F.row_number().over(Window.partitionBy("source_no").orderBy("id")) - 1
+    return placed.withColumn("block", rank % F.col("blocks")).groupBy("source_no", "block").agg(F.count("*").alias("draws"))
 
 
 def mix_sources(
@@ -80,7 +105,8 @@ def mix_sources(
 
     Reads ``doc_id``, ``text`` and ``source``.  A document's size is its number
     of words (null and blank texts: 0, never taken).  ``slots`` is the largest
-    number of draws; blocks are as short as it allows.  Returns one row per
+    number of blocks of a source; blocks are as short as it allows, and a source
+    misses its target by half a block at most.  Returns one row per
     input row: ``doc_id``, ``size``, ``source_size``, ``target`` (words of its
     source in the mix), ``taken`` (words taken, with repeats) and ``copies``,
     how often its first word is taken, for mixes of whole documents.  The
@@ -90,16 +116,13 @@ def mix_sources(
     shuffled = F.xxhash64(F.lit("mix"), F.col("doc_id"))
     sizes = documents.select("doc_id", "source", size.alias("size"), shuffled.alias("place"))
     sizes = stored(sizes.withColumn("row", F.monotonically_increasing_id()), "document_sizes")
-    targets = stored(
-        source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_passes), "targets"
-    )
-    total = targets.agg(F.sum("source_size")).first()[0] or 0
-    block_words = max(1, -(-total // slots))
-    draws = scheduled_blocks(targets, total, block_words, max_passes)
+    targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_passes)
+    planned = stored(planned_draws(targets, slots), "targets")
+    draws = scheduled_blocks(planned, planned.agg(F.max("draw_to")).first()[0] or 0)
 
     # Where each document starts among its source's words: the parts before it, then the documents before it.
     known = sizes.withColumnRenamed("source", "own").join(
-        targets.drop("share_from", "share_to"), F.col("own").eqNullSafe(F.col("source"))
+        planned.drop("blocks", "draw_from", "draw_to"), F.col("own").eqNullSafe(F.col("source"))
     ).withColumn("part", F.shiftrightunsigned("place", 52))
     parts = known.groupBy("source_no", "part").agg(F.sum("size").alias("words")).select(
         "source_no", "part",
@@ -110,11 +133,11 @@ def mix_sources(
     placed = known.withColumn("before", before).join(parts, ["source_no", "part"]).withColumn(
         "start", F.col("offset") + F.col("before")
     )
-    first = F.floor(F.col("start") / block_words)
-    last = F.floor((F.col("start") + F.greatest("size", F.lit(1)) - 1) / block_words)
+    first = F.floor(F.col("start") / F.col("block_words"))
+    last = F.floor((F.col("start") + F.greatest("size", F.lit(1)) - 1) / F.col("block_words"))
     pieces = placed.withColumn("block", F.explode(F.sequence(first, last))).join(draws, ["source_no", "block"], "left")
-    overlap = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words) - F.greatest(
-        "start", F.col("block") * block_words
+    overlap = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("block_words")) - F.greatest(
+        "start", F.col("block") * F.col("block_words")
     )
     taken = F.coalesce(F.sum(overlap * F.col("draws")), F.lit(0))
     copies = F.coalesce(F.sum(F.when((F.col("block") == first) & (F.col("size") > 0), F.col("draws"))), F.lit(0))
