@@ -111,3 +111,29 @@ def test_secret_scan_drops_false_findings(spark):
     found = {row["doc_id"]: (row["start"], row["is_secret"]) for row in secrets.scan_secrets(table).collect()}
     assert found == {i: (13, True) for i in range(60)} | {i: (6, False) for i in range(60, 120)}
     assert secrets.scan_secrets(table.limit(0)).count() == 0
+
+
+def test_secrets_are_found_behind_names_and_in_other_formats(spark):
+    # Made-up credentials, card numbers and page names for the test.
+    def digest(i: int) -> str:
+        return hashlib.sha1(bytes([i])).hexdigest()
+
+    values = [digest(1), "AKIA" + "Q7" * 8, "xoxb-" + digest(2)[:24], "eyJ" + digest(3), "Zk9" + "qT/4x+" * 6 + "w=="]
+    texts = [f"run TOKEN={value} now" for value in values]
+    texts += [f"-----BEGIN PRIVATE KEY-----\n{'MIIEvQ9x' * 8}\n"]
+    false = [f"card {4 * 10**15 + i * 7919} or my-page-{i}-of-notes" for i in range(40)]
+    table = spark.createDataFrame([(i, text, "s", "", 0) for i, text in enumerate(texts + false)], SCHEMA)
+    found = collections.defaultdict(list)
+    for row in secrets.scan_secrets(table).collect():
+        found[row["doc_id"]].append((row["start"], row["sha256"], row["is_secret"]))
+    for i, value in enumerate(values):
+        assert found[i] == [(10, hashlib.sha256(value.encode()).hexdigest(), True)]
+    assert [row[2] for row in found[len(values)]] == [True]
+    assert not any(row[2] for i in range(len(texts), len(texts + false)) for row in found[i])
+
+
+def test_findings_stay_where_nothing_can_be_learned(spark):
+    # Made-up keys and a made-up card number for the test.
+    texts = ["see q7Zt+x9LmPw2/RkVb4 there", "card 4000000000000000 here"]
+    table = spark.createDataFrame([(i, text, "s", "", 0) for i, text in enumerate(texts)], SCHEMA)
+    assert {row["doc_id"]: row["is_secret"] for row in secrets.scan_secrets(table).collect()} == {0: True, 1: False}

@@ -3,7 +3,8 @@
 A pattern finds every long run of letters and digits that could be a credential.
 The forest then judges each finding by its length, the transitions between its
 characters, how much of it frequent words cover, the path of its text and the words
-next to it.  It learns from labelled findings.
+next to it.  It learns from labelled findings, or from those that are clearly
+credentials or clearly none.
 """
 
 from __future__ import annotations
@@ -23,12 +24,33 @@ from threadlens.llm.common import sample_per_class, stored, text_chunks
 
 RUN = rb"A-Za-z0-9+/=_-"
 CANDIDATE = re.compile(rb"(?<![%b])(?=[A-Za-z+/=_-]*[0-9])[%b]{16,}" % (RUN, RUN))
+# Values and names of a run such as name=value; signs at its end are padding.
+PART = re.compile(rb"[^=]+(?:=+\Z)?")
 CONTEXT_BYTES = 48
 DICTIONARY_WORDS = 2000
 WORD_BUCKETS = 16
 SAMPLE_PER_CLASS = 1000
-# Formats of widespread credentials: hexadecimal digests and keys, cloud and repository access tokens.
-KNOWN_FORMATS = r"^(?=.*[a-fA-F])[0-9a-fA-F]{32,}$|^AKIA[0-9A-Z]{16}$|^gh[opsu]_[A-Za-z0-9]{36}$|^sk[-_][A-Za-z0-9_-]{20,}$"
+# Formats of widespread credentials: hexadecimal digests and keys, access tokens of clouds, repositories and chats, signed web tokens.
+KNOWN_FORMATS = (
+    r"^(?=.*[a-fA-F])[0-9a-fA-F]{32,}$|^A[KS]IA[0-9A-Z]{16}$|^gh[oprsu]_[A-Za-z0-9]{36}$|^github_pat_[A-Za-z0-9_]{20,}$"
+    r"|^glpat-[A-Za-z0-9_-]{20,}$|^sk[-_][A-Za-z0-9_-]{20,}$|^xox[a-z]-[A-Za-z0-9-]{10,}$|^AIza[A-Za-z0-9_-]{35}$|^eyJ[A-Za-z0-9_-]{10,}"
+)
+# The end of a text in which a credential's name and a sign, or the first line of a private key, announce the next value.
+ANNOUNCED = (
+    r"(?i)(?:passw(?:or)?d|passphrase|passcode|pwd|\bpw|secret|token|credentials?|(?:\b|_|api|access|private)key)[\w.-]{0,24}"
+    r"[\"')\]]*\s*[:=]+>?\s*[\"']?$|PRIVATE KEY(?: BLOCK)?-----\s*$"
+)
+NUMBER = r"^[0-9+/=_-]+$"
+WORDS = r"^(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})(?:[+/=_-]+|$))+$"
+LONGEST_WORDS = 200
+
+
+def candidate_spans(text: bytes) -> Iterator[tuple[int, int]]:
+    """Start and end of each candidate: long runs, without the name where one has the form name=value."""
+    for run in CANDIDATE.finditer(text):
+        for part in PART.finditer(text, *run.span()):
+            if part.start() > run.start() or part.end() == run.end() or CANDIDATE.fullmatch(part[0]):
+                yield part.span()
 
 
 def find_candidates(documents: DataFrame, path: str) -> DataFrame:
@@ -39,11 +61,10 @@ def find_candidates(documents: DataFrame, path: str) -> DataFrame:
             row, rows, found = 0, [], []
             for texts in text_chunks(batch.column(2)):
                 for text in texts:
-                    for match in CANDIDATE.finditer(text):
-                        start, end = match.span()
+                    for start, end in candidate_spans(text):
                         near = text[max(0, start - CONTEXT_BYTES) : start], text[end : end + CONTEXT_BYTES]
                         rows.append(row)
-                        found.append((start, match[0].decode(), *(part.decode(errors="ignore") for part in near)))
+                        found.append((start, text[start:end].decode(), *(part.decode(errors="ignore") for part in near)))
                     row += 1
             starts, *strings = zip(*found) if found else ((), (), (), ())
             columns = [batch.column(0).take(pa.array(rows, pa.int64())), batch.column(1).take(pa.array(rows, pa.int64()))]
@@ -90,9 +111,17 @@ def describe(words: list[str]) -> Column:
     return apply("candidate", "before", "after", "path")
 
 
-def label_known_formats(findings: DataFrame) -> DataFrame:
-    """Labelled findings where no reviewed ones exist: a widespread credential format is a secret, all else is not."""
-    return findings.withColumn("is_secret", F.col("candidate").rlike(KNOWN_FORMATS).cast("int"))
+def label_clear_findings(findings: DataFrame) -> DataFrame:
+    """Labelled findings where no reviewed ones exist; ``is_secret`` is null where neither kind is clear.
+
+    Secrets have a widespread credential format, or letters and digits after a
+    credential's name.  Numbers and plain words without such a name are none.
+    """
+    announced, candidate = F.col("before").rlike(ANNOUNCED), F.col("candidate")
+    mixed = candidate.rlike("[0-9]") & candidate.rlike("[A-Za-z]")
+    words = F.when(F.length(candidate) <= LONGEST_WORDS, candidate.rlike(WORDS)).otherwise(False)
+    label = F.when(candidate.rlike(KNOWN_FORMATS) | (announced & mixed), 1).when(~announced & (candidate.rlike(NUMBER) | words), 0)
+    return findings.withColumn("is_secret", label)
 
 
 def scan_secrets(
@@ -103,14 +132,15 @@ def scan_secrets(
     Reads ``doc_id``, ``text`` and the column named by ``path``.  ``labelled``
     has reviewed findings in the columns of ``find_candidates`` and ``is_secret``
     (0 or 1), of which the forest learns at most ``per_class`` of each kind; by
-    default the findings themselves are labelled by known formats.  Returns one
+    default it learns from the clear findings, and clear secrets stay.  Returns one
     row per candidate: ``doc_id``, ``start`` and ``length`` in bytes, ``sha256``
     of the candidate (never the secret itself), ``score`` and ``is_secret``, true
     from a score of 0.5.  Null and empty texts have no rows.  With only one kind
-    of label every finding gets it.
+    of label nothing can be learned: all findings but clearly false ones stay.
     """
-    findings = stored(find_candidates(documents, path), "findings")
-    labelled = label_known_formats(findings) if labelled is None else labelled
+    findings = stored(label_clear_findings(find_candidates(documents, path)).withColumnRenamed("is_secret", "clear"), "findings")
+    reviewed = labelled is not None
+    labelled = labelled if reviewed else findings.withColumnRenamed("clear", "is_secret")
     sample = stored(sample_per_class(labelled.where("is_secret is not null"), "is_secret", "doc_id", per_class), "labelled")
     kinds = {row["is_secret"] for row in sample.select("is_secret").distinct().collect()}
     if len(kinds) == 2:
@@ -118,9 +148,10 @@ def scan_secrets(
         forest = RandomForestClassifier(labelCol="is_secret", numTrees=40, maxDepth=8, seed=7)
         model = forest.fit(stored(sample.select("is_secret", vector), "features"))
         scored = model.transform(findings.withColumn("features", vector))
-        scored = scored.withColumn("score", vector_to_array("probability")[1])
+        learned = vector_to_array("probability")[1]
+        scored = scored.withColumn("score", learned if reviewed else F.when(F.col("clear") == 1, 1.0).otherwise(learned))
     else:
-        scored = findings.withColumn("score", F.lit(float(max(kinds, default=1))))
+        scored = findings.withColumn("score", F.coalesce(F.col("clear").cast("double"), F.lit(1.0)))
     return scored.select(
         "doc_id",
         "start",
