@@ -137,3 +137,21 @@ def test_findings_stay_where_nothing_can_be_learned(spark):
     texts = ["see q7Zt+x9LmPw2/RkVb4 there", "card 4000000000000000 here"]
     table = spark.createDataFrame([(i, text, "s", "", 0) for i, text in enumerate(texts)], SCHEMA)
     assert {row["doc_id"]: row["is_secret"] for row in secrets.scan_secrets(table).collect()} == {0: True, 1: False}
+
+
+def test_short_and_unusual_secrets_are_found_by_their_names(spark):
+    # Made-up passwords and keys for the test.
+    secret = {
+        "my pw: Tr0ub4dor&3, ok": "Tr0ub4dor&3",
+        "DB_PASSWORD='größer 4 x'": "größer 4 x",
+        '{"apiKey": "QWhTzLpRkVbNmXcD"}': "QWhTzLpRkVbNmXcD",
+        "the secret key: a1!": "a1!",
+        "/login?token=x9&user=2": "x9",
+    }
+    prose = ["the key to success", "a token of thanks", "password reset page", "order 4000000000000000"] * 20
+    table = spark.createDataFrame([(i, text, "s", "", 0) for i, text in enumerate([*secret, *prose])], SCHEMA)
+    found = {(row["doc_id"], row["start"], row["length"]): row["is_secret"] for row in secrets.scan_secrets(table).collect()}
+    for i, (text, value) in enumerate(secret.items()):
+        start = len(text[: text.index(value)].encode())
+        assert found[i, start, len(value.encode())]
+    assert not any(judged for (i, *_), judged in found.items() if i >= len(secret))

@@ -1,6 +1,7 @@
 """Secret scans with a random forest that removes false findings.
 
-A pattern finds every long run of letters and digits that could be a credential.
+Patterns find every long run of letters and digits that could be a credential, and
+what follows words such as password or key, whatever its length and characters.
 The forest then judges each finding by its length, the transitions between its
 characters, how much of it frequent words cover, the path of its text and the words
 next to it.  It learns from labelled findings, or from those that are clearly
@@ -26,6 +27,14 @@ RUN = rb"A-Za-z0-9+/=_-"
 CANDIDATE = re.compile(rb"(?<![%b])(?=[A-Za-z+/=_-]*[0-9])[%b]{16,}" % (RUN, RUN))
 # Values and names of a run such as name=value; signs at its end are padding.
 PART = re.compile(rb"[^=]+(?:=+\Z)?")
+# A credential's name, perhaps as part of a longer one, and the value after it, in quotes or up to the next space.
+NAMED = re.compile(
+    rb"(?:[Pp]ass(?:w(?:or)?d|phrase|code)|PASS(?:W(?:OR)?D|PHRASE|CODE)|[Pp]wd|PWD|[Ss]ecret|SECRET|[Tt]oken|TOKEN"
+    rb"|[Cc]redential|CREDENTIAL|(?<![A-Za-z])(?:key|pw|PW)|Key|KEY|api_?key)s?(?![a-z])"
+    rb"(?:[\w.-]{0,24}[\"')\]]*[ \t]*[:=]+>?\s*|[\"')\]]*[ \t]+(?:(?:is|was)[ \t]+)?)"
+    rb"(?:\"([^\"\n]+)\"|'([^'\n]+)'|((?:(?!&\w+=)\S)+))"
+)
+CLOSING = b".,;:)]}>\"'"
 CONTEXT_BYTES = 48
 DICTIONARY_WORDS = 2000
 WORD_BUCKETS = 16
@@ -45,12 +54,23 @@ WORDS = r"^(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})(?:[+/=_-]+|$))+$"
 LONGEST_WORDS = 200
 
 
-def candidate_spans(text: bytes) -> Iterator[tuple[int, int]]:
-    """Start and end of each candidate: long runs, without the name where one has the form name=value."""
+def candidate_spans(text: bytes) -> list[tuple[int, int]]:
+    """Start and end of each candidate: long runs, without the name where one has the form name=value, and named values."""
+    spans = set()
     for run in CANDIDATE.finditer(text):
         for part in PART.finditer(text, *run.span()):
             if part.start() > run.start() or part.end() == run.end() or CANDIDATE.fullmatch(part[0]):
-                yield part.span()
+                spans.add(part.span())
+    place = 0
+    while named := NAMED.search(text, place):
+        start, end = named.span(named.lastindex)
+        if named.lastindex == 3:
+            end = start + len(named[3].rstrip(CLOSING))
+        if end > start:
+            spans.add((start, end))
+        # A short value can be a name itself, as in "secret key: ..."; a longer one covers the names in it.
+        place = start if named.end() - start <= CONTEXT_BYTES else named.end()
+    return sorted(spans)
 
 
 def find_candidates(documents: DataFrame, path: str) -> DataFrame:
@@ -64,7 +84,7 @@ def find_candidates(documents: DataFrame, path: str) -> DataFrame:
                     for start, end in candidate_spans(text):
                         near = text[max(0, start - CONTEXT_BYTES) : start], text[end : end + CONTEXT_BYTES]
                         rows.append(row)
-                        found.append((start, text[start:end].decode(), *(part.decode(errors="ignore") for part in near)))
+                        found.append((start, text[start:end].decode(errors="replace"), *(part.decode(errors="ignore") for part in near)))
                     row += 1
             starts, *strings = zip(*found) if found else ((), (), (), ())
             columns = [batch.column(0).take(pa.array(rows, pa.int64())), batch.column(1).take(pa.array(rows, pa.int64()))]
@@ -114,11 +134,11 @@ def describe(words: list[str]) -> Column:
 def label_clear_findings(findings: DataFrame) -> DataFrame:
     """Labelled findings where no reviewed ones exist; ``is_secret`` is null where neither kind is clear.
 
-    Secrets have a widespread credential format, or letters and digits after a
-    credential's name.  Numbers and plain words without such a name are none.
+    Secrets have a widespread credential format, or follow a credential's name and a
+    sign and mix letters with digits or cases as no word does.  Numbers and plain words without these are none.
     """
     announced, candidate = F.col("before").rlike(ANNOUNCED), F.col("candidate")
-    mixed = candidate.rlike("[0-9]") & candidate.rlike("[A-Za-z]")
+    mixed = candidate.rlike("[0-9]") & candidate.rlike("[A-Za-z]") | candidate.rlike("[A-Z][a-z][A-Z].*[A-Z][a-z][A-Z]")
     words = F.when(F.length(candidate) <= LONGEST_WORDS, candidate.rlike(WORDS)).otherwise(False)
     label = F.when(candidate.rlike(KNOWN_FORMATS) | (announced & mixed), 1).when(~announced & (candidate.rlike(NUMBER) | words), 0)
     return findings.withColumn("is_secret", label)
@@ -142,11 +162,13 @@ def scan_secrets(
     reviewed = labelled is not None
     labelled = labelled if reviewed else findings.withColumnRenamed("clear", "is_secret")
     sample = stored(sample_per_class(labelled.where("is_secret is not null"), "is_secret", "doc_id", per_class), "labelled")
-    kinds = {row["is_secret"] for row in sample.select("is_secret").distinct().collect()}
+    kinds = {row["is_secret"]: row["count"] for row in sample.groupBy("is_secret").count().collect()}
     if len(kinds) == 2:
         vector = array_to_vector(describe(frequent_words(findings))).alias("features")
-        forest = RandomForestClassifier(labelCol="is_secret", numTrees=40, maxDepth=8, seed=7)
-        model = forest.fit(stored(sample.select("is_secret", vector), "features"))
+        # Both kinds weigh the same, so that a few secrets are not outvoted by many false findings.
+        weight = F.when(F.col("is_secret") == 1, max(kinds.values()) / kinds[1]).otherwise(max(kinds.values()) / kinds[0])
+        forest = RandomForestClassifier(labelCol="is_secret", weightCol="weight", numTrees=40, maxDepth=8, seed=7)
+        model = forest.fit(stored(sample.select("is_secret", weight.alias("weight"), vector), "features"))
         scored = model.transform(findings.withColumn("features", vector))
         learned = vector_to_array("probability")[1]
         scored = scored.withColumn("score", learned if reviewed else F.when(F.col("clear") == 1, 1.0).otherwise(learned))
@@ -155,7 +177,7 @@ def scan_secrets(
     return scored.select(
         "doc_id",
         "start",
-        F.length("candidate").alias("length"),
+        F.octet_length("candidate").alias("length"),
         F.sha2("candidate", 256).alias("sha256"),
         "score",
         (F.col("score") >= 0.5).alias("is_secret"),
