@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.llm import bpe, exact_dedup, mixing, quality_rules, simhash
-from threadlens.llm.common import keep_listed, stored
+from threadlens.llm.common import keep_once, stored
 from threadlens.llm.queries import VOCABULARY_FILE
 from threadlens.sources.tables import read_table
 
@@ -25,13 +25,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of identical texts."""
-    return keep_listed(docs, exact_dedup.exact_duplicates(docs).where("kept"))
+    return keep_once(docs, exact_dedup.exact_duplicates(docs).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
     groups = simhash.simhash_groups(docs, shingle=4, max_bits=4)
-    return keep_listed(docs, groups.where("doc_id <=> component_id"))
+    return keep_once(docs, groups.where("doc_id <=> component_id").select("doc_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -16,3 +16,12 @@ def test_stages_keep_the_columns_of_documents(spark, odd):
 def test_stages_accept_an_empty_table(spark, odd):
     docs = spark.read.parquet(os.path.join(odd, "documents.parquet")).limit(0)
     assert all(stage(spark, docs, odd).count() == 0 for _, stage in corpus_pipeline.STAGES)
+
+
+def test_dedup_keeps_one_row_where_a_table_is_loaded_twice(spark, odd):
+    docs = spark.read.parquet(os.path.join(odd, "documents.parquet"))
+    unnamed = docs.limit(1).selectExpr("cast(null as bigint) doc_id", "'a text without a number' text", *docs.columns[2:])
+    docs = corpus_pipeline.stored(docs.unionByName(unnamed), "documents")
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies):
+        once, twice = (stage(spark, rows, odd) for rows in (docs, docs.unionByName(docs)))
+        assert sorted(map(repr, twice.collect())) == sorted(map(repr, once.collect()))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -92,8 +91,25 @@ def key_remainder(key: str, modulus: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % modulus
 
 
-def keep_listed(documents: DataFrame, listed: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents whose key occurs in ``listed``, with all their columns and repeats."""
-    name = f"key_{uuid.uuid4().hex[:8]}"
-    keys = listed.select(F.col(key).alias(name))
-    return documents.join(keys, documents[key].eqNullSafe(keys[name]), "left_semi")
+def keep_once(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents whose key occurs in ``listed``, each once, however many rows repeat its doc_id and text.
+
+    ``listed`` has ``doc_id`` and, where the text decides as well, ``text_sha256``.
+    Only documents with repeats are grouped; of theirs the smallest row stays.
+    """
+    columns = documents.columns
+    digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    hashed = documents.withColumn("text_sha256", digest)
+    counts = hashed.groupBy("doc_id", "text_sha256").count().where("count > 1")
+    repeated = stored(counts.select("doc_id", "text_sha256"), "repeated_documents")
+
+    def match(keys: DataFrame, names: list[str], how: str, rows: DataFrame) -> DataFrame:
+        renamed = keys.select(*(F.col(name).alias(f"_{name}") for name in names))
+        same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in names]
+        return rows.join(renamed, same, how)
+
+    kept = match(listed, [name for name in ("doc_id", "text_sha256") if name in listed.columns], "left_semi", hashed)
+    both = ["doc_id", "text_sha256"]
+    single = match(repeated, both, "left_anti", kept).select(*columns)
+    grouped = match(repeated, both, "left_semi", kept).groupBy(*both).agg(F.min(F.struct(*columns)).alias("row"))
+    return single.unionByName(grouped.select("row.*"))
