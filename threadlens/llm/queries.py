@@ -6,10 +6,13 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.llm import bpe, exact_dedup, langid, mixing, quality_model, quality_rules, secrets, simhash, toxicity, url_filter
+from threadlens.llm import (
+    alignment, bpe, exact_dedup, langid, mixing, quality_model, quality_rules, secrets, simhash, substring_dedup, toxicity, url_filter,
+)
 from threadlens.sources.tables import read_table
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +68,17 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Length and repetition figures of every document, and whether the quality rules keep it."""
     return quality_rules.quality_report(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages of 20 words or more that start earlier in the corpus."""
+    return substring_dedup.kept_digests(substring_dedup.remove_repeats(read_table(spark, folder, "documents")))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document.
+
+    Both vocabularies lie in the folder that ``TOKENIZER_DIR`` names.
+    """
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (VOCABULARY_FILE, PIECE_FILE))
+    return alignment.alignment_digests(alignment.align_tokens(read_table(spark, folder, "documents"), *files))
