@@ -16,6 +16,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 import tiktoken
 from pyspark import Broadcast
@@ -23,9 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm import bpe
-from threadlens.llm.common import stored, text_function
+from threadlens.llm.common import WordCodes, stored, text_function
 
 SPACE_SIGN = "▁"
+# A word with the white space before it, up to the next space, tab or line break.  Other signs, such as \r, can be one piece with the word before them.
+WORD = regex.compile(r"\s*\S+(?:[^\S \t\n]\s*\S*)*|\s+").findall
 ID_BITS = 21
 ID_MASK = (1 << ID_BITS) - 1
 # Pairs of ids whose counts fit into the memory of every worker (16 bytes each).
@@ -34,7 +37,7 @@ PAIRS_HELD = 2_000_000
 TOKENS_AT_ONCE = 1_000_000
 # From so many tokens on, equal ids of a group are counted before they are linked.
 LARGE_GROUP = 8
-NEAR_STEPS = 16
+SHORT_INTERVAL = 16
 FIGURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
@@ -73,18 +76,29 @@ class TokenizerPair:
         tokens = self.vocabulary.tokens
         return np.array([len(tokens[i]) for i in range(len(tokens))]), np.array(list(map(len, self.bytes_b)))
 
-    def encode(self, text: bytes) -> tuple[list[int], list[int]]:
-        """The ids of a space and the text; none where the tokens give other bytes."""
+    @cached_property
+    def words_b(self) -> WordCodes:
+        """The piece ids of a word and the white space before it, as bytes; -1 where they give another word."""
+        names = map(self.pieces.id_to_piece, range(self.pieces.get_piece_size()))
+        if any(regex.search(rf"[^{SPACE_SIGN}]{SPACE_SIGN}|.[\t\n]|[\t\n].", name) for name in names):
+            raise ValueError("the piece model joins words with the space after them")
+
+        def encode(word: str) -> bytes:
+            # The model puts a space before every text; a line break, which joins nothing, keeps it apart from the word.
+            ids = self.pieces.encode("\n" + word)[2:]
+            same = b"".join(map(self.bytes_b.__getitem__, ids)) == word.encode()
+            return np.array(ids if same else [-1], dtype=np.int32).tobytes()
+
+        return WordCodes(encode)
+
+    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a space and the text; none where the tokens give other bytes, which byte-level ones never do."""
         try:
-            plain = text.decode()
+            plain = " " + text.decode() if text else ""
         except UnicodeDecodeError:
-            return [], []
-        # The piece model puts the space before the text itself.
-        a, b = (self.encode_a(" " + plain), self.pieces.encode(plain)) if text else ([], [])
-        spelled = b" " + text
-        if b"".join(map(self.vocabulary.tokens.__getitem__, a)) == b"".join(map(self.bytes_b.__getitem__, b)) == spelled:
-            return a, b
-        return [], []
+            plain = ""
+        b = np.frombuffer(b"".join(map(self.words_b.__getitem__, WORD(plain))), dtype=np.int32)
+        return (np.array(self.encode_a(plain), dtype=np.int32), b) if len(b) and b.min() >= 0 else (b[:0], b[:0])
 
 
 def shared_ends(a: np.ndarray, b: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,28 +108,35 @@ def shared_ends(a: np.ndarray, b: np.ndarray, texts: np.ndarray) -> tuple[np.nda
     ``texts`` the end of each text, which both sides share.
     """
     cut_a, cut_b = np.zeros(len(a), dtype=bool), np.zeros(len(b), dtype=bool)
-    last_a, last_b = np.searchsorted(a, texts), np.searchsorted(b, texts)
-    cut_a[last_a] = cut_b[last_b] = True
-    # An interval of tokens from..last, whose last end is shared, and how many places near its middle were tried.
-    first, last = np.concatenate([[0], last_a[:-1] + 1])[: len(last_a)], last_a
+    last = np.searchsorted(a, texts)
+    cut_a[last] = cut_b[np.searchsorted(b, texts)] = True
+    # An interval of tokens first..last, whose last end is shared, and how many places near its middle were tried.
+    first = np.append(0, last + 1)[: len(last)]
     tried = np.zeros(len(first), dtype=np.int64)
+    short = []
     while len(first):
+        small = last - first < SHORT_INTERVAL
+        short.append((first[small], last[small]))
+        first, last, tried = first[~small], last[~small], tried[~small]
         at = (first + last) // 2 + (tried + 1) // 2 * np.where(tried % 2, 1, -1)
-        far = tried == NEAR_STEPS
+        far = tried == SHORT_INTERVAL
         for i in np.flatnonzero(far):
             at[i] = _nearest_shared(a, b, first[i], last[i])
-        inside = (at >= first) & (at < last)
-        place = np.searchsorted(b, a[np.where(inside, at, last)])
-        found = inside & (b[place] == a[np.where(inside, at, last)])
+        place = np.searchsorted(b, a[at])
+        found = (at < last) & (b[place] == a[at])
         cut_a[at[found]] = cut_b[place[found]] = True
-        missed = ~found & ~far & (tried <= last - first + 1)
+        missed = ~found & ~far
         first, last, tried = (
             np.concatenate([first[found], at[found] + 1, first[missed]]),
             np.concatenate([at[found], last[found], last[missed]]),
             np.concatenate([np.zeros(2 * int(found.sum()), dtype=np.int64), tried[missed] + 1]),
         )
-        longer = last > first
-        first, last, tried = first[longer], last[longer], tried[longer]
+    # Halving short intervals further costs more than looking up each of their ends.
+    opened, closed = (np.bincount(np.concatenate(ends), minlength=len(a) + 1) for ends in (zip(*short) if short else ([first], [last])))
+    at = np.flatnonzero(np.cumsum(opened[:-1] - np.append(0, closed[:-2])) > 0) if len(a) else first
+    place = np.searchsorted(b, a[at])
+    found = b[place] == a[at]
+    cut_a[at[found]] = cut_b[place[found]] = True
     return cut_a, cut_b
 
 
@@ -130,7 +151,7 @@ def align(pair: TokenizerPair, texts: list[bytes]) -> dict[str, pa.Array]:
     """The ids of both sides of each text, doubled, plus one where a group ends."""
     encoded = list(zip(*map(pair.encode, texts))) or [(), ()]
     counts = [np.fromiter(map(len, ids), np.int64, len(texts)) for ids in encoded]
-    ids = [np.concatenate([np.zeros(0, dtype=np.int64), *(np.array(own, dtype=np.int64) for own in side)]) for side in encoded]
+    ids = [np.concatenate([np.zeros(0, dtype=np.int32), *side]) for side in encoded]
     ends = [np.cumsum(sizes[own]) for sizes, own in zip(pair.sizes, ids)]
     cuts = shared_ends(*ends, ends[0][np.cumsum(counts[0])[counts[0] > 0] - 1])
     return {
