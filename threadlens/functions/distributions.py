@@ -88,6 +88,29 @@ def f_upper(f: float, d1: float, d2: float) -> float:
     return incomplete_beta(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
 
 
+def chi_square_2_upper(x: float) -> float:
+    """P(X >= x) for the chi-square distribution with 2 degrees of freedom."""
+    return math.exp(-x / 2.0)
+
+
+def skewness_z(skew: float, n: int) -> float:
+    """D'Agostino's normal score of a sample's skewness under normality, for n of at least 8."""
+    y = skew * math.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
+    beta = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    w2 = math.sqrt(2.0 * (beta - 1.0)) - 1.0
+    return math.asinh(y / math.sqrt(2.0 / (w2 - 1.0))) / math.sqrt(0.5 * math.log(w2))
+
+
+def kurtosis_z(kurtosis: float, n: int) -> float:
+    """Anscombe and Glynn's normal score of a sample's kurtosis (3 for a normal one)."""
+    mean = 3.0 * (n - 1) / (n + 1)
+    variance = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) ** 2 * (n + 3) * (n + 5))
+    skew = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    a = 6.0 + 8.0 / skew * (2.0 / skew + math.sqrt(1.0 + 4.0 / skew**2))
+    ratio = (1.0 - 2.0 / a) / (1.0 + (kurtosis - mean) / math.sqrt(variance) * math.sqrt(2.0 / (a - 4.0)))
+    return (1.0 - 2.0 / (9.0 * a) - math.cbrt(ratio)) / math.sqrt(2.0 / (9.0 * a))
+
+
 _erfc = np.frompyfunc(math.erfc, 1, 1)
 
 

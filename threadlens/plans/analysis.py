@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from threadlens.config import job_dir
 from threadlens.functions.time import year_quarter_key
-from threadlens.operators import quality, stats, summaries
+from threadlens.operators import factors, quality, stats, summaries
 from threadlens.operators.joins import materialize
 from threadlens.plans import activity as activity_jobs
-from threadlens.plans import reports
+from threadlens.plans import models, reports
 from threadlens.sources.files import read_json, write_json
 from threadlens.sources.tables import read_table
 
@@ -138,6 +138,16 @@ def author_month_ols_fit(spark: SparkSession, folder: str) -> DataFrame:
     return _author_month_model(spark, folder)[1]
 
 
+def author_month_ols_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Tests of the residuals of the month-and-author regression, in month and author order, and its condition number."""
+    return factors.residual_diagnostics(activity_jobs.author_month_activity(spark, folder), "n", ["month", "author"])
+
+
+def score_factor_tests(spark: SparkSession, folder: str, year: int = models.MODEL_YEAR) -> DataFrame:
+    """Which of the classifiers' features explain one year's post scores with the other three held fixed."""
+    return factors.factor_tests(models.year_model_rows(spark, folder, year), "score", ["subreddit", "month", "hour", "day"])
+
+
 def seasonality_rank_test(spark: SparkSession, folder: str) -> DataFrame:
     """Mann-Whitney U between the month numbers and the top commenters' monthly totals.
 
