@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from tests.scans import counted_rows
 from tests.oracle import duck, rows_of
 from threadlens.operators import stats, summaries
 from threadlens.plans import analysis, reports
@@ -132,3 +133,15 @@ def test_trend_by_run_ends_with_the_trend_over_all_years(spark, odd, tmp_path):
     assert len(rows) == 2 * len({row[0] for row in rows})
     again = analysis.controversy_trend_by_run(spark, odd, out=str(tmp_path / "summary"))
     assert rows_of([tuple(row) for row in again.collect()]) == rows_of(rows)
+
+
+def test_reports_read_their_rows_once(spark, sf001):
+    timed, read = counted_rows(reports.timed_study_posts(spark, sf001).select("subreddit", "ts", "score"))
+    rows = reports.timed_study_posts(spark, sf001).count()
+    for approximate in (False, True):
+        before = read.value
+        reports.yearly_quartiles(timed, approximate).collect()
+        assert read.value - before == rows
+    samples, read = counted_rows(spark.range(5000).selectExpr("id % 3 = 0 as sample", "cast(id * 7 % 900 as double) as value"))
+    stats.mann_whitney_u(samples).collect()
+    assert read.value == 5000

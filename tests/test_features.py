@@ -62,6 +62,19 @@ def test_append_training_year_is_idempotent(spark, sf001, tmp_path):
     assert_same(got, models.APPEND_TRAINING_YEAR_SQL, sf001)
 
 
+def test_years_are_replaced_together_in_one_scan(spark, sf001, tmp_path):
+    from tests.scans import counted_rows
+    from threadlens.sources.tables import read_table
+
+    posts, out = read_table(spark, sf001, "submissions"), str(tmp_path / "yearly")
+    models.write_feature_years(posts, out)
+    changed, read = counted_rows(posts.where("year <> 2018 and score > 10"))
+    models.write_feature_years(changed, out, [2018, 2019, 2020])
+    assert read.value == posts.where("year in (2019, 2020) and score > 10").count() or read.value == changed.count()
+    rerun = f"SELECT * FROM ({models.APPEND_TRAINING_YEAR_SQL}) WHERE year NOT IN (2018, 2019, 2020) OR year <> 2018 AND score > 10"
+    assert_same(models.read_yearly_features(spark, out), rerun, sf001)
+
+
 def test_community_codes_known_answer(spark):
     rows = spark.createDataFrame([("beta",), ("Zeta",), ("alpha",), ("beta",)], "subreddit string")
     assert sorted(tuple(r) for r in features.community_codes(rows).collect()) == [("Zeta", 0), ("alpha", 1), ("beta", 2)]

@@ -247,6 +247,38 @@ def test_consolidate_extracts_stacks_folders(spark, sf001, tmp_path):
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
 
 
+@pytest.mark.parametrize("which", DATASETS)
+def test_consolidated_extracts_match_sql(spark, request, which, tmp_path):
+    folder, out = request.getfixturevalue(which), str(tmp_path / "all")
+    for _ in range(2):
+        assert_same(ingest.consolidate_extracts(spark, folder, out=out), ingest.CONSOLIDATE_EXTRACTS_SQL, folder)
+    some = ingest.consolidate_extracts(spark, folder, years=[2020, 2018, 1999], out=str(tmp_path / "some"))
+    assert_same(some, f"SELECT * FROM ({ingest.CONSOLIDATE_EXTRACTS_SQL}) WHERE year IN (2018, 2020)", folder)
+    assert ingest.consolidate_extracts(spark, folder, years=[1999], out=str(tmp_path / "none")).count() == 0
+
+
+def test_consolidation_takes_the_fields_from_the_files(spark, tmp_path):
+    from threadlens.operators.extract import consolidate_extracts
+
+    for name, text in {"a": '{"id": "1", "author": "007", "new": 5}', "b": '{"author": "x", "id": "2", "at": "12.0"}', "c": ""}.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "part.json").write_text(text)
+    fields = consolidate_extracts(spark, [str(tmp_path / name) for name in "abc"], str(tmp_path / "out"))
+    back = spark.read.schema(fields).json(str(tmp_path / "out"))
+    assert dict(back.dtypes) == {"id": "string", "author": "string", "new": "bigint", "at": "string"}
+    assert sorted(map(tuple, back.select("id", "author", "new", "at").collect())) == [("1", "007", 5, None), ("2", "x", None, "12.0")]
+    assert consolidate_extracts(spark, [str(tmp_path / "c")], str(tmp_path / "empty")) is None
+
+
+def test_csv_types_are_inferred(spark, tmp_path):
+    from threadlens.sources.files import read_csv
+
+    (tmp_path / "scores.csv").write_text('name,score,share\nada,3,0.5\n"",-1,\n,,2\n')
+    table = read_csv(spark, str(tmp_path / "scores.csv"))
+    assert dict(table.dtypes) == {"name": "string", "score": "int", "share": "double"}
+    assert [tuple(row) for row in table.collect()] == [("ada", 3, 0.5), ("", -1, None), (None, None, 2.0)]
+
+
 @pytest.mark.parametrize("which", DATASETS)
 def test_line_checks_match_sql(spark, request, which, tmp_path):
     folder = request.getfixturevalue(which)

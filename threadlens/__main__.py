@@ -28,13 +28,14 @@ JOBS = (
     reports.standout_authors, reports.hourly_weekday_activity, reports.community_year_overview,
     reports.score_timeline, reports.score_timeline_monthly, reports.monthly_controversy_rate,
     reports.comment_delay_buckets, reports.thread_reply_depth, reports.troublemakers, reports.discussion_coverage,
-    ingest.extract_communities, ingest.extract_yearly_dumps, ingest.merge_gzip_json, ingest.compact_json_folders, ingest.parse_dump_records,
+    ingest.extract_communities, ingest.consolidate_extracts, ingest.extract_yearly_dumps, ingest.merge_gzip_json, ingest.compact_json_folders, ingest.parse_dump_records,
     ingest.year_from_folder, ingest.list_gzip_part_lines, ingest.quarantine_bad_lines,
     snapshots.latest_comment_snapshots, snapshots.latest_submission_snapshots,
     analysis.invalid_comment_rows, analysis.community_tukey_hsd, analysis.controversy_trend,
     analysis.controversy_trend_by_run, analysis.controversy_fitted_series, analysis.controversy_residual_bins,
     analysis.author_seasonality, analysis.community_score_report, analysis.author_month_ols,
-    analysis.author_month_ols_fit, analysis.seasonality_rank_test, analysis.self_vs_link_rank_test,
+    analysis.author_month_ols_fit, analysis.author_month_ols_diagnostics, analysis.score_factor_tests,
+    analysis.seasonality_rank_test, analysis.self_vs_link_rank_test,
     models.training_features, models.features_csv_round_trip, models.append_training_years, models.community_codes,
     models.train_valid_split, models.min_max_scaled_features, models.knn_score_classes, models.naive_bayes_scores,
     models.random_forest_scores, models.compare_classifiers, models.predict_next_year_scores,

@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from threadlens.schemas import COMMENT_SCHEMA, POST_SCHEMA
 from threadlens.sources.files import read_json, write_json
 from threadlens.sources.tables import keep_allowed
 
@@ -37,24 +37,27 @@ def compact_records(records: DataFrame, target: str, mode: str = "append", n_fil
     write_json(records, target, mode=mode, n_files=n_files)
 
 
-def compact_json_folder(
-    spark: SparkSession, source: str, target: str, mode: str = "append", n_files: int | None = None
-) -> None:
-    """Append all records of a JSON-lines folder (comment schema) to ``target`` as new parts."""
-    compact_records(read_json(spark, source, schema=COMMENT_SCHEMA), target, mode, n_files)
+def store_yearly_extracts(rows: DataFrame, out: str) -> None:
+    """Write one gzip JSON-lines extract per filing year, ``out/filed=<year>/``, in one scan; rows without a year are in none."""
+    filed = rows.where(F.col("year").isNotNull()).withColumn("filed", F.col("year"))
+    filed.write.mode("overwrite").partitionBy("filed").option("compression", "gzip").json(out)
 
 
 def consolidate_extracts(
-    spark: SparkSession,
-    paths: list[str],
-    out: str,
-    kind: str = "comments",
-    mode: str = "append",
-    n_files: int | None = None,
-) -> None:
-    """Stack several yearly extract folders (JSON lines, fixed schema of ``kind``) into ``out``.
-
-    Repeats are kept; the folders are read in one multi-path scan.
+    spark: SparkSession, paths: list[str], out: str, mode: str = "overwrite", n_files: int | None = None
+) -> StructType | None:
+    """Stack yearly extract folders (JSON lines) into one dataset ``out`` and return its fields.
+
+    The fields are those that the files hold: they match by name, and one that
+    an extract lacks is null in its rows.  Text stays text, repeats are kept, and
+    the folders are read in one multi-path scan.  Extracts without any record
+    give an empty dataset, which has no fields.
     """
-    schema = COMMENT_SCHEMA if kind == "comments" else POST_SCHEMA
-    compact_records(read_json(spark, paths, schema=schema), out, mode=mode, n_files=n_files)
+    # Null fields are not written, so without a line there is nothing to take fields from.
+    lines = spark.read.text(paths)
+    if lines.isEmpty():
+        lines.select("value").write.mode(mode).text(out)
+        return None
+    records = read_json(spark, paths)
+    compact_records(records, out, mode=mode, n_files=n_files)
+    return records.schema

@@ -24,12 +24,12 @@ CODES_BROADCAST_LIMIT = 1_000_000
 SPLIT_BUCKET_BITS = 16
 
 
-def training_features(submissions: DataFrame) -> DataFrame:
-    """One feature row per post row: copied fields plus the UTC posting hour and ISO weekday."""
+def training_features(submissions: DataFrame, *more: str) -> DataFrame:
+    """One feature row per post row: copied fields plus the UTC posting hour and ISO weekday, and ``more`` columns."""
     e = epoch_seconds("created_utc")
     return submissions.select(
         "id", "author", "num_comments", "score", "subreddit", "month",
-        utc_hour(e).alias("hour"), iso_weekday(e).alias("day"),
+        utc_hour(e).alias("hour"), iso_weekday(e).alias("day"), *more,
     )
 
 

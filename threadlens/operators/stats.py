@@ -13,6 +13,7 @@ import math
 from collections.abc import Sequence
 
 import pandas as pd
+from py4j.protocol import Py4JJavaError
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -34,7 +35,7 @@ OLS_FIT_SCHEMA = (
     "log_likelihood double, aic double, bic double"
 )
 RANK_TEST_SCHEMA = "n1 bigint, n2 bigint, u1 double, z double, p_value double, method string"
-# Value buckets used to rank distinct values without a single-task sort.
+# Value ranges used to rank distinct values without a single-task sort.
 RANK_BUCKETS = 64
 
 
@@ -181,8 +182,10 @@ def categorical_ols(df: DataFrame, response: str, factors: Sequence[str]) -> tup
         try:
             errs = [float(e) for e in model.summary.coefficientStandardErrors]
             std_errs = [errs[-1]] + (errs[:-1] if dummies else [])
-        except Exception:  # a singular design has no standard errors; its tests stay null
-            std_errs = [None] * p
+        except Py4JJavaError as error:
+            # A singular design has no standard errors, and its tests stay null; any other failure is one of the job.
+            if "UnsupportedOperationException" not in error.java_exception.getClass().getName():
+                raise
     crit = dist.t_quantile(0.975, dof) if dof > 0 else None
     coef_rows = []
     for term, b, se in zip(terms, coefs, std_errs):
@@ -214,26 +217,17 @@ def categorical_ols(df: DataFrame, response: str, factors: Sequence[str]) -> tup
 def ranked_distinct(df: DataFrame, value: str, weight: str, buckets: int = RANK_BUCKETS) -> DataFrame:
     """Add ``below``: the total ``weight`` of rows with a smaller ``value``.
 
-    Values are cut into ranges by sketch quantiles, each range is ordered in
-    its own task, and range totals (one row per range) give the offsets, so
-    no task sorts all values.
+    The rows are dealt into ranges of the value once and stored.  Each range is
+    ordered in its own task, and the totals of the ranges before it (one row per
+    range) give its offset, so no task sorts all values and ``df`` is read once.
     """
-    cuts = df.agg(F.percentile_approx(value, [i / buckets for i in range(1, buckets)], 1000).alias("c")).first()["c"]
-    bounds = sorted(set(cuts or []))
-    bucket = sum((F.col(value) > F.lit(b)).cast("int") for b in bounds) if bounds else F.lit(0)
-    tagged = df.withColumn("_bucket", bucket)
-    totals = sorted(
-        (r["_bucket"], r["_t"]) for r in tagged.groupBy("_bucket").agg(F.sum(weight).alias("_t")).collect()
-    )
-    offsets, run = {}, 0
-    for b, t in totals:
-        offsets[b] = run
-        run += t
-    offset_of = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o))]) if offsets else None
-    w = Window.partitionBy("_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    local = F.coalesce(F.sum(weight).over(w), F.lit(0))
-    start = offset_of[F.col("_bucket")] if offset_of is not None else F.lit(0)
-    return tagged.withColumn("below", (local + start).cast("long")).drop("_bucket")
+    ranged = materialize(df.repartitionByRange(buckets, value).withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_range").agg(F.sum(weight).alias("_t"))
+    offsets = totals.select("_range", F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum(weight).over(within), F.lit(0)) + F.col("_offset")
+    return ranged.join(F.broadcast(offsets), "_range").withColumn("below", below.cast("long")).drop("_range", "_offset")
 
 
 def mann_whitney_u(samples: DataFrame, value: str = "value", sample: str = "sample") -> DataFrame:

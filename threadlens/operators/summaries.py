@@ -25,18 +25,26 @@ def mean_or_null(total: Column, count: Column) -> Column:
 def exact_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
-    """Per group: min, max and linear-interpolated quantiles of the non-null ``value``.
+    """Per group: min, max and linear-interpolated quantiles of the non-null ``value``; see ``quantiles_of_counts``."""
+    return quantiles_of_counts(value_counts(df, keys, value), keys, value, probs, names)
+
+
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Rows per group and distinct value, null included, as ``_c``."""
+    return df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+
+
+def quantiles_of_counts(
+    counts: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str]
+) -> DataFrame:
+    """Per group: min, max and linear-interpolated quantiles of the non-null values in ``value_counts``.
 
     A quantile at p interpolates at 0-based position ``(n - 1) * p`` of the
     sorted values (1, 2, 4, 10 give 1.75 at p = 0.25).  Output columns are
     ``keys``, ``Min``, the ``names`` and ``Max``, all doubles.
     """
     keys = list(keys)
-    counted = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
+    counted = counts.where(F.col(value).isNotNull())
     ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
     cum = counted.withColumn("_cum", F.sum("_c").over(ordered)).withColumn("_n", F.sum("_c").over(whole))
@@ -66,11 +74,12 @@ def approx_quantiles(
     Each estimate is an observed value whose rank is within ``relative_error``
     times n of the target rank; min and max stay exact.  The sketch is merged
     map-side, so memory per group stays fixed however large the group is.
+    A group without values has nulls.
     """
     accuracy = int(round(1.0 / relative_error))
     v = F.col(value)
     q = F.percentile_approx(v, list(probs), accuracy)
-    out = df.where(v.isNotNull()).groupBy(*keys).agg(
+    out = df.groupBy(*keys).agg(
         F.min(v).cast("double").alias("Min"), q.alias("_q"), F.max(v).cast("double").alias("Max")
     )
     cols = [*keys, "Min", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)], "Max"]

@@ -235,16 +235,21 @@ def community_score_report(spark: SparkSession, folder: str, alpha: float = 0.05
     Holds the pairwise significance tests, monthly mean scores and yearly score
     distributions of the study communities.  The points of the score-over-time
     chart, with all communities and without the outlier, and the yearly
-    distributions as CSV are written beside it.
+    distributions as CSV are written beside it.  The study communities' posts are
+    read once and stored with the columns that all parts share.
     """
     out = out or job_dir(spark, "community_score_report")
-    write_json(reports.score_timeline(spark, folder, exclude=None), os.path.join(out, "timeline_all"))
-    write_json(reports.score_timeline(spark, folder), os.path.join(out, "timeline"))
-    yearly = reports.yearly_score_quartiles(spark, folder, out=os.path.join(out, "yearly"))
+    stored = os.path.join(out, "posts")
+    reports.study_posts(spark, folder).select("id", "created_utc", "score", "subreddit").write.mode("overwrite").parquet(stored)
+    posts = spark.read.parquet(stored)
+    timed = reports.timed_posts(posts)
+    write_json(reports.timeline_points(timed, exclude=None), os.path.join(out, "timeline_all"))
+    write_json(reports.timeline_points(timed), os.path.join(out, "timeline"))
+    yearly = reports.write_yearly_quartiles(timed, os.path.join(out, "yearly"))
     none = F.lit(None).cast("string")
     keys = {"subreddit": F.col("subreddit"), "versus": none, "period": none}
-    tukey = community_tukey_hsd(spark, folder, alpha)
-    monthly = reports.monthly_mean_score(spark, folder)
+    tukey = stats.tukey_hsd(posts, "subreddit", "score", alpha)
+    monthly = reports.monthly_means(timed)
     parts = [
         _figures("tukey", tukey, keys | {"subreddit": F.col("group1"), "versus": F.col("group2")},
                  ["meandiff", "p_adj", "lower", "upper", "reject"]),

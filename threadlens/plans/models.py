@@ -4,10 +4,11 @@ scaling and three classifiers compared on one year of posts."""
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml.classification import NaiveBayesModel, RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.config import job_dir
@@ -42,23 +43,33 @@ def features_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return read_features(spark, out)
 
 
-def append_training_year(spark: SparkSession, submissions: DataFrame, year: int, out: str) -> None:
-    """Write one filing year of post features into ``out/year=<year>/`` as CSV with a header.
+def write_feature_years(submissions: DataFrame, out: str, years: Sequence[int] | None = None) -> None:
+    """Write filing years of post features into ``out/year=<year>/`` as CSV with a header, in one scan of the posts.
 
-    Only that year's folder is overwritten, so a rerun or a restart after a stop
-    replaces the year instead of adding to it, even when it has no rows left,
-    while other years stay untouched.
+    ``years`` names the years of this run, by default all that occur.  Only their
+    folders are replaced, and only once all rows are written, so a rerun or a
+    restart after a stop never adds to a year, while other years stay untouched.
+    A named year without rows becomes empty.
     """
-    rows = features.training_features(submissions.where(F.col("year") == year))
-    (
-        rows.write.mode("overwrite")
-        .option("header", "true")
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(os.path.join(out, f"year={year}"))
-    )
+    wanted = F.col("year").isNotNull() if years is None else F.col("year").isin(list(years))
+    rows = features.training_features(submissions.where(wanted), "year")
+    found = Observation("rows per year")
+    if years:
+        rows = rows.observe(found, *(F.count(F.when(F.col("year") == year, 1)).alias(str(year)) for year in years))
+    _write_features(rows.write.partitionBy("year").option("partitionOverwriteMode", "dynamic"), out)
+    for year in [year for year in years or [] if not found.get[str(year)]]:
+        empty = submissions.sparkSession.createDataFrame([], features.FEATURE_SCHEMA)
+        _write_features(empty.write, os.path.join(out, f"year={year}"))
+
+
+def _write_features(writer: DataFrameWriter, path: str) -> None:
+    quoting = {"nullValue": "", "emptyValue": '""', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    writer.mode("overwrite").options(header="true", **quoting).csv(path)
+
+
+def append_training_year(spark: SparkSession, submissions: DataFrame, year: int, out: str) -> None:
+    """Add one filing year of post features to ``out``, replacing what it holds of that year."""
+    write_feature_years(submissions, out, [year])
 
 
 def read_yearly_features(spark: SparkSession, out: str) -> DataFrame:
@@ -67,17 +78,12 @@ def read_yearly_features(spark: SparkSession, out: str) -> DataFrame:
     return rows.select("id", "author", "num_comments", "score", "subreddit", "year", "month", "hour", "day")
 
 
-def append_training_years(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Add every filing year of post features to a CSV folder, one run per year; returns the folder.
-
-    The distinct filing years are a short list; each is its own run of
-    ``append_training_year``.
-    """
-    posts = read_table(spark, folder, "submissions")
+def append_training_years(
+    spark: SparkSession, folder: str, out: str | None = None, years: list[int] | None = None
+) -> DataFrame:
+    """Add every filing year of post features to a CSV folder, or only ``years``; returns the folder."""
     out = out or os.path.join(job_dir(spark, "append_training_year"), "features")
-    years = sorted(r["year"] for r in posts.select("year").where(F.col("year").isNotNull()).distinct().collect())
-    for y in years:
-        append_training_year(spark, posts, y, out)
+    write_feature_years(read_table(spark, folder, "submissions"), out, years)
     return read_yearly_features(spark, out)
 
 

@@ -26,15 +26,15 @@ def study_posts(spark: SparkSession, folder: str) -> DataFrame:
     return study_filter(read_table(spark, folder, "submissions"), read_table(spark, folder, "communities"))
 
 
+def timed_posts(posts: DataFrame) -> DataFrame:
+    """Posts with a valid ``created_utc``, with ``ts`` as UTC wall-clock time."""
+    e = epoch_seconds("created_utc")
+    return posts.withColumn("_e", e).where(F.col("_e").isNotNull()).withColumn("ts", utc_timestamp(F.col("_e")))
+
+
 def timed_study_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Study-community posts with a valid ``created_utc``, with ``ts`` as UTC wall-clock time."""
-    e = epoch_seconds("created_utc")
-    return (
-        study_posts(spark, folder)
-        .withColumn("_e", e)
-        .where(F.col("_e").isNotNull())
-        .withColumn("ts", utc_timestamp(F.col("_e")))
-    )
+    return timed_posts(study_posts(spark, folder))
 
 
 def comment_post_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,24 +62,32 @@ def quarterly_controversy(spark: SparkSession, folder: str, out: str | None = No
 
 def monthly_mean_score(spark: SparkSession, folder: str) -> DataFrame:
     """Mean post score per study community and UTC calendar month of posting."""
-    rows = timed_study_posts(spark, folder)
-    return rows.groupBy("subreddit", year_month("ts").alias("year_month")).agg(
+    return monthly_means(timed_study_posts(spark, folder))
+
+
+def monthly_means(posts: DataFrame) -> DataFrame:
+    """Mean score per community and UTC calendar month of timed posts."""
+    return posts.groupBy("subreddit", year_month("ts").alias("year_month")).agg(
         F.count("score").alias("n"), F.avg("score").alias("mean_score")
     )
 
 
-def _yearly_quartiles(spark: SparkSession, folder: str, approximate: bool) -> DataFrame:
-    rows = timed_study_posts(spark, folder).select(
-        F.col("subreddit").alias("Subreddit"), F.year("ts").alias("Year"), "score"
-    )
+def yearly_quartiles(posts: DataFrame, approximate: bool = False) -> DataFrame:
+    """Five-number summary per community and UTC year of timed posts, over the full grid.
+
+    The posts are read once: what is stored of them, the count of every score per
+    community and year (or, for ``approximate``, the sketches' results), gives
+    both the grid and the quartiles.
+    """
+    rows = posts.select(F.col("subreddit").alias("Subreddit"), F.year("ts").alias("Year"), "score")
+    keys, quartiles = ["Subreddit", "Year"], (QUARTILE_PROBS, QUARTILE_NAMES)
     if approximate:
-        stats = summaries.approx_quantiles(rows, ["Subreddit", "Year"], "score", QUARTILE_PROBS, QUARTILE_NAMES)
+        stored = stats = materialize(summaries.approx_quantiles(rows, keys, "score", *quartiles))
     else:
-        stats = summaries.exact_quantiles(rows, ["Subreddit", "Year"], "score", QUARTILE_PROBS, QUARTILE_NAMES)
-    grid = summaries.dense_grid(rows, "Subreddit", "Year")
-    return grid.join(stats, ["Subreddit", "Year"], "left").select(
-        "Subreddit", "Year", "Min", *QUARTILE_NAMES, "Max"
-    )
+        stored = materialize(summaries.value_counts(rows, keys, "score"))
+        stats = summaries.quantiles_of_counts(stored, keys, "score", *quartiles)
+    grid = summaries.dense_grid(stored, *keys)
+    return grid.join(stats, keys, "left").select(*keys, "Min", *QUARTILE_NAMES, "Max")
 
 
 def write_sorted_report(report: DataFrame, path: str, keys: list[str]) -> None:
@@ -92,15 +100,20 @@ def yearly_score_quartiles(spark: SparkSession, folder: str, out: str | None = N
 
     Writes the report as CSV with a header, sorted by community then year.
     """
-    report = _yearly_quartiles(spark, folder, approximate=False)
     out = out or job_dir(spark, "yearly_score_quartiles")
+    return write_yearly_quartiles(timed_study_posts(spark, folder), out)
+
+
+def write_yearly_quartiles(posts: DataFrame, out: str) -> DataFrame:
+    """Write the yearly quartiles of timed posts as one sorted CSV under ``out`` and return them."""
+    report = materialize(yearly_quartiles(posts))
     write_sorted_report(report, os.path.join(out, "report"), ["Subreddit", "Year"])
     return report
 
 
 def approx_yearly_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Five-number summary with sketch quantiles (rank error 0.1%), for very large cells."""
-    return _yearly_quartiles(spark, folder, approximate=True)
+    return yearly_quartiles(timed_study_posts(spark, folder), approximate=True)
 
 
 def score_histogram(spark: SparkSession, folder: str, bins: int = 10) -> DataFrame:
@@ -173,9 +186,12 @@ def community_year_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_timeline(spark: SparkSession, folder: str, exclude: str | None = OUTLIER_COMMUNITY) -> DataFrame:
     """Points (id, ts, score, subreddit) of study-community posts, optionally without one community."""
-    rows = timed_study_posts(spark, folder)
-    if exclude is not None:
-        rows = rows.where(F.col("subreddit") != F.lit(exclude))
+    return timeline_points(timed_study_posts(spark, folder), exclude)
+
+
+def timeline_points(posts: DataFrame, exclude: str | None = OUTLIER_COMMUNITY) -> DataFrame:
+    """Points (id, ts, score, subreddit) of timed posts, optionally without one community."""
+    rows = posts if exclude is None else posts.where(F.col("subreddit") != F.lit(exclude))
     return rows.select("id", "ts", "score", "subreddit")
 
 
