@@ -1,6 +1,8 @@
 import os
+import random
 
 from threadlens.llm import langid, quality_model, toxicity
+from threadlens.llm.common import labelled_texts
 from threadlens.llm.queries import document_quality, document_toxicity, languages
 
 
@@ -41,3 +43,18 @@ def test_classifiers_without_labels(spark):
     assert [row["predicted"] for row in scores] == [0, 0] and all(0 <= row["score"] <= 1 for row in scores)
     rated = quality_model.rate_quality(table, quality_model.graded_labels(none)).collect()
     assert [(row["expected_grade"], row["selected"]) for row in rated] == [(None, False)] * 2
+
+
+def test_classifiers_with_repeated_rows_and_columns_named_like_labels(spark):
+    # Made-up texts: one kind of word for each label, among words that tell nothing.
+    random_ = random.Random(1)
+    prose = [" ".join(random_.choices(["the", "tree", "river", "old", "house", "sun"], k=20)) for _ in range(400)]
+    rows = [(i, text + (" vile scum" if i % 2 else " kind words") * 4, "en", -1, -1, -1) for i, text in enumerate(prose)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, grade int, toxic int, quality int")
+    labels = spark.createDataFrame([(i, i % 2, 1 - i % 2) for i in range(400)], "doc_id bigint, toxic int, quality int")
+    twice = [table.unionByName(table), labels.unionByName(labels)]
+    scored = toxicity.score_toxicity(*twice).collect()
+    assert len(scored) == 800 and all(row["predicted"] == row["doc_id"] % 2 for row in scored)
+    rated = quality_model.rate_quality(twice[0], quality_model.graded_labels(twice[1])).collect()
+    assert len(rated) == 800 and all(row["selected"] == (row["doc_id"] % 2 == 0) for row in rated)
+    assert labelled_texts(*twice, "toxic", 30).count() == 60

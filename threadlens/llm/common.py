@@ -73,19 +73,32 @@ class WordCodes(dict):
         return value
 
 
-def sample_per_class(rows: DataFrame, label: str, key: str, per_class: int) -> DataFrame:
-    """At most ``per_class`` rows of each label: those whose key hashes lowest.
+def sample_per_class(rows: DataFrame, label: str, key: str, per_class: int, *ties: str) -> DataFrame:
+    """At most ``per_class`` rows of each label: those whose key hashes lowest, rows of one key by ``ties``.
 
     A first choice within parts of each label leaves few rows for the second,
     however many a label has.
     """
     place = F.xxhash64(F.col(key).cast("string"))
     for within in ([label, F.pmod(place, F.lit(256))], [label]):
-        ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*within).orderBy(place, key)))
+        ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy(*within).orderBy(place, key, *ties)))
         rows = ranked.where(F.col("_rank") <= per_class).drop("_rank")
     return rows
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, per_class: int, *more: str) -> DataFrame:
+    """Labelled documents to learn from: ``doc_id``, ``label``, ``text`` (null is empty) and ``more`` columns.
+
+    At most ``per_class`` rows of each label, those whose doc_id hashes lowest,
+    however many rows of either table repeat a doc_id.  Other columns of the
+    documents may have any name.
+    """
+    known = labels.where(F.col(label).isNotNull()).select("doc_id", label)
+    chosen = F.broadcast(sample_per_class(known, label, "doc_id", per_class).distinct())
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"), *more)
+    return sample_per_class(texts.join(chosen, "doc_id"), label, "doc_id", per_class, "text")
+
+
 def key_remainder(key: str, modulus: int) -> Column:
     """The CRC-32 of a key's digits, modulo ``modulus``: a split that any tool can repeat."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % modulus
@@ -95,21 +108,20 @@ def keep_once(documents: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents whose key occurs in ``listed``, each once, however many rows repeat its doc_id and text.
 
     ``listed`` has ``doc_id`` and, where the text decides as well, ``text_sha256``.
-    Only documents with repeats are grouped; of theirs the smallest row stays.
+    Of rows with the same doc_id and text the one that comes first as JSON
+    stays.  All columns keep their values, whatever their names and types.
     """
-    columns = documents.columns
+    # The row travels as one value, so that its columns never meet the names used here.
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
-    hashed = documents.withColumn("text_sha256", digest)
-    counts = hashed.groupBy("doc_id", "text_sha256").count().where("count > 1")
-    repeated = stored(counts.select("doc_id", "text_sha256"), "repeated_documents")
+    rows = documents.select("doc_id", digest.alias("text_sha256"), F.struct("*").alias("document"))
+    both = ["doc_id", "text_sha256"]
+    repeated = stored(rows.groupBy(*both).count().where("count > 1").select(*both), "repeated_documents")
 
-    def match(keys: DataFrame, names: list[str], how: str, rows: DataFrame) -> DataFrame:
+    def match(keys: DataFrame, names: list[str], how: str, found: DataFrame) -> DataFrame:
         renamed = keys.select(*(F.col(name).alias(f"_{name}") for name in names))
-        same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in names]
-        return rows.join(renamed, same, how)
+        return found.join(renamed, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in names], how)
 
-    kept = match(listed, [name for name in ("doc_id", "text_sha256") if name in listed.columns], "left_semi", hashed)
-    both = ["doc_id", "text_sha256"]
-    single = match(repeated, both, "left_anti", kept).select(*columns)
-    grouped = match(repeated, both, "left_semi", kept).groupBy(*both).agg(F.min(F.struct(*columns)).alias("row"))
-    return single.unionByName(grouped.select("row.*"))
+    kept = match(listed, [name for name in both if name in listed.columns], "left_semi", rows)
+    single = match(repeated, both, "left_anti", kept).select("document")
+    grouped = match(repeated, both, "left_semi", kept).groupBy(*both).agg(F.min_by("document", F.to_json("document")).alias("document"))
+    return single.unionByName(grouped.select("document")).select("document.*")

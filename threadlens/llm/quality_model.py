@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.llm.common import key_remainder, sample_per_class, text_function
+from threadlens.llm.common import key_remainder, labelled_texts, text_function
 
 BINS = 1 << 14
 SAMPLE_PER_GRADE = 1000
@@ -82,10 +82,7 @@ def train(texts: list[bytes], ratings: list[int], epochs: int = 12, rate: float
 
 def fit_quality_model(documents: DataFrame, ratings: DataFrame, per_grade: int = SAMPLE_PER_GRADE) -> QualityModel:
     """Train on ``ratings`` (``doc_id``, ``grade``), at most ``per_grade`` of each grade, lowest hashed doc_id first."""
-    chosen = F.broadcast(sample_per_class(ratings.where("grade is not null"), "grade", "doc_id", per_grade))
-    rows = documents.join(chosen, "doc_id").select(
-        "doc_id", "grade", F.coalesce("text", F.lit("")).cast("binary").alias("text")
-    )
+    rows = labelled_texts(documents, ratings, "grade", per_grade)
     sample = sorted((row["doc_id"], row["grade"], bytes(row["text"])) for row in rows.toLocalIterator())
     return train([text for *_, text in sample], [grade for _, grade, _ in sample])
 
@@ -101,7 +98,8 @@ def rate_quality(
     ``doc_id``, ``held_out``, ``expected_grade``, ``tail_probability`` (the
     chance of grade ``wanted`` or better) and ``selected``, true from a chance of
     ``least``.  Null and very short texts get the chances of a text without
-    features.  Without ratings the grade is null and nothing is selected.
+    features.  Without ratings the grade is null and nothing is selected.  Rows
+    that repeat a doc_id are rated each by its own text.
     """
     apart = F.coalesce(key_remainder("doc_id", folds) == held_out, F.lit(False))
     model = documents.sparkSession.sparkContext.broadcast(fit_quality_model(documents, ratings.where(~apart)))
