@@ -151,25 +151,18 @@ def shared_keys(documents: DataFrame, describe: Describe, kind: str, buckets: in
                 rows = batch.filter(pc.equal(batch["told"], told))
                 ids, sizes, keys = (rows[name].flatten().to_numpy() for name in ("ids", "sizes", "keys"))
                 if told:
-                    yield by_document(np.repeat(ids, sizes), keys)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids, sizes)), pa.array(keys)], ["id", "key"])
                 else:
                     asked.append((np.repeat(ids, sizes), keys))
         if asked:
             ids, keys = map(np.concatenate, zip(*asked))
             _, shared, indexed = settle(keys.view(f"u{keys.itemsize}"), ids, everyone)
-            yield by_document(ids[shared & indexed], keys[shared & indexed])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[shared & indexed]), pa.array(keys[shared & indexed])], ["id", "key"])
 
     packs = documents.mapInArrow(ask, f"bucket int, told boolean, ids array<bigint>, sizes array<int>, keys array<{kind}>")
     owned = packs.repartitionById(buckets, F.col("bucket")).select("told", "ids", "sizes", "keys")
-    answers = owned.mapInArrow(answer, f"id bigint, keys array<{kind}>")
-    return answers.groupBy("id").agg(F.flatten(F.collect_list("keys")).alias("shared"))
-
-
-def by_document(ids: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-    """One row per document with its keys."""
-    order = np.argsort(ids, kind="stable")
-    starts = np.flatnonzero(np.diff(ids[order], prepend=-1 - ids[order][:1]))
-    return pa.RecordBatch.from_arrays([pa.array(ids[order][starts]), _lists(keys[order], starts)], ["id", "keys"])
+    # Dealt by document first, so that lists are made once and not for every bucket.
+    return owned.mapInArrow(answer, f"id bigint, key {kind}").repartition("id").groupBy("id").agg(F.collect_list("key").alias("shared"))
 
 
 def remove_repeats(documents: DataFrame, window: int = WINDOW, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
