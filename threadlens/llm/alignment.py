@@ -34,7 +34,7 @@ ID_MASK = (1 << ID_BITS) - 1
 # Pairs of ids whose counts fit into the memory of every worker (16 bytes each).
 MOST_BROADCAST_PAIRS = 4_000_000
 PAIRS_HELD = 2_000_000
-TOKENS_AT_ONCE = 1_000_000
+TOKENS_AT_ONCE = 300_000
 # From so many tokens on, equal ids of a group are counted before they are linked.
 LARGE_GROUP = 8
 SHORT_INTERVAL = 16
@@ -287,11 +287,14 @@ def align_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: str, m
     encode = text_function(lambda texts: align(shared.value, texts), "struct<a: array<int>, b: array<int>>")
     aligned = documents.select("doc_id", encode(F.col("text")).alias("tokens")).select("doc_id", "tokens.*")
     aligned = stored(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned_tokens")
+    ids = max(map(len, shared.value.sizes))
+    # The tokens are stored, so that the workers can forget the words they have met.
+    shared.destroy()
     counts = stored(count_pairs(aligned), "pair_counts")
     known = shared_counts(counts) if counts.count() <= most_pairs else None
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [f"{number}{sign}" for number in range(max(map(len, shared.value.sizes))) for sign in ",|;"]
+        names = [f"{number}{sign}" for number in range(ids) for sign in ",|;"]
         for batch in batches:
             row = 0
             for tokens in token_chunks(*batch.columns[2:]):
