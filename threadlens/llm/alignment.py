@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm import bpe
-from threadlens.llm.common import WordCodes, stored, text_function
+from threadlens.llm.common import WordCodes, stored, text_chunks
 
 SPACE_SIGN = "▁"
 # A word with the white space before it, up to the next space, tab or line break.  Other signs, such as \r, can be one piece with the word before them.
@@ -33,7 +33,8 @@ ID_BITS = 21
 ID_MASK = (1 << ID_BITS) - 1
 # Pairs of ids whose counts fit into the memory of every worker (16 bytes each).
 MOST_BROADCAST_PAIRS = 4_000_000
-PAIRS_HELD = 2_000_000
+PAIRS_HELD = 1_000_000
+WORDS_HELD = 100_000
 TOKENS_AT_ONCE = 300_000
 # From so many tokens on, equal ids of a group are counted before they are linked.
 LARGE_GROUP = 8
@@ -89,7 +90,7 @@ class TokenizerPair:
             same = b"".join(map(self.bytes_b.__getitem__, ids)) == word.encode()
             return np.array(ids if same else [-1], dtype=np.int32).tobytes()
 
-        return WordCodes(encode)
+        return WordCodes(encode, WORDS_HELD)
 
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a space and the text; none where the tokens give other bytes, which byte-level ones never do."""
@@ -284,8 +285,18 @@ def align_tokens(documents: DataFrame, byte_vocabulary: str, piece_model: str, m
     Up to ``most_pairs`` counts are sent to the workers; more are joined.
     """
     shared = documents.sparkSession.sparkContext.broadcast(TokenizerPair(byte_vocabulary, piece_model))
-    encode = text_function(lambda texts: align(shared.value, texts), "struct<a: array<int>, b: array<int>>")
-    aligned = documents.select("doc_id", encode(F.col("text")).alias("tokens")).select("doc_id", "tokens.*")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Tokens take several times the memory of their text, so they leave in small batches.
+        for batch in batches:
+            row = 0
+            for texts in text_chunks(batch.column(1)):
+                tokens = align(shared.value, texts)
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(texts)), *tokens.values()], ["doc_id", *tokens])
+                row += len(texts)
+
+    texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    aligned = texts.mapInArrow(encode, "doc_id bigint, a array<int>, b array<int>")
     aligned = stored(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned_tokens")
     ids = max(map(len, shared.value.sizes))
     # The tokens are stored, so that the workers can forget the words they have met.
