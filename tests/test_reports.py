@@ -60,3 +60,11 @@ def test_reply_depths_of_a_long_chain(spark):
     rows = [(str(i), 1, f"t1_{i - 1}" if i else "t3_p", "x") for i in range(1000)]
     df = spark.createDataFrame(rows, "id string, retrieved_on long, parent_id string, subreddit string")
     assert {(int(r.id), r.depth) for r in threads.reply_depths(df).collect()} == {(i, i + 1) for i in range(1000)}
+
+
+def test_a_comment_crawled_three_times_counts_once(spark, tmp_path):
+    crawls = [("a", "pond", 2020, 1, 0, 10), ("a", "pond", 2020, 1, 1, 30), ("a", "pond", 2020, 1, 0, 20), ("b", "pond", 2020, 1, 0, 5)]
+    columns = "id string, subreddit string, year int, month int, controversiality long, retrieved_on long"
+    spark.createDataFrame(crawls, columns).write.parquet(str(tmp_path / "comments.parquet"))
+    spark.createDataFrame([("pond", True)], "subreddit string, in_study boolean").write.parquet(str(tmp_path / "communities.parquet"))
+    assert [tuple(row) for row in jobs.monthly_controversy_rate(spark, str(tmp_path)).collect()] == [("pond", 2020, 1, 2, 2, 1, 0.5)]

@@ -217,9 +217,13 @@ def monthly_controversy_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of controversial comments per study community and filing month.
 
     ``rated`` counts comments whose controversiality is 0 or 1; ``rate`` is
-    the controversial share of those (null when none is rated).
+    the controversial share of those (null when none is rated).  Each comment
+    counts once, from its latest crawl.
     """
-    comments = study_filter(read_table(spark, folder, "comments"), read_table(spark, folder, "communities"))
+    latest = read_table(spark, folder, "comments").groupBy("id").agg(
+        F.max_by(F.struct("subreddit", "year", "month", "controversiality"), "retrieved_on").alias("latest")
+    )
+    comments = study_filter(latest.select("latest.*"), read_table(spark, folder, "communities"))
     rows = comments.where(F.col("year").isNotNull() & F.col("month").isNotNull())
     return rows.groupBy("subreddit", "year", "month").agg(
         F.count(F.lit(1)).alias("comments"),
@@ -445,12 +449,13 @@ FROM t LEFT JOIN m USING (subreddit, year_month)
 """
 
 MONTHLY_CONTROVERSY_RATE_SQL = f"""
+WITH latest AS (SELECT * FROM comments QUALIFY row_number() OVER (PARTITION BY id ORDER BY retrieved_on DESC) = 1)
 SELECT subreddit, year, month, count(*) AS comments,
        count(*) FILTER (WHERE controversiality IN (0, 1)) AS rated,
        count(*) FILTER (WHERE controversiality = 1) AS controversial,
        (count(*) FILTER (WHERE controversiality = 1))::DOUBLE
          / nullif(count(*) FILTER (WHERE controversiality IN (0, 1)), 0) AS rate
-FROM comments WHERE {_STUDY} AND year IS NOT NULL AND month IS NOT NULL GROUP BY ALL
+FROM latest WHERE {_STUDY} AND year IS NOT NULL AND month IS NOT NULL GROUP BY ALL
 """
 
 COMMENT_DELAY_BUCKETS_SQL = f"""
