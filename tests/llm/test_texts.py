@@ -1,7 +1,9 @@
 import collections
 import hashlib
 import os
+import random
 import re
+import string
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -155,3 +157,37 @@ def test_short_and_unusual_secrets_are_found_by_their_names(spark):
         start = len(text[: text.index(value)].encode())
         assert found[i, start, len(value.encode())]
     assert not any(judged for (i, *_), judged in found.items() if i >= len(secret))
+
+
+def test_names_inside_long_values_have_values_too():
+    # Made-up passwords for the test.
+    text = b'app_key={"user":"alice.longname","team":"a-rather-long-team-name-of-readers","password":"hun!ter"} token=x9 key: "a b"'
+    found = [text[start:end] for start, end in secrets.candidate_spans(text)]
+    assert {b"hun!ter", b"x9", b"a b"} <= set(found) and any(part.startswith(b'{"user"') for part in found)
+    chained = b"token=" * 50_000
+    assert sum(end - start for start, end in secrets.named_values(chained)) <= 2 * len(chained)
+
+
+def test_forest_judges_formats_that_it_never_learned(spark):
+    # Made-up credentials for the test. Half of the texts hold known formats, which are learned from; the
+    # others hold keys or harmless codes that no pattern labels, so that the forest alone decides.
+    random_ = random.Random(5)
+    signs = string.ascii_letters + string.digits
+    names = ["river", "garden", "window", "Market", "letter", "summer", "Bridge"]
+
+    def name() -> str:
+        return "-".join(random_.choices(names, k=3))
+
+    known = [f"use {hashlib.sha1(bytes([i])).hexdigest()} for it" for i in range(150)]
+    known += [f"use ghp_{''.join(random_.choices(signs, k=36))} for it" for _ in range(150)]
+    known += [f"see {name()}-{random_.randint(1, 999)} for it" for _ in range(300)]
+    keys = [f"use {''.join(random_.choices(signs, k=44))} for it" for _ in range(100)]
+    codes = [f"see {name()}-{random_.randint(10000, 99999)} for it" for _ in range(100)]
+    rows = [(i, text, "s", "", 0) for i, text in enumerate(known + keys + codes)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    labels = secrets.label_clear_findings(secrets.find_candidates(table, "source")).where("is_secret is not null")
+    assert labels.where(f"doc_id >= {len(known)}").count() == 0
+    said = {row["doc_id"] for row in secrets.scan_secrets(table).collect() if row["is_secret"]}
+    planted = set(range(len(known), len(known) + len(keys)))
+    unseen = {i for i in said if i >= len(known)}
+    assert len(unseen & planted) >= 0.9 * len(planted) and len(unseen & planted) >= 0.9 * len(unseen)

@@ -5,7 +5,7 @@ what follows words such as password or key, whatever its length and characters.
 The forest then judges each finding by its length, the transitions between its
 characters, how much of it frequent words cover, the path of its text and the words
 next to it.  It learns from labelled findings, or from those that are clearly
-credentials or clearly none.
+credentials or clearly none, and judges only findings that it has not learned from.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +28,15 @@ RUN = rb"A-Za-z0-9+/=_-"
 CANDIDATE = re.compile(rb"(?<![%b])(?=[A-Za-z+/=_-]*[0-9])[%b]{16,}" % (RUN, RUN))
 # Values and names of a run such as name=value; signs at its end are padding.
 PART = re.compile(rb"[^=]+(?:=+\Z)?")
-# A credential's name, perhaps as part of a longer one, and the value after it, in quotes or up to the next space.
-NAMED = re.compile(
+# A credential's name, perhaps as part of a longer one, and what stands between it and its value.
+NAME = re.compile(
     rb"(?:[Pp]ass(?:w(?:or)?d|phrase|code)|PASS(?:W(?:OR)?D|PHRASE|CODE)|[Pp]wd|PWD|[Ss]ecret|SECRET|[Tt]oken|TOKEN"
     rb"|[Cc]redential|CREDENTIAL|(?<![A-Za-z])(?:key|pw|PW)|Key|KEY|api_?key)s?(?![a-z])"
     rb"(?:[\w.-]{0,24}[\"')\]]*[ \t]*[:=]+>?\s*|[\"')\]]*[ \t]+(?:(?:is|was)[ \t]+)?)"
-    rb"(?:\"([^\"\n]+)\"|'([^'\n]+)'|((?:(?!&\w+=)\S)+))"
 )
+QUOTED = re.compile(rb"\"[^\"\n]+\"|'[^'\n]+'")
+# What ends a value without quotes: a blank or the next parameter of a URL.
+VALUE_END = re.compile(rb"\s|&\w+=|\Z")
 CLOSING = b".,;:)]}>\"'"
 CONTEXT_BYTES = 48
 DICTIONARY_WORDS = 2000
@@ -50,26 +53,42 @@ ANNOUNCED = (
     r"[\"')\]]*\s*[:=]+>?\s*[\"']?$|PRIVATE KEY(?: BLOCK)?-----\s*$"
 )
 NUMBER = r"^[0-9+/=_-]+$"
-WORDS = r"^(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})(?:[+/=_-]+|$))+$"
-LONGEST_WORDS = 200
+# Possessive, so that the longest candidates are matched in one pass.
+WORDS = r"^(?:(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]{1,4}+)(?:[+/=_-]++|$))++$"
+HALVES = 2
+# A forest needs so many labelled findings of each kind to tell them apart.
+LEAST_PER_CLASS = 20
+
+
+def named_values(text: bytes) -> Iterator[tuple[int, int]]:
+    """Start and end of what follows each credential's name, in quotes or up to the next blank.
+
+    A value can hold names itself, as in a line of JSON: it counts as a whole, and
+    each name in it has what stands before the next one as its value.  So the values
+    of a text are never much longer than the text.
+    """
+    names = [name.span() for name in NAME.finditer(text)]
+    plain_end = covered = 0
+    for (_, start), (following, _) in zip(names, [*names[1:], (len(text), 0)]):
+        if quoted := QUOTED.match(text, start):
+            start, end = start + 1, quoted.end() - 1
+        else:
+            if start >= plain_end:
+                plain_end = VALUE_END.search(text, start).start()
+            end = plain_end
+        if end <= covered:
+            end = min(end, following)
+        covered = max(covered, end)
+        yield start, end if quoted and end == quoted.end() - 1 else start + len(text[start:end].rstrip(CLOSING))
 
 
 def candidate_spans(text: bytes) -> list[tuple[int, int]]:
     """Start and end of each candidate: long runs, without the name where one has the form name=value, and named values."""
-    spans = set()
+    spans = {(start, end) for start, end in named_values(text) if end > start}
     for run in CANDIDATE.finditer(text):
         for part in PART.finditer(text, *run.span()):
             if part.start() > run.start() or part.end() == run.end() or CANDIDATE.fullmatch(part[0]):
                 spans.add(part.span())
-    place = 0
-    while named := NAMED.search(text, place):
-        start, end = named.span(named.lastindex)
-        if named.lastindex == 3:
-            end = start + len(named[3].rstrip(CLOSING))
-        if end > start:
-            spans.add((start, end))
-        # A short value can be a name itself, as in "secret key: ..."; a longer one covers the names in it.
-        place = start if named.end() - start <= CONTEXT_BYTES else named.end()
     return sorted(spans)
 
 
@@ -139,11 +158,24 @@ def label_clear_findings(findings: DataFrame) -> DataFrame:
     """
     announced, candidate = F.col("before").rlike(ANNOUNCED), F.col("candidate")
     mixed = candidate.rlike("[0-9]") & candidate.rlike("[A-Za-z]") | candidate.rlike("[A-Z][a-z][A-Z].*[A-Z][a-z][A-Z]")
-    words = F.when(F.length(candidate) <= LONGEST_WORDS, candidate.rlike(WORDS)).otherwise(False)
-    label = F.when(candidate.rlike(KNOWN_FORMATS) | (announced & mixed), 1).when(~announced & (candidate.rlike(NUMBER) | words), 0)
+    false = ~announced & (candidate.rlike(NUMBER) | candidate.rlike(WORDS))
+    label = F.when(candidate.rlike(KNOWN_FORMATS) | (announced & mixed), 1).when(false, 0)
     return findings.withColumn("is_secret", label)
 
 
+def fit_forest(sample: DataFrame) -> RandomForestClassificationModel | None:
+    """A forest of labelled findings with their ``features``; None with too few of a kind to learn from."""
+    kinds = {row["is_secret"]: row["count"] for row in sample.groupBy("is_secret").count().collect()}
+    if min(kinds.get(0, 0), kinds.get(1, 0)) < LEAST_PER_CLASS:
+        return None
+    # Both kinds weigh the same, so that a few secrets are not outvoted by many false findings.
+    weight = F.when(F.col("is_secret") == 1, max(kinds.values()) / kinds[1]).otherwise(max(kinds.values()) / kinds[0])
+    forest = RandomForestClassifier(
+        labelCol="is_secret", weightCol="weight", numTrees=40, maxDepth=8, featureSubsetStrategy="onethird", seed=7
+    )
+    return forest.fit(sample.withColumn("weight", weight))
+
+
 def scan_secrets(
     documents: DataFrame, labelled: DataFrame | None = None, path: str = "source", per_class: int = SAMPLE_PER_CLASS
 ) -> DataFrame:
@@ -151,30 +183,31 @@ def scan_secrets(
 
     Reads ``doc_id``, ``text`` and the column named by ``path``.  ``labelled``
     has reviewed findings in the columns of ``find_candidates`` and ``is_secret``
-    (0 or 1), of which the forest learns at most ``per_class`` of each kind; by
-    default it learns from the clear findings, and clear secrets stay.  Returns one
-    row per candidate: ``doc_id``, ``start`` and ``length`` in bytes, ``sha256``
-    of the candidate (never the secret itself), ``score`` and ``is_secret``, true
-    from a score of 0.5.  Null and empty texts have no rows.  With only one kind
-    of label nothing can be learned: all findings but clearly false ones stay.
+    (0 or 1), of which at most ``per_class`` of each kind are learned; by default
+    the clear findings serve as such.  Two forests learn from one half of them each,
+    parted by the candidate, and a finding is judged by the forest of the other
+    half: never by one that has seen it or a copy of it.  Returns one row per
+    candidate: ``doc_id``, ``start`` and ``length`` in bytes, ``sha256`` of the
+    candidate (never the secret itself), ``score`` and ``is_secret``, true from a
+    score of 0.5.  Null and empty texts have no rows; repeated rows are judged
+    alike.  A half with fewer than ``LEAST_PER_CLASS`` labels of a kind teaches
+    nothing: all findings but clearly false ones stay.
     """
+    half = F.pmod(F.xxhash64("candidate"), F.lit(HALVES))
     findings = stored(label_clear_findings(find_candidates(documents, path)).withColumnRenamed("is_secret", "clear"), "findings")
-    reviewed = labelled is not None
-    labelled = labelled if reviewed else findings.withColumnRenamed("clear", "is_secret")
-    sample = stored(sample_per_class(labelled.where("is_secret is not null"), "is_secret", "doc_id", per_class), "labelled")
-    kinds = {row["is_secret"]: row["count"] for row in sample.groupBy("is_secret").count().collect()}
-    if len(kinds) == 2:
-        vector = array_to_vector(describe(frequent_words(findings))).alias("features")
-        # Both kinds weigh the same, so that a few secrets are not outvoted by many false findings.
-        weight = F.when(F.col("is_secret") == 1, max(kinds.values()) / kinds[1]).otherwise(max(kinds.values()) / kinds[0])
-        forest = RandomForestClassifier(labelCol="is_secret", weightCol="weight", numTrees=40, maxDepth=8, seed=7)
-        model = forest.fit(stored(sample.select("is_secret", weight.alias("weight"), vector), "features"))
-        scored = model.transform(findings.withColumn("features", vector))
-        learned = vector_to_array("probability")[1]
-        scored = scored.withColumn("score", learned if reviewed else F.when(F.col("clear") == 1, 1.0).otherwise(learned))
-    else:
-        scored = findings.withColumn("score", F.coalesce(F.col("clear").cast("double"), F.lit(1.0)))
-    return scored.select(
+    labelled = findings.withColumnRenamed("clear", "is_secret") if labelled is None else labelled
+    sample = sample_per_class(labelled.where("is_secret is not null"), "is_secret", "doc_id", per_class, "start", "candidate")
+    vector = array_to_vector(describe(frequent_words(findings))).alias("features")
+    sample = stored(sample.select("is_secret", half.alias("half"), vector), "labelled")
+    judged = []
+    for own in range(HALVES):
+        model, rows = fit_forest(sample.where(F.col("half") != own)), findings.where(half == own)
+        if model is None:
+            judged.append(rows.withColumn("score", F.coalesce(F.col("clear").cast("double"), F.lit(1.0))))
+        else:
+            scored = model.transform(rows.withColumn("features", vector))
+            judged.append(scored.select(*findings.columns, vector_to_array("probability")[1].alias("score")))
+    return reduce(DataFrame.unionByName, judged).select(
         "doc_id",
         "start",
         F.octet_length("candidate").alias("length"),
