@@ -68,7 +68,7 @@ def test_small_sources_meet_their_targets_beside_large_ones(spark):
     taken, target = collections.Counter(), {}
     for row in mixing.mix_sources(table, slots=64).collect():
         name, words = rows[row["doc_id"]]
-        assert row["size"] == words and row["taken"] <= 3 * words and (row["copies"] > 0 or name == "a" or not words)
+        assert row["size"] == words and row["taken"] <= 3 * words and (row["places"] or name == "a" or not words)
         taken[name] += row["taken"]
         target[name] = row["target"]
     assert target["b"] == 33 and target["c"] == 3
@@ -76,6 +76,20 @@ def test_small_sources_meet_their_targets_beside_large_ones(spark):
         assert abs(taken[name] - target[name]) <= -(-sum(sizes) // 64) / 2
 
 
+def test_every_part_of_the_mix_is_near_the_targets(spark):
+    names = "aaaaaaaabbbbcccd" * 250
+    table = spark.createDataFrame([(i, "w " * (5 + i % 7), name, "", 0) for i, name in enumerate(names)], SCHEMA)
+    rows = mixing.mix_sources(table, slots=512).collect()
+    drawn = sorted((place, row["doc_id"], row["size"]) for row in rows for place in row["places"])
+    target = {names[row["doc_id"]]: row["target"] / sum(row["size"] for row in rows) for row in rows}
+    for part in range(10):
+        stretch = drawn[part * len(drawn) // 10 : (part + 1) * len(drawn) // 10]
+        words = collections.Counter()
+        for _, key, size in stretch:
+            words[names[key]] += size
+        assert all(abs(words[name] / words.total() - share) <= 0.05 for name, share in target.items())
+
+
 def test_targets_stop_at_three_times_the_source(spark):
     totals = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 100), ("d", 90), (None, 0)], "source string, source_size bigint")
     found = {row["source"]: row["target"] for row in mixing.source_targets(totals).collect()}

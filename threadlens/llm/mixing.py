@@ -6,7 +6,8 @@ large one, and its target gives its number of draws.  Multiples of the golden
 ratio, rounded so that each place of the schedule is hit once, spread these draws
 so that every stretch of the schedule is close to the target mix.  A source's
 draws take the blocks of its shuffled documents in order and start again after
-the last.
+the last.  A document's places in the schedule are its places in the mix: written
+in their order, every part of the mix holds all sources in their shares.
 """
 
 from __future__ import annotations
@@ -79,11 +80,11 @@ def golden_step(total: int) -> int:
 
 
 def scheduled_blocks(planned: DataFrame, total: int) -> DataFrame:
-    """How often the mix draws each block: ``source_no``, ``block`` and ``draws``.
+    """The places of the schedule at which the mix draws each block: ``source_no``, ``block`` and ``places``.
 
     Each of the ``total`` slots falls into one source's part, and each source gets
     exactly its planned draws.  A slot's rank within its source, modulo the
-    source's number of blocks, is its block.
+    source's number of blocks, is its block, so a block has a place per pass at most.
     """
     wide = "decimal(19,0)"
     at = F.col("id").cast(wide) * F.lit(golden_step(total)).cast(wide) % F.lit(max(total, 1)).cast(wide)
@@ -95,7 +96,9 @@ def scheduled_blocks(planned: DataFrame, total: int) -> DataFrame:
     parts = planned.where("draw_to > draw_from").withColumn("cell", F.explode(F.sequence(cell("draw_from"), cell("draw_to"))))
     placed = slots.withColumn("cell", cell("at")).join(parts, "cell").where("at >= draw_from and at < draw_to")
     rank = F.row_number().over(Window.partitionBy("source_no").orderBy("id")) - 1
-    return placed.withColumn("block", rank % F.col("blocks")).groupBy("source_no", "block").agg(F.count("*").alias("draws"))
+    return placed.withColumn("block", rank % F.col("blocks")).groupBy("source_no", "block").agg(
+        F.sort_array(F.collect_list("id")).alias("places")
+    )
 
 
 def mix_sources(
@@ -108,9 +111,9 @@ def mix_sources(
     number of blocks of a source; blocks are as short as it allows, and a source
     misses its target by half a block at most.  Returns one row per
     input row: ``doc_id``, ``size``, ``source_size``, ``target`` (words of its
-    source in the mix), ``taken`` (words taken, with repeats) and ``copies``,
-    how often its first word is taken, for mixes of whole documents.  The
-    result depends only on the rows, not on their order or partitions.
+    source in the mix), ``taken`` (words taken, with repeats) and ``places``,
+    the places of the schedule that take its first word, for mixes of whole
+    documents.  The result depends only on the rows, not on their order or partitions.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
     shuffled = F.xxhash64(F.lit("mix"), F.col("doc_id"))
@@ -139,8 +142,8 @@ def mix_sources(
     overlap = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("block_words")) - F.greatest(
         "start", F.col("block") * F.col("block_words")
     )
-    taken = F.coalesce(F.sum(overlap * F.col("draws")), F.lit(0))
-    copies = F.coalesce(F.sum(F.when((F.col("block") == first) & (F.col("size") > 0), F.col("draws"))), F.lit(0))
+    taken = F.coalesce(F.sum(overlap * F.array_size("places")), F.lit(0))
+    starts = F.max(F.when((F.col("block") == first) & (F.col("size") > 0), F.col("places")))
     return pieces.groupBy("row", "doc_id", "size", "source_size", "target").agg(
-        taken.alias("taken"), copies.alias("copies")
+        taken.alias("taken"), F.coalesce(starts, F.array().cast("array<bigint>")).alias("places")
     ).drop("row")
