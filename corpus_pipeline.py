@@ -39,12 +39,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Draw whole documents until each source has its target share; a document can occur up to three times.
 
-    Texts without words are never drawn; documents without a source are a source of their own.
+    The rows are written in the order of the mix, so that every file holds all sources
+    in their shares.  Texts without words are never drawn; documents without a source
+    are a source of their own.
     """
-    drawn = mixing.mix_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    drawn = drawn.select(F.col("doc_id").alias("drawn_id"), F.sequence(F.lit(1), F.col("copies").cast("int")).alias("copies"))
+    drawn = mixing.mix_sources(docs).where(F.array_size("places") > 0).groupBy("doc_id").agg(F.max("places").alias("places"))
+    drawn = drawn.select(F.col("doc_id").alias("drawn_id"), "places")
     joined = docs.alias("docs").join(drawn.alias("drawn"), F.col("docs.doc_id").eqNullSafe(F.col("drawn.drawn_id")))
-    return joined.select(F.struct("docs.*").alias("document"), F.explode("drawn.copies")).select("document.*")
+    placed = joined.select(F.struct("docs.*").alias("document"), F.explode("drawn.places").alias("place"))
+    return placed.orderBy("place", F.xxhash64("document.doc_id")).select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
