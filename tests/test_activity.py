@@ -31,6 +31,17 @@ def test_author_first_seen_matches_sql(spark, sf01, odd):
         assert_same(jobs.community_newcomer_share(spark, folder), jobs.COMMUNITY_NEWCOMER_SHARE_SQL, folder)
 
 
+def test_comments_crawled_again_count_once(spark, tmp_path):
+    columns = "id string, retrieved_on bigint, author string, subreddit string, created_utc string, year int, month int"
+    crawls = [("a", 1, "ann", "den", "100", 2020, 1), ("a", 2, "ann", "den", "100", 2020, 1), ("b", 1, "ann", "den", "200", 2020, 2)]
+    crawls += [("c", 1, "bob", "den", "300", 2020, 2), ("c", 2, "[deleted]", "den", "300", 2020, 2)]
+    spark.createDataFrame(crawls, columns).write.parquet(str(tmp_path / "comments.parquet"))
+    spark.createDataFrame([("den", True)], "subreddit string, in_study boolean").write.parquet(str(tmp_path / "communities.parquet"))
+    assert [tuple(row) for row in jobs.author_first_seen(spark, str(tmp_path)).collect()] == [("ann", 2020, 1, "den", 2)]
+    share = {row["month"]: row["newcomer_share"] for row in jobs.community_newcomer_share(spark, str(tmp_path)).collect()}
+    assert share == {1: 1.0, 2: 0.0}
+
+
 def test_odd_rows(spark, odd):
     assert_same(jobs.top_commenters(spark, odd), jobs.TOP_COMMENTERS_SQL, odd)
     assert_same(jobs.yearly_author_counts(spark, odd), jobs.YEARLY_AUTHOR_COUNTS_SQL, odd)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadlens.functions.time import epoch_seconds
 from threadlens.schemas import DELETED_AUTHOR
 
 # The top list is at most k rows, so it is safe to broadcast for k up to this.
@@ -112,3 +113,28 @@ def author_month_activity(comments: DataFrame, authors: DataFrame) -> DataFrame:
 def month_activity_totals(activity: DataFrame) -> DataFrame:
     """Sum ``n`` of the (month, author, n) activity rows per month."""
     return activity.groupBy("month").agg(F.sum("n").alias("n"))
+
+
+def first_seen(comments: DataFrame) -> DataFrame:
+    """Per author: first filing year and month, community of the earliest comment, and number of comments.
+
+    The earliest comment is the one with the smallest creation epoch, ties going to
+    the community first in code-point order; comments without a valid creation time
+    or community are not candidates.  One grouping by author, merged map-side, so a
+    very busy account is reduced inside each task.
+    """
+    e = epoch_seconds("created_utc")
+    filed = F.when(F.col("year").isNotNull() & F.col("month").isNotNull(), F.col("year") * 100 + F.col("month"))
+    first_comment = F.when(e.isNotNull() & F.col("subreddit").isNotNull(), F.struct(e.alias("e"), F.col("subreddit")))
+    grouped = comments.groupBy("author").agg(
+        F.min(filed).alias("_filed"),
+        F.min(first_comment).alias("_first"),
+        F.count(F.lit(1)).alias("comments"),
+    )
+    return grouped.select(
+        "author",
+        (F.col("_filed") / 100).cast("int").alias("first_year"),
+        (F.col("_filed") % 100).cast("int").alias("first_month"),
+        F.col("_first").getField("subreddit").alias("first_subreddit"),
+        "comments",
+    )

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.config import job_dir
-from threadlens.functions.time import epoch_seconds
 from threadlens.operators import activity, influence
-from threadlens.operators.joins import salted_join
+from threadlens.operators.joins import materialize, salted_join
+from threadlens.operators.snapshots import latest_by_key
 from threadlens.schemas import DELETED_AUTHOR
 from threadlens.sources.files import read_csv, write_csv
 from threadlens.sources.tables import read_table, study_filter
@@ -86,51 +86,38 @@ def top_commenters_by_community(
     return activity.top_commenters_by_community(comments, yearly_threshold, k)
 
 
+def _latest_signed_comments(spark: SparkSession, folder: str) -> DataFrame:
+    """Each comment once, from its latest crawl, unless that has no author or ``[deleted]``."""
+    comments = read_table(spark, folder, "comments")
+    latest = latest_by_key(comments.select("id", "retrieved_on", "author", "subreddit", "created_utc", "year", "month"))
+    return latest.where(F.col("author").isNotNull() & (F.col("author") != F.lit(DELETED_AUTHOR)))
+
+
 def author_first_seen(spark: SparkSession, folder: str) -> DataFrame:
     """When and where each author first appears: the earliest filing month, the community
     of the earliest comment by creation time, and the author's comment count.
 
-    ``[deleted]`` and null authors are left out.  The earliest comment is the
-    one with the smallest creation epoch, ties going to the community first
-    in code-point order; comments without a valid creation time or community
-    are not candidates.  One grouping by author, merged map-side, so a very
-    busy account is reduced inside each task.
+    A comment crawled several times counts once, by its latest crawl.  ``[deleted]``
+    and null authors are left out.
     """
-    comments = read_table(spark, folder, "comments").where(
-        F.col("author").isNotNull() & (F.col("author") != F.lit(DELETED_AUTHOR))
-    )
-    e = epoch_seconds("created_utc")
-    filed = F.when(F.col("year").isNotNull() & F.col("month").isNotNull(), F.col("year") * 100 + F.col("month"))
-    first_comment = F.when(e.isNotNull() & F.col("subreddit").isNotNull(), F.struct(e.alias("e"), F.col("subreddit")))
-    grouped = comments.groupBy("author").agg(
-        F.min(filed).alias("_filed"),
-        F.min(first_comment).alias("_first"),
-        F.count(F.lit(1)).alias("comments"),
-    )
-    return grouped.select(
-        "author",
-        (F.col("_filed") / 100).cast("int").alias("first_year"),
-        (F.col("_filed") % 100).cast("int").alias("first_month"),
-        F.col("_first").getField("subreddit").alias("first_subreddit"),
-        "comments",
-    )
+    return activity.first_seen(_latest_signed_comments(spark, folder))
+
 
 def community_newcomer_share(spark: SparkSession, folder: str) -> DataFrame:
     """Per study community and filing month: comments, and the share written by authors
     in their first filing month anywhere on the site.
 
-    Authors come from ``author_first_seen``; the per-author table is joined to
-    the comments with the salted join, so a very busy account's comments are
-    spread over several tasks.
+    A comment crawled several times counts once.  The table is read once: both the
+    first months and the counts come from the stored latest crawls.  Authors are
+    joined to the comments with the salted join, so a very busy account's comments
+    are spread over several tasks.
     """
-    first = author_first_seen(spark, folder).select(
-        "author", (F.col("first_year") * 100 + F.col("first_month")).alias("_first")
-    )
-    comments = study_filter(read_table(spark, folder, "comments"), read_table(spark, folder, "communities")).where(
-        F.col("author").isNotNull() & (F.col("author") != F.lit(DELETED_AUTHOR))
-        & F.col("year").isNotNull() & F.col("month").isNotNull()
-    ).select("id", "retrieved_on", "author", "subreddit", "year", "month")
-    joined = salted_join(comments, first, ["author"], ["id", "retrieved_on"])
+    latest = materialize(_latest_signed_comments(spark, folder))
+    first = activity.first_seen(latest).select("author", (F.col("first_year") * 100 + F.col("first_month")).alias("_first"))
+    comments = study_filter(latest, read_table(spark, folder, "communities")).where(
+        F.col("year").isNotNull() & F.col("month").isNotNull()
+    ).select("id", "author", "subreddit", "year", "month")
+    joined = salted_join(comments, first, ["author"], ["id"])
     newcomer = (F.col("year") * 100 + F.col("month")) == F.col("_first")
     counts = joined.groupBy("subreddit", "year", "month").agg(
         F.count(F.lit(1)).alias("comments"),
@@ -196,11 +183,16 @@ ranked AS (
 SELECT * FROM ranked WHERE rank <= 10
 """
 
-AUTHOR_FIRST_SEEN_SQL = """
+_LATEST_COMMENTS_SQL = """
+SELECT DISTINCT id, author, subreddit, created_utc, year, month FROM comments
+QUALIFY retrieved_on = max(retrieved_on) OVER (PARTITION BY id)
+"""
+
+AUTHOR_FIRST_SEEN_SQL = f"""
 WITH c AS (
   SELECT author, year, month, subreddit,
          CASE WHEN regexp_full_match(created_utc, '-?[0-9]+') THEN TRY_CAST(created_utc AS BIGINT) END AS e
-  FROM comments WHERE author IS NOT NULL AND author <> '[deleted]')
+  FROM ({_LATEST_COMMENTS_SQL}) WHERE author IS NOT NULL AND author <> '[deleted]')
 SELECT author,
        CAST(min(year * 100 + month) // 100 AS INTEGER) AS first_year,
        CAST(min(year * 100 + month) % 100 AS INTEGER) AS first_month,
@@ -212,7 +204,7 @@ FROM c GROUP BY author
 
 COMMUNITY_NEWCOMER_SHARE_SQL = f"""
 WITH f AS ({AUTHOR_FIRST_SEEN_SQL}),
-c AS (SELECT author, subreddit, year, month FROM comments
+c AS (SELECT author, subreddit, year, month FROM ({_LATEST_COMMENTS_SQL})
       WHERE subreddit IN (SELECT subreddit FROM communities WHERE in_study)
         AND author IS NOT NULL AND author <> '[deleted]' AND year IS NOT NULL AND month IS NOT NULL)
 SELECT subreddit, year, month, count(*) AS comments,
