@@ -1,5 +1,6 @@
 import pytest
 
+from threadlens.operators import threads
 from threadlens.plans import reports as jobs
 from tests.oracle import assert_same
 
@@ -33,7 +34,6 @@ def test_report_matches_sql(spark, request, which, name, job, sql):
 
 
 def test_salted_pair_join_matches_plain_join(spark, sf01):
-    from threadlens.operators import threads
     from threadlens.sources.tables import read_table
 
     comments, posts = read_table(spark, sf01, "comments"), read_table(spark, sf01, "submissions")
@@ -42,7 +42,6 @@ def test_salted_pair_join_matches_plain_join(spark, sf01):
 
 
 def test_reply_depths_on_made_up_threads(spark):
-    from threadlens.operators import threads
 
     # Made-up comments: a chain of three, a reply to a missing comment, a two-comment loop, a later crawl.
     rows = [
@@ -55,7 +54,6 @@ def test_reply_depths_on_made_up_threads(spark):
 
 
 def test_reply_depths_of_a_long_chain(spark):
-    from threadlens.operators import threads
 
     rows = [(str(i), 1, f"t1_{i - 1}" if i else "t3_p", "x") for i in range(1000)]
     df = spark.createDataFrame(rows, "id string, retrieved_on long, parent_id string, subreddit string")
@@ -68,3 +66,17 @@ def test_a_comment_crawled_three_times_counts_once(spark, tmp_path):
     spark.createDataFrame(crawls, columns).write.parquet(str(tmp_path / "comments.parquet"))
     spark.createDataFrame([("pond", True)], "subreddit string, in_study boolean").write.parquet(str(tmp_path / "communities.parquet"))
     assert [tuple(row) for row in jobs.monthly_controversy_rate(spark, str(tmp_path)).collect()] == [("pond", 2020, 1, 2, 2, 1, 0.5)]
+
+
+def test_discussions_in_reading_order(spark, sf001, odd):
+    for folder in (sf001, odd):
+        assert_same(jobs.discussion_threads(spark, folder), jobs.DISCUSSION_THREADS_SQL, folder)
+
+
+def test_loops_and_lost_parents_have_no_place_in_a_discussion(spark):
+    rows = [("a", "t3_p", "9"), ("b", "t1_a", "1"), ("c", "t3_p", None), ("d", "t1_gone", "1"), ("e", "t1_f", "1"), ("f", "t1_e", "1"), ("g", "t3_q", "1"), ("h", "t1_a", "999999")]
+    table = spark.createDataFrame([(i, 1, "t3_p", parent, time, 0) for i, parent, time in rows],
+                                  "id string, retrieved_on bigint, link_id string, parent_id string, created_utc string, controversiality bigint")
+    found = {row["id"]: (row["position"], row["depth"], row["replies_below"]) for row in threads.discussion_threads(table).collect()}
+    assert found == {"a": (1, 1, 2), "b": (2, 2, 0), "h": (3, 2, 0), "c": (4, 1, 0)} | {i: (None, None, None) for i in "defg"}
+    assert threads.discussion_threads(table.limit(0)).count() == 0

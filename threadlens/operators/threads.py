@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.time import quarter_of_month
+from threadlens.functions.time import epoch_seconds, quarter_of_month
 from threadlens.operators.joins import HOT_KEY_ROWS, materialize, salted_join
 from threadlens.operators.snapshots import latest_by_key
 from threadlens.operators.summaries import mean_or_null
@@ -191,3 +191,79 @@ def reply_depths(comments: DataFrame) -> DataFrame:
         placed.append(moved.where("ancestor is null"))
     depths = reduce(DataFrame.unionByName, placed)
     return nodes.join(depths, "id", "left").select("id", "subreddit", "depth")
+
+
+SECONDS_PER_DAY = 86_400
+# Comments without a readable time stand after all others.
+NO_TIME = (1 << 63) - 1
+
+
+def _tour_steps(nodes: DataFrame) -> DataFrame:
+    """The walk through every discussion, as one row per comment entered (``up`` 0) and left again (1).
+
+    ``before_id`` and ``before_up`` name the step before; the first step of a
+    discussion has ``before_up`` -1.  Siblings are put in order day by day, so that a
+    post with very many answers is never sorted in one task.
+    """
+    thread, last = ["link_id", "parent_id"], F.max(F.struct("time", "id"))["id"]
+    within = Window.partitionBy(*thread, "day").orderBy("time", "id")
+    days = nodes.groupBy(*thread, "day").agg(last.alias("day_last"))
+    days = days.withColumn("day_before", F.lag("day_last").over(Window.partitionBy(*thread).orderBy("day"))).drop("day_last")
+    ordered = nodes.withColumn("sibling", F.lag("id").over(within)).join(days, [*thread, "day"])
+    sibling = F.when(F.col("sibling").isNull(), F.col("day_before")).otherwise(F.col("sibling"))
+    parent = F.when(F.col("parent_id").startswith(COMMENT_PREFIX), F.substring("parent_id", len(COMMENT_PREFIX) + 1, 1 << 30))
+    starts = sibling.isNull() & (F.col("parent_id") == F.col("link_id"))
+    entered = ordered.select(
+        "link_id", "id", F.lit(0).alias("up"), F.coalesce(sibling, parent).alias("before_id"),
+        F.when(sibling.isNotNull(), 1).when(starts, -1).otherwise(0).alias("before_up"),
+    )
+    answers = nodes.groupBy("link_id", F.col("parent_id").alias("name")).agg(last.alias("child"))
+    left = nodes.withColumn("name", F.concat(F.lit(COMMENT_PREFIX), "id")).join(answers, ["link_id", "name"], "left").select(
+        "link_id", "id", F.lit(1).alias("up"), F.coalesce("child", "id").alias("before_id"),
+        F.when(F.col("child").isNotNull(), 1).otherwise(0).alias("before_up"),
+    )
+    return entered.unionByName(left)
+
+
+def discussion_threads(comments: DataFrame) -> DataFrame:
+    """Every comment's place in the reading order of its discussion, its depth and the replies below it.
+
+    Each comment is taken from its latest crawl.  A walk enters each comment, then its
+    answers, and leaves it: the comments entered up to a step give its place, those not
+    yet left its depth.  Each round replaces a step's link to an earlier one by that
+    one's own, so the distance doubles and a discussion of n comments takes about
+    log2(2n) rounds, without gathering it in one task.  Comments whose chain of parents
+    never reaches the post have nulls.
+    """
+    latest = latest_by_key(comments.select("id", "retrieved_on", "link_id", "parent_id", "created_utc", "controversiality"))
+    time = F.coalesce(epoch_seconds("created_utc"), F.lit(NO_TIME))
+    nodes = materialize(
+        latest.select("link_id", "id", "parent_id", "controversiality", time.alias("time")).withColumn(
+            "day", F.floor(F.col("time") / SECONDS_PER_DAY)
+        )
+    )
+    moved = materialize(_tour_steps(nodes).withColumn("entered", 1 - F.col("up")).withColumn("left", F.col("up")))
+    placed = [moved.where("before_up = -1")]
+    # A round that places no step ends the search: later ones would have a step placed in it before them.
+    while not placed[-1].isEmpty():
+        waiting = moved.where("before_up >= 0")
+        known = reduce(DataFrame.unionByName, [*placed, waiting]).select(
+            "link_id", F.col("id").alias("before_id"), F.col("up").alias("before_up"), F.col("before_id").alias("next_id"),
+            F.col("before_up").alias("next_up"), F.col("entered").alias("more_entered"), F.col("left").alias("more_left"),
+        )
+        moved = materialize(
+            waiting.join(known, ["link_id", "before_id", "before_up"]).select(
+                "link_id", "id", "up", F.col("next_id").alias("before_id"), F.col("next_up").alias("before_up"),
+                (F.col("entered") + F.col("more_entered")).alias("entered"), (F.col("left") + F.col("more_left")).alias("left"),
+            )
+        )
+        placed.append(moved.where("before_up = -1"))
+    entering = F.max(F.when(F.col("up") == 0, F.struct("entered", "left")))
+    places = reduce(DataFrame.unionByName, placed).groupBy("link_id", "id").agg(
+        entering["entered"].cast("bigint").alias("position"),
+        (entering["entered"] - entering["left"]).cast("int").alias("depth"),
+        (F.max("entered") - entering["entered"]).cast("bigint").alias("replies_below"),
+    )
+    return nodes.join(places, ["link_id", "id"], "left").select(
+        "link_id", "position", "id", "depth", "replies_below", "controversiality"
+    )

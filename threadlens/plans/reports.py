@@ -277,6 +277,11 @@ def thread_reply_depth(spark: SparkSession, folder: str) -> DataFrame:
     return depths.groupBy("subreddit", "depth").agg(F.count(F.lit(1)).alias("comments"))
 
 
+def discussion_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every discussion in reading order, with each comment's depth and the replies it set off."""
+    return threads.discussion_threads(read_table(spark, folder, "comments"))
+
+
 def troublemakers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Authors of controversial comments in the study communities, also written as JSON lines.
 
@@ -507,3 +512,20 @@ SELECT subreddit_id, year, m.subreddit, coalesce(posts, 0) AS posts,
        coalesce(comments, 0) AS comments, coalesce(orphan_comments, 0) AS orphan_comments
 FROM a FULL JOIN b USING (subreddit_id, year) LEFT JOIN communities m USING (subreddit_id)
 """
+
+DISCUSSION_THREADS_SQL = """
+WITH RECURSIVE nodes AS (
+  SELECT DISTINCT link_id, id, parent_id, controversiality,
+         coalesce(CASE WHEN regexp_full_match(created_utc, '-?[0-9]+') THEN TRY_CAST(created_utc AS BIGINT) END,
+                  9223372036854775807) AS t
+  FROM (SELECT * FROM comments QUALIFY retrieved_on = max(retrieved_on) OVER (PARTITION BY id))),
+tree AS (
+  SELECT link_id, id, [{'t': t, 'id': id}] AS path FROM nodes WHERE parent_id = link_id
+  UNION ALL
+  SELECT n.link_id, n.id, list_append(path, {'t': n.t, 'id': n.id})
+  FROM tree JOIN nodes n ON n.link_id = tree.link_id AND n.parent_id = 't1_' || tree.id),
+below AS (SELECT id, count(*) - 1 AS replies_below FROM (SELECT unnest(path).id AS id FROM tree) GROUP BY id),
+places AS (SELECT id, row_number() OVER (PARTITION BY link_id ORDER BY path) AS position, len(path) AS depth FROM tree)
+SELECT link_id, position, id, CAST(depth AS INTEGER) AS depth, replies_below, controversiality
+FROM nodes LEFT JOIN places USING (id) LEFT JOIN below USING (id)
+"""
