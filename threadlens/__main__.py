@@ -16,7 +16,7 @@ import inspect
 import json
 
 from threadlens.config import tuned_builder
-from threadlens.plans import activity, analysis, ingest, models, reports, snapshots
+from threadlens.plans import activity, analysis, communities, ingest, models, records, reports, snapshots
 
 JOBS = (
     activity.yearly_author_counts, activity.top_commenters, activity.author_month_activity,
@@ -27,7 +27,9 @@ JOBS = (
     reports.created_time_parts, reports.self_post_score, reports.self_post_score_by_community,
     reports.standout_authors, reports.hourly_weekday_activity, reports.community_year_overview,
     reports.score_timeline, reports.score_timeline_monthly, reports.monthly_controversy_rate,
-    reports.comment_delay_buckets, reports.thread_reply_depth, reports.troublemakers, reports.discussion_coverage,
+    reports.comment_delay_buckets, reports.thread_reply_depth, reports.discussion_threads,
+    reports.troublemakers, reports.discussion_coverage, communities.shared_authors, communities.community_keywords,
+    records.clean_study_records, records.honour_deletions,
     ingest.extract_communities, ingest.consolidate_extracts, ingest.extract_yearly_dumps, ingest.merge_gzip_json, ingest.compact_json_folders, ingest.parse_dump_records,
     ingest.year_from_folder, ingest.list_gzip_part_lines, ingest.quarantine_bad_lines,
     snapshots.latest_comment_snapshots, snapshots.latest_submission_snapshots,
