@@ -3,7 +3,8 @@ import random
 
 import numpy as np
 
-from threadlens.operators import classify
+from threadlens.operators import classify, forest
+from threadlens.operators.features import MODEL_FEATURES
 
 SPLIT_SCHEMA = "id string, split string, code int, month int, hour int, day int, score bigint"
 SPLIT_SCHEMA_COLUMNS = ["id", "split", "code", "month", "hour", "day", "score"]
@@ -170,3 +171,31 @@ def test_classifiers_are_compared_stored_and_applied_to_the_next_year(spark, odd
     assert {row["prediction"] for row in rows} <= scores | {None}
     known = {row["subreddit"] for row in models.community_codes(spark, odd).collect()}
     assert all((row["prediction"] is None) == (row["subreddit"] not in known) for row in rows)
+
+
+def test_forest_cut_by_spark_and_by_tasks_finds_the_same_classes(spark):
+    rnd = random.Random(4)
+    rows = []
+    for i in range(3000):
+        code = rnd.randint(0, 7)
+        rows.append((f"r{i}", "train" if i % 2 else "valid", code, rnd.randint(1, 12), rnd.randint(0, 23), rnd.randint(1, 7), 100 * code))
+    df = spark.createDataFrame(rows, SPLIT_SCHEMA)
+    train = df.where("split = 'train'")
+    for branch_rows in (600, 50_000):
+        nodes = forest.fit_forest(train, MODEL_FEATURES, 11, 30, 26, 3, branch_rows)
+        assert (nodes.where("branch = 0").count() > 0) == (branch_rows == 600)
+        assert {row["tree"] for row in nodes.select("tree").distinct().collect()} == set(range(11))
+        for majority in (True, False):
+            found = classify.random_forest_apply(nodes, df, majority=majority)
+            assert found.count() == len(rows)
+            assert found.where("prediction = score").count() > 0.95 * len(rows)
+
+
+def test_forest_leaves_list_only_their_own_classes(spark):
+    # Every post has a score of its own, so nodes times classes would grow with the square of the posts.
+    rows = [(f"r{i}", "train", i % 5, i % 12 + 1, i % 24, i % 7 + 1, i) for i in range(4000)]
+    nodes = forest.fit_forest(spark.createDataFrame(rows, SPLIT_SCHEMA), MODEL_FEATURES, 3, 30, 26, 1)
+    leaves = nodes.where("feature is null").selectExpr("tree", "size(scores) as classes", "aggregate(shares, 0D, (x, y) -> x + y) as whole").collect()
+    assert all(math.isclose(leaf["whole"], 1) for leaf in leaves)
+    assert sum(leaf["classes"] for leaf in leaves) <= 3 * len(rows)
+    assert len(leaves) > 100

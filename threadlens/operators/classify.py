@@ -4,7 +4,7 @@ Features are four small integers (community code, month, hour, weekday), so
 rows collapse to distinct feature vectors.  Each distinct vector is scored
 once and the predictions are joined back to the rows.  k-NN finds neighbours
 by equi-joins on cells of the feature space that grow with the search radius.
-Naive Bayes and the forest are MLlib's estimators.
+Naive Bayes is MLlib's estimator; the forest is a table of nodes (see ``forest``).
 """
 
 from __future__ import annotations
@@ -14,13 +14,13 @@ from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel, RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.operators.features import MODEL_FEATURES, train_ranges
+from threadlens.operators.forest import apply_forest, fit_forest
 from threadlens.operators.joins import broadcast_if_small, materialize
 
 
@@ -196,20 +196,15 @@ def _numbered_classes(train: DataFrame, feats: list[str]) -> tuple[DataFrame, Da
 
 
 def apply_model(
-    model: NaiveBayesModel | RandomForestClassificationModel,
-    classes: DataFrame,
-    rows: DataFrame,
-    features: Sequence[str] = MODEL_FEATURES,
-    majority: bool = False,
+    model: NaiveBayesModel, classes: DataFrame, rows: DataFrame, features: Sequence[str] = MODEL_FEATURES
 ) -> DataFrame:
     """Add the ``prediction`` of a fitted model to rows; each distinct feature vector is scored once.
 
-    ``classes`` maps the model's class numbers (``label``) to scores.  With
-    ``majority`` each tree of a forest has one vote.
+    ``classes`` maps the model's class numbers (``label``) to scores.
     """
     feats = list(features)
     vectors = model.transform(VectorAssembler(inputCols=feats, outputCol="features").transform(rows.select(*feats).distinct()))
-    votes = _majority_vote(model, vectors, feats) if majority else vectors.select(*feats, F.col("prediction").alias("vote"))
+    votes = vectors.select(*feats, F.col("prediction").alias("vote"))
     best = votes.join(broadcast_if_small(classes), votes["vote"] == classes["label"]).select(
         *feats, F.col("score").cast("long").alias("prediction")
     )
@@ -251,28 +246,23 @@ def random_forest_fit(
     max_depth: int = 30,
     min_rows_per_leaf: int = 26,
     seed: int = 42,
-    max_bins: int | None = None,
-) -> tuple[RandomForestClassificationModel, DataFrame]:
-    """Fit an MLlib random forest on the training rows; returns the model and its classes.
+) -> DataFrame:
+    """Fit a random forest on the training rows; returns its nodes (see ``fit_forest``).
 
     Gini impurity, bootstrap samples, square-root feature subsets per split.
-    ``max_bins`` defaults to the largest number of distinct values of a
-    feature, so that every value can part two branches.  The community code
-    enters as a plain number.
+    Every value can part two branches.  The community code enters as a plain
+    number.
     """
-    classes, data = _numbered_classes(train, list(features))
-    distinct_values = train.agg(*[F.count_distinct(f) for f in features]).first()
-    forest = RandomForestClassifier(
-        numTrees=num_trees,
-        maxDepth=max_depth,
-        minInstancesPerNode=min_rows_per_leaf,
-        featureSubsetStrategy="sqrt",
-        impurity="gini",
-        bootstrap=True,
-        seed=seed,
-        maxBins=max_bins or max(2, *distinct_values),
-    )
-    return forest.fit(data), classes
+    return fit_forest(train, features, num_trees, max_depth, min_rows_per_leaf, seed)
+
+
+def random_forest_apply(
+    nodes: DataFrame, rows: DataFrame, features: Sequence[str] = MODEL_FEATURES, majority: bool = False
+) -> DataFrame:
+    """Add the ``prediction`` of a fitted forest to rows; each distinct feature vector is scored once."""
+    feats = list(features)
+    best = materialize(apply_forest(nodes, rows.select(*feats).distinct(), feats, majority))
+    return rows.join(broadcast_if_small(best), feats, "left")
 
 
 def random_forest_predict(
@@ -288,22 +278,8 @@ def random_forest_predict(
     train = split_rows.where(F.col("split") == "train")
     if train.isEmpty():
         return _unpredicted(split_rows)
-    model, classes = random_forest_fit(train, features, **settings)
-    return apply_model(model, classes, split_rows, features, majority).select("id", "split", "score", "prediction")
-
-
-def _majority_vote(model: RandomForestClassificationModel, vectors: DataFrame, feats: list[str]) -> DataFrame:
-    """The class (``vote``) that most trees choose for each vector; ties go to the larger mean share, then the lower class."""
-    voted = materialize(vectors.select(*feats, "features", vector_to_array("probability").alias("shares")))
-    tree_votes = []
-    for i, tree in enumerate(model.trees):
-        tree_votes.append(f"tree_{i}")
-        tree.setPredictionCol(tree_votes[-1]).setRawPredictionCol("").setProbabilityCol("")
-        voted = tree.transform(voted)
-    cast = voted.select(*feats, "shares", F.explode(F.array(*tree_votes)).alias("vote"))
-    share = F.max(F.element_at("shares", F.col("vote").cast("int") + 1))
-    votes = cast.groupBy(*feats, "vote").agg(F.count("*").alias("n"), share.alias("share"))
-    return votes.groupBy(*feats).agg(F.max_by("vote", F.struct("n", "share", -F.col("vote"))).alias("vote"))
+    nodes = random_forest_fit(train, features, **settings)
+    return random_forest_apply(nodes, split_rows, features, majority).select("id", "split", "score", "prediction")
 
 
 def _unpredicted(split_rows: DataFrame) -> DataFrame:

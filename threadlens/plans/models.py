@@ -7,7 +7,7 @@ import os
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.ml.classification import NaiveBayesModel, RandomForestClassificationModel
+from pyspark.ml.classification import NaiveBayesModel
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -161,13 +161,11 @@ def train_classifiers(
     train = spark.read.parquet(os.path.join(out, "split")).where(F.col("split") == "train")
     if train.isEmpty():
         return
-    for name, fit in (
-        ("naive_bayes", classify.gaussian_nb_fit),
-        ("random_forest", lambda data: classify.random_forest_fit(data, seed=seed)),
-    ):
-        model, classes = fit(train)
-        model.write().overwrite().save(os.path.join(out, name, "model"))
-        classes.write.mode("overwrite").parquet(os.path.join(out, name, "classes"))
+    model, classes = classify.gaussian_nb_fit(train)
+    model.write().overwrite().save(os.path.join(out, "naive_bayes", "model"))
+    classes.write.mode("overwrite").parquet(os.path.join(out, "naive_bayes", "classes"))
+    nodes = classify.random_forest_fit(train, seed=seed)
+    nodes.write.mode("overwrite").parquet(os.path.join(out, "random_forest", "nodes"))
 
 
 def apply_stored(spark: SparkSession, out: str, name: str, rows: DataFrame, k: int = 62) -> DataFrame:
@@ -177,11 +175,10 @@ def apply_stored(spark: SparkSession, out: str, name: str, rows: DataFrame, k: i
         return rows.withColumn("prediction", F.lit(None).cast("long"))
     if name == "knn":
         return classify.knn_apply(train, rows, k)
-    loader = {"naive_bayes": NaiveBayesModel, "random_forest": RandomForestClassificationModel}[name]
+    if name == "random_forest":
+        return classify.random_forest_apply(spark.read.parquet(os.path.join(out, name, "nodes")), rows, majority=True)
     classes = spark.read.parquet(os.path.join(out, name, "classes"))
-    return classify.apply_model(
-        loader.load(os.path.join(out, name, "model")), classes, rows, majority=name == "random_forest"
-    )
+    return classify.apply_model(NaiveBayesModel.load(os.path.join(out, name, "model")), classes, rows)
 
 
 def _accuracies(spark: SparkSession, out: str, k: int) -> DataFrame:
