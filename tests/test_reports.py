@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from threadlens.operators import threads
@@ -80,3 +82,14 @@ def test_loops_and_lost_parents_have_no_place_in_a_discussion(spark):
     found = {row["id"]: (row["position"], row["depth"], row["replies_below"]) for row in threads.discussion_threads(table).collect()}
     assert found == {"a": (1, 1, 2), "b": (2, 2, 0), "h": (3, 2, 0), "c": (4, 1, 0)} | {i: (None, None, None) for i in "defg"}
     assert threads.discussion_threads(table.limit(0)).count() == 0
+
+
+def test_long_and_short_discussions_have_the_same_reading_order(spark, odd):
+    comments = spark.read.parquet(os.path.join(odd, "comments.parquet"))
+    loop = [("t3_x", "a", "t1_b"), ("t3_x", "b", "t1_a"), ("t3_x", "c", "t3_x"), ("t3_x", "d", "t1_c"), ("t3_y", "e", "t1_c"), ("t3_x", "f", "t3_x")]
+    rows = spark.createDataFrame([(*row, 1, str(i), 0) for i, row in enumerate(loop)], "link_id string, id string, parent_id string, retrieved_on long, created_utc string, controversiality long")
+    found = {row["id"]: (row["position"], row["depth"], row["replies_below"]) for row in threads.discussion_threads(rows).collect()}
+    assert found == {"a": (None,) * 3, "b": (None,) * 3, "c": (1, 1, 1), "d": (2, 2, 0), "e": (None,) * 3, "f": (3, 1, 0)}
+    for table in (rows, comments):
+        short, mixed = (threads.discussion_threads(table, most) for most in (50_000, 3))
+        assert short.count() == mixed.count() and short.exceptAll(mixed).isEmpty()

@@ -11,13 +11,17 @@ partitions of the comment side.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.time import epoch_seconds, quarter_of_month
-from threadlens.operators.joins import HOT_KEY_ROWS, materialize, salted_join
+from threadlens.operators.joins import HOT_KEY_ROWS, broadcast_if_small, materialize, salted_join
 from threadlens.operators.snapshots import latest_by_key
 from threadlens.operators.summaries import mean_or_null
 
@@ -196,6 +200,8 @@ def reply_depths(comments: DataFrame) -> DataFrame:
 SECONDS_PER_DAY = 86_400
 # Comments without a readable time stand after all others.
 NO_TIME = (1 << 63) - 1
+# Comments of one discussion that a single task puts in order.
+DISCUSSION_ROWS = 50_000
 
 
 def _tour_steps(nodes: DataFrame) -> DataFrame:
@@ -225,23 +231,105 @@ def _tour_steps(nodes: DataFrame) -> DataFrame:
     return entered.unionByName(left)
 
 
-def discussion_threads(comments: DataFrame) -> DataFrame:
+def _along_parents(values: np.ndarray, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of ``values`` over each comment and all above it, and where the chain of parents ends (below 0, or in a loop)."""
+    values, above = values.copy(), parents.copy()
+    for _ in range(len(values).bit_length()):
+        own = np.flatnonzero(above >= 0)
+        if not len(own):
+            break
+        values[own], above[own] = values[own] + values[above[own]], above[above[own]]
+    return values, above
+
+
+def _reading_order(nodes: pa.Table) -> list[np.ndarray]:
+    """Position, depth and replies below of the comments of whole discussions, sorted by link_id, time and id; 0 where unknown."""
+    links, names = nodes["link_id"].combine_chunks(), nodes["parent_id"].combine_chunks()
+    threads = links.dictionary_encode().indices.to_numpy().astype(np.int64)
+    found = pc.index_in(names, pc.binary_join_element_wise(COMMENT_PREFIX, nodes["id"].combine_chunks(), ""))
+    parents = found.fill_null(-2).to_numpy().astype(np.int64)
+    parents[(parents >= 0) & (threads[np.maximum(parents, 0)] != threads)] = -2
+    parents[pc.equal(names, links).to_numpy(zero_copy_only=False)] = -1
+    depth, top = _along_parents(np.ones(len(parents), dtype=np.int64), parents)
+    depth[top != -1] = 0
+    sizes = np.ones(len(parents), dtype=np.int64)
+    deepest = np.argsort(-depth, kind="stable")
+    levels = np.flatnonzero(np.diff(depth[deepest])) + 1
+    for level in np.split(deepest, levels):
+        if depth[level[0]] > 1:
+            np.add.at(sizes, parents[level], sizes[level])
+    # Siblings share a parent, or a discussion where they answer the post; their order is that of the rows.
+    family = np.select([parents >= 0, parents == -1], [parents, -1 - threads], len(parents))
+    order = np.argsort(family, kind="stable")
+    before = np.cumsum(sizes[order]) - sizes[order]
+    first = np.flatnonzero(np.diff(family[order], prepend=family[order[0]] - 1))
+    steps = np.empty_like(sizes)
+    steps[order] = 1 + before - np.repeat(before[first], np.diff(first, append=len(order)))
+    return [np.where(depth, part, 0) for part in (_along_parents(steps, parents)[0], depth, sizes - 1)]
+
+
+def _read_discussions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place the comments of sorted rows, as soon as their discussion is complete."""
+    rest = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        rest = pa.concat_tables([rest, rows]) if rest is not None else rows
+        links = rest["link_id"].combine_chunks()
+        whole = pc.index(pc.equal(links, links[-1]), True).as_py() if len(links) else 0
+        if whole:
+            yield from _placed(rest.slice(0, whole))
+            rest = rest.slice(whole)
+    if rest is not None and len(rest):
+        yield from _placed(rest)
+
+
+def _placed(nodes: pa.Table) -> list[pa.RecordBatch]:
+    position, depth, below = _reading_order(nodes)
+    unknown = depth == 0
+    places = [pa.array(position, mask=unknown), pa.array(depth.astype(np.int32), mask=unknown), pa.array(below, mask=unknown)]
+    columns = [nodes["link_id"], places[0], nodes["id"], *places[1:], nodes["controversiality"]]
+    return pa.table(columns, ["link_id", "position", "id", "depth", "replies_below", "controversiality"]).combine_chunks().to_batches()
+
+
+def discussion_threads(comments: DataFrame, most_comments: int = DISCUSSION_ROWS) -> DataFrame:
     """Every comment's place in the reading order of its discussion, its depth and the replies below it.
 
-    Each comment is taken from its latest crawl.  A walk enters each comment, then its
-    answers, and leaves it: the comments entered up to a step give its place, those not
-    yet left its depth.  Each round replaces a step's link to an earlier one by that
-    one's own, so the distance doubles and a discussion of n comments takes about
-    log2(2n) rounds, without gathering it in one task.  Comments whose chain of parents
+    Each comment is taken from its latest crawl.  Discussions of up to ``most_comments``
+    comments are each put in order by one task, many in one pass; longer ones are walked
+    by all tasks together (see ``_walk_discussions``).  Comments whose chain of parents
     never reaches the post have nulls.
     """
     latest = latest_by_key(comments.select("id", "retrieved_on", "link_id", "parent_id", "created_utc", "controversiality"))
     time = F.coalesce(epoch_seconds("created_utc"), F.lit(NO_TIME))
-    nodes = materialize(
-        latest.select("link_id", "id", "parent_id", "controversiality", time.alias("time")).withColumn(
-            "day", F.floor(F.col("time") / SECONDS_PER_DAY)
-        )
+    nodes = materialize(latest.select("link_id", "id", "parent_id", "controversiality", time.alias("time")))
+    sizes = nodes.groupBy("link_id").count()
+    long = materialize(sizes.where(F.col("count") > most_comments).select("link_id"))
+    if long.isEmpty():
+        return _short_discussions(nodes)
+    long = broadcast_if_small(long)
+    return _short_discussions(nodes.join(long, "link_id", "left_anti")).unionByName(
+        _walk_discussions(nodes.join(long, "link_id", "left_semi"))
+    )
+
+
+def _short_discussions(nodes: DataFrame) -> DataFrame:
+    controversiality = nodes.schema["controversiality"].dataType.simpleString()
+    ordered = nodes.repartition("link_id").sortWithinPartitions("link_id", "time", "id")
+    return ordered.mapInArrow(
+        _read_discussions,
+        f"link_id string, position bigint, id string, depth int, replies_below bigint, controversiality {controversiality}",
     )
+
+
+def _walk_discussions(nodes: DataFrame) -> DataFrame:
+    """The reading order of discussions of any length.
+
+    A walk enters each comment, then its answers, and leaves it: the comments entered up
+    to a step give its place, those not yet left its depth.  Each round replaces a step's
+    link to an earlier one by that one's own, so the distance doubles and a discussion of
+    n comments takes about log2(2n) rounds, without gathering it in one task.
+    """
+    nodes = materialize(nodes.withColumn("day", F.floor(F.col("time") / SECONDS_PER_DAY)))
     moved = materialize(_tour_steps(nodes).withColumn("entered", 1 - F.col("up")).withColumn("left", F.col("up")))
     placed = [moved.where("before_up = -1")]
     # A round that places no step ends the search: later ones would have a step placed in it before them.
