@@ -1,4 +1,4 @@
-import os
+import random
 
 import pytest
 
@@ -84,10 +84,16 @@ def test_loops_and_lost_parents_have_no_place_in_a_discussion(spark):
     assert threads.discussion_threads(table.limit(0)).count() == 0
 
 
-def test_long_and_short_discussions_have_the_same_reading_order(spark, odd):
-    comments = spark.read.parquet(os.path.join(odd, "comments.parquet"))
+def test_long_and_short_discussions_have_the_same_reading_order(spark):
     loop = [("t3_x", "a", "t1_b"), ("t3_x", "b", "t1_a"), ("t3_x", "c", "t3_x"), ("t3_x", "d", "t1_c"), ("t3_y", "e", "t1_c"), ("t3_x", "f", "t3_x")]
-    rows = spark.createDataFrame([(*row, 1, str(i), 0) for i, row in enumerate(loop)], "link_id string, id string, parent_id string, retrieved_on long, created_utc string, controversiality long")
+    schema = "link_id string, id string, parent_id string, retrieved_on long, created_utc string, controversiality long"
+    rows = spark.createDataFrame([(*row, 1, str(i), 0) for i, row in enumerate(loop)], schema)
+    rnd, grown = random.Random(2), []
+    for i in range(400):
+        link, above = f"t3_{i % 7 * (i % 3)}", rnd.randrange(i + 1)
+        parent = f"t1_{above}" if above < i and grown[above][0] == link else rnd.choice([link, link, "t1_lost"])
+        grown.append((link, str(i), parent, 1, rnd.choice([None, str(rnd.randrange(300_000))]), i % 2))
+    comments = spark.createDataFrame(grown, schema)
     found = {row["id"]: (row["position"], row["depth"], row["replies_below"]) for row in threads.discussion_threads(rows).collect()}
     assert found == {"a": (None,) * 3, "b": (None,) * 3, "c": (1, 1, 1), "d": (2, 2, 0), "e": (None,) * 3, "f": (3, 1, 0)}
     for table in (rows, comments):
