@@ -135,6 +135,21 @@ def test_knn_search_grows_until_it_matches_brute_force(spark):
         assert got == _brute_knn(rows, k)
 
 
+def test_knn_never_broadcasts_the_cells_around_the_queries(spark, tmp_path, monkeypatch):
+    # Spark knows how small a stored file is, but not how many cells each of its rows will look into.
+    spark.createDataFrame(_random_rows(400, 3), SPLIT_SCHEMA).write.parquet(str(tmp_path / "split"))
+    plans, store = [], classify.materialize
+
+    def stored(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows)
+
+    monkeypatch.setattr(classify, "materialize", stored)
+    assert classify.knn_predict(spark.read.parquet(str(tmp_path / "split")), 5).count() == 400
+    searches = [plan for plan in plans if "Generate explode" in plan]
+    assert searches and not any("BroadcastExchange" in plan for plan in searches)
+
+
 def test_knn_with_millions_of_communities(spark):
     rows = [(f"c{i}", "train", code, 1 + i % 12, i % 24, 1 + i % 7, i) for i, code in enumerate(range(0, 3_160_000, 79_000))]
     rows += [("near", "valid", 1_580_010, 9, 20, 7, 0), ("far", "valid", 3_159_999, 1, 0, 1, 0)]

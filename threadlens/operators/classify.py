@@ -96,8 +96,9 @@ def _near_vectors(
             placed = placed.withColumn(cell, F.floor(F.col(f) / width))
         gaps = [F.col(q).cast("bigint") - F.col(f) for f, q in zip(feats, q_cols)]
         dist = reduce(lambda x, y: x + y, [number(w) * (gap * gap).cast(whole) for w, gap in zip(weights, gaps)])
+        # Every query takes part once per cell around it, far more rows than its size tells; a broadcast would put them all on the driver.
         near = materialize(
-            around.join(placed, cells)
+            around.join(placed.hint("merge"), cells)
             .withColumn("dist", dist.cast(whole))
             .where(F.col("dist") <= number(min(radius2, farthest)))
             .select(*q_cols, *feats, "dist", "n_v")
