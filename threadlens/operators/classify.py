@@ -148,22 +148,14 @@ def knn_apply(train: DataFrame, rows: DataFrame, k: int = 62, features: Sequence
     q_cols = [f"q_{f}" for f in feats]
     qv = rows.select(*[F.col(f).alias(q) for f, q in zip(feats, q_cols)]).distinct()
     local = _near_vectors(qv, tv, weights, _spans(train.select(*feats).unionByName(rows.select(*feats)), feats), k, feats)
-    # Merge candidates: the k-th distance per query vector and the rows at it.
-    by_q = Window.partitionBy(*q_cols)
-    ordered = by_q.orderBy("dist").rangeBetween(Window.unboundedPreceding, 0)
-    cand = local.withColumn("_cum", F.sum("n_v").over(ordered)).withColumn(
-        "_before", F.col("_cum") - F.sum("n_v").over(by_q.orderBy("dist").rangeBetween(0, 0))
-    )
-    radius = cand.where(F.col("_cum") >= k).groupBy(*q_cols).agg(F.min("dist").alias("_radius"))
-    total = cand.groupBy(*q_cols).agg(F.max("dist").alias("_maxd"))
-    cand = (
-        cand.join(total, q_cols)
-        .join(radius, q_cols, "left")
-        .withColumn("_radius", F.coalesce("_radius", "_maxd"))
-        .where(F.col("dist") <= F.col("_radius"))
-    )
-    full = cand.where(F.col("dist") < F.col("_radius"))
-    edge = cand.where(F.col("dist") == F.col("_radius")).withColumn("_need", F.lit(k) - F.col("_before"))
+    # Vectors with fewer than k rows nearer to the query take part; where k is passed, only some of the rows at that distance do.
+    ordered = Window.partitionBy(*q_cols).orderBy("dist")
+    up_to = F.sum("n_v").over(ordered.rangeBetween(Window.unboundedPreceding, 0))
+    cand = local.withColumn("_cum", up_to).withColumn("_before", up_to - F.sum("n_v").over(ordered.rangeBetween(0, 0)))
+    # Stored, because both kinds of votes start from here.
+    cand = materialize(cand.where(F.col("_before") < k).select(*q_cols, *feats, "_before", "_cum"))
+    full = cand.where(F.col("_cum") <= k)
+    edge = cand.where(F.col("_cum") > k).withColumn("_need", F.lit(k) - F.col("_before"))
     hist = train.groupBy(*feats, "score").agg(F.count(F.lit(1)).alias("_votes"))
     full_votes = full.join(hist, feats).select(*q_cols, "score", "_votes")
     edge_vectors = broadcast_if_small(materialize(edge.select(*feats).distinct()))
