@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -77,6 +78,19 @@ def test_very_long_word_and_empty_table(spark, files):
     assert alignment.align_tokens(table.limit(0), *files).count() == 0
 
 
+def test_encoding_new_words_leaves_nothing_in_memory(files):
+    pair = alignment.TokenizerPair(*files)
+    pair.encode(b"builds both tokenizers")
+    random_ = random.Random(3)
+    tracemalloc.start()
+    for _ in range(30):
+        a, b = pair.encode(" ".join("".join(random_.choices("abcdeorst", k=12)) for _ in range(1000)).encode())
+        assert len(a) > 1000 and len(b) > 1000
+    held, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held < 1_000_000
+
+
 def test_shared_ends_are_found_wherever_they_are():
     random_ = random.Random(5)
     a, b, texts, base = [], [], [], 0

@@ -16,7 +16,6 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 import tiktoken
 from pyspark import Broadcast
@@ -24,17 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm import bpe
-from threadlens.llm.common import WordCodes, stored, text_chunks
+from threadlens.llm.common import stored, text_chunks
 
 SPACE_SIGN = "▁"
-# A word with the white space before it, up to the next space, tab or line break.  Other signs, such as \r, can be one piece with the word before them.
-WORD = regex.compile(r"\s*\S+(?:[^\S \t\n]\s*\S*)*|\s+").findall
 ID_BITS = 21
 ID_MASK = (1 << ID_BITS) - 1
 # Pairs of ids whose counts fit into the memory of every worker (16 bytes each).
 MOST_BROADCAST_PAIRS = 4_000_000
 PAIRS_HELD = 1_000_000
-WORDS_HELD = 100_000
 TOKENS_AT_ONCE = 300_000
 # From so many tokens on, equal ids of a group are counted before they are linked.
 LARGE_GROUP = 8
@@ -77,29 +73,17 @@ class TokenizerPair:
         tokens = self.vocabulary.tokens
         return np.array([len(tokens[i]) for i in range(len(tokens))]), np.array(list(map(len, self.bytes_b)))
 
-    @cached_property
-    def words_b(self) -> WordCodes:
-        """The piece ids of a word and the white space before it, as bytes; -1 where they give another word."""
-        names = map(self.pieces.id_to_piece, range(self.pieces.get_piece_size()))
-        if any(regex.search(rf"[^{SPACE_SIGN}]{SPACE_SIGN}|.[\t\n]|[\t\n].", name) for name in names):
-            raise ValueError("the piece model joins words with the space after them")
-
-        def encode(word: str) -> bytes:
-            # The model puts a space before every text; a line break, which joins nothing, keeps it apart from the word.
-            ids = self.pieces.encode("\n" + word)[2:]
-            same = b"".join(map(self.bytes_b.__getitem__, ids)) == word.encode()
-            return np.array(ids if same else [-1], dtype=np.int32).tobytes()
-
-        return WordCodes(encode, WORDS_HELD)
-
     def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a space and the text; none where the tokens give other bytes, which byte-level ones never do."""
         try:
-            plain = " " + text.decode() if text else ""
+            plain = text.decode()
         except UnicodeDecodeError:
             plain = ""
-        b = np.frombuffer(b"".join(map(self.words_b.__getitem__, WORD(plain))), dtype=np.int32)
-        return (np.array(self.encode_a(plain), dtype=np.int32), b) if len(b) and b.min() >= 0 else (b[:0], b[:0])
+        # The piece model puts the space before the text itself.
+        b = self.pieces.encode(plain)
+        if not b or b"".join(map(self.bytes_b.__getitem__, b)) != b" " + text:
+            return (np.zeros(0, dtype=np.int32),) * 2
+        return np.array(self.encode_a(" " + plain), dtype=np.int32), np.array(b, dtype=np.int32)
 
 
 def shared_ends(a: np.ndarray, b: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
