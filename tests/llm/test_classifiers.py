@@ -58,3 +58,14 @@ def test_classifiers_with_repeated_rows_and_columns_named_like_labels(spark):
     rated = quality_model.rate_quality(twice[0], quality_model.graded_labels(twice[1])).collect()
     assert len(rated) == 800 and all(row["selected"] == (row["doc_id"] % 2 == 0) for row in rated)
     assert labelled_texts(*twice, "toxic", 30).count() == 60
+
+
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up words: 250 of them stand in 12 of 3,000 toxic texts each, which only a count over all texts shows.
+    random_ = random.Random(4)
+    words = ["".join(random_.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(550)]
+    prose = [" ".join(random_.choices(words[250:], k=15)) for _ in range(6000)]
+    rows = [(i, text + (" " + words[i // 2 % 250] if i % 2 else ""), "en") for i, text in enumerate(prose)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(6000)], "doc_id bigint, toxic int")
+    model = toxicity.fit_toxicity_model(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), labels)
+    assert sum(toxicity.word_hashes(word.encode())[-1] in model.rows for word in words[:250]) >= 225
