@@ -1,8 +1,9 @@
 import os
 import random
 
+from tests.scans import shuffled_bytes
 from threadlens.llm import langid, quality_model, toxicity
-from threadlens.llm.common import labelled_texts
+from threadlens.llm.common import labelled_texts, likely_matches
 from threadlens.llm.queries import document_quality, document_toxicity, languages
 
 
@@ -69,3 +70,31 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(6000)], "doc_id bigint, toxic int")
     model = toxicity.fit_toxicity_model(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), labels)
     assert sum(toxicity.word_hashes(word.encode())[-1] in model.rows for word in words[:250]) >= 225
+
+
+def test_toxicity_moves_only_labelled_texts(spark, monkeypatch):
+    # Made-up texts of random letters; one in ten has a label, and labels are too many to go to every task.
+    random_ = random.Random(5)
+    rows = [(i, " ".join("".join(random_.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(100)), "en") for i in range(2000)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 2000, 10)], "doc_id bigint, toxic int")
+    moved, stored = {}, toxicity.stored
+
+    def watched(table, name):
+        moved[name] = shuffled_bytes(table)
+        return stored(table, name)
+
+    monkeypatch.setattr(toxicity, "stored", watched)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        toxicity.fit_toxicity_model(documents, labels)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert 0 < moved["labelled_texts"] < 0.2 * sum(len(text) for _, text, _ in rows)
+
+
+def test_likely_matches_keep_every_match(spark):
+    keys = spark.range(0, 30_000, 3).selectExpr("cast(id as int) doc_id")
+    found = {row["doc_id"] for row in likely_matches(spark.range(30_000).toDF("doc_id"), keys, "doc_id").collect()}
+    assert found >= set(range(0, 30_000, 3)) and len(found) < 10_100
